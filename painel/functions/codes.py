@@ -65,7 +65,7 @@ def leading_int(col: Column | str, width: int = 2) -> Column:
     Surrounding spaces and a sign are allowed; anything else gives null.
     """
     head = F.substring(_c(col), 1, width)
-    return F.when(head.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.try_cast(F.trim(head), "int"))
+    return F.when(head.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(head).try_cast("int"))
 
 
 def industry_division(col: Column | str) -> Column:

@@ -53,5 +53,5 @@ def parse_survey_value(col: Column | str, decimal_comma: bool = True) -> Column:
         text = F.regexp_replace(text, ",", ".")
     return F.when(
         ~F.trim(_c(col)).isin(SURVEY_SENTINELS) & text.rlike(PLAIN_NUMBER),
-        F.try_cast(text, "double"),
+        text.try_cast("double"),
     )

@@ -106,7 +106,7 @@ def header_roles(header: Column | str) -> Column:
 
     def describe(e: Column) -> Column:
         dim = F.coalesce(
-            F.try_cast(F.regexp_extract(e["key"], r"^D([0-9]+)", 1), "int"), F.lit(0)
+            F.regexp_extract(e["key"], r"^D([0-9]+)", 1).try_cast("int"), F.lit(0)
         )
         return F.struct(
             dim.alias("dim"), e["key"].alias("source_key"), role_of_key(e["key"], e["value"]).alias("role")
