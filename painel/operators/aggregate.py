@@ -122,3 +122,22 @@ def coefficient_of_variation(col: Column | str) -> Column:
     """Sample standard deviation over mean; null under two values or a zero mean."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(F.count(c) >= 2, F.try_divide(F.stddev_samp(c), F.avg(c)))
+
+
+def rounded_mean(col: Column | str, digits: int = 2, resolution: int = 6) -> Column:
+    """Mean rounded to ``digits`` places, halves to even, computed exactly.
+
+    Each value is taken in units of ``10**-resolution`` and the units are
+    summed as decimals, so the sum is exact; the quotient is rounded with
+    integer arithmetic.  A floating-point mean would depend on the order in
+    which partitions are summed and could flip a half-way result; this one
+    gives the same answer on any partitioning.  Null when no value is present.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    units = F.rint(c * F.lit(float(10**resolution))).cast("decimal(38,0)")
+    s, n = F.sum(units), F.count(units)
+    d = F.when(n > 0, (n * F.lit(10 ** (resolution - digits))).cast("decimal(38,0)"))
+    r = F.pmod(s, d)
+    q = ((s - r) / d).cast("decimal(38,0)")
+    up = F.when(r * 2 > d, F.lit(1)).when(r * 2 == d, F.pmod(q, F.lit(2))).otherwise(F.lit(0))
+    return (q + up).cast("double") / F.lit(float(10**digits)) + F.lit(0.0)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from painel.codes import FEMALE
 from painel.functions.codes import education_rank
-from painel.functions.numbers import round_half_even
-from painel.operators.aggregate import least_squares
+from painel.operators.aggregate import least_squares, rounded_mean
 from painel.operators.window import number_rows
 
 
 def _mean2(col: str) -> F.Column:
-    return round_half_even(F.avg(col)).alias(col)
+    """Plain mean of a column (nulls skipped), rounded to 2 places, halves to even."""
+    return rounded_mean(col).alias(col)
 
 
 def education_summary(gap_by_education: DataFrame) -> DataFrame:

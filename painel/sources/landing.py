@@ -21,7 +21,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from painel.sources.sinks import write_counted
@@ -76,12 +76,15 @@ def land_partitions(
     root: str,
     partitions: Iterable[tuple[str, Callable[[], DataFrame]]],
     fmt: str = "parquet",
+    count_when: Column | None = None,
 ) -> list[LandingResult]:
     """Land each ``(name, build)`` partition not yet landed under ``root``.
 
     ``build`` returns the partition's rows.  Statuses: ``written`` with the
     row count, ``skipped`` when already landed, ``empty`` when no row
-    matched (nothing is written), ``failed`` when its job failed.
+    matched (nothing is written), ``failed`` when its job failed.  With
+    ``count_when``, only rows satisfying it are counted and make a partition
+    non-empty (a payload header alone does not).
     """
     results = []
     for name, build in partitions:
@@ -90,11 +93,12 @@ def land_partitions(
             continue
         try:
             rows = build()
-            if rows.isEmpty():
+            probe = rows if count_when is None else rows.where(count_when)
+            if probe.isEmpty():
                 results.append(LandingResult(name, EMPTY, 0))
                 continue
             target = f"{root}/{name}/attempt={uuid.uuid4().hex}"
-            n = write_counted(rows, target, fmt, mode="errorifexists")
+            n = write_counted(rows, target, fmt, mode="errorifexists", count_when=count_when)
             results.append(LandingResult(name, WRITTEN, n, target))
         except Exception as exc:
             log.error("landing %s under %s failed: %s", name, root, exc)

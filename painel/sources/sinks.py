@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,12 +23,15 @@ CSV_WRITE_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
 }
+# On reading, an unquoted empty field must become null and a quoted "" the
+# empty text, so the null marker is a character that never occurs in text.
+CSV_NULL_MARKER = "\u0000"
 CSV_READ_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": CSV_NULL_MARKER,
     "emptyValue": "",
     "mode": "FAILFAST",
 }
@@ -41,10 +44,15 @@ def write_counted(
     mode: str = "overwrite",
     options: dict[str, str] | None = None,
     partition_by: list[str] | None = None,
+    count_when: Column | None = None,
 ) -> int:
-    """Write ``df`` to ``path`` and return the number of rows written."""
+    """Write ``df`` to ``path`` and return the number of rows written.
+
+    With ``count_when`` only the rows satisfying it are counted.
+    """
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode(mode).format(fmt)
+    counter = F.count(F.lit(1)) if count_when is None else F.count_if(count_when)
+    writer = df.observe(obs, counter.alias("n")).write.mode(mode).format(fmt)
     if options:
         writer = writer.options(**options)
     if partition_by:

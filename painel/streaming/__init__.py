@@ -1,0 +1 @@
+"""Structured Streaming jobs over job-flow files as they land."""
