@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from painel.codes import TAX_COLUMNS
-from painel.functions.dates import date_key, english_month_name, month_key
+from painel.functions.dates import date_key, english_month_name, month_key, month_start
 from painel.functions.text import tax_label
-from painel.operators.join import join_dimension
-from painel.operators.quality import fail_if_null, fail_if_repeated, require_columns
+from painel.operators.quality import fail_if_null, require_columns
 from painel.operators.reshape import unpivot_measures
 from painel.operators.window import number_rows
 
@@ -44,9 +43,15 @@ def scan_revenue(
     match, or with a null state, keeps null name and region.
     """
     require_columns(revenue_wide, ["ano", "mes", "sigla_uf", *TAX_COLUMNS], "revenue table")
-    states = state_directory.select(
-        F.col("sigla").alias("sigla_uf"), F.col("nome").alias("nome_uf"), "regiao"
-    ).distinct()
+    # One row per state code.  A code listed with two different names or
+    # regions would multiply revenue rows (and give the state dimension two
+    # rows), so it fails the job inside this aggregation.
+    names = F.count_distinct(F.col("nome"), F.col("regiao"))
+    states = state_directory.groupBy(F.col("sigla").alias("sigla_uf")).agg(
+        F.when(names > 1, F.raise_error(F.lit("state code appears with two names or regions")))
+        .otherwise(F.max("nome")).alias("nome_uf"),
+        F.max("regiao").alias("regiao"),
+    )
     rows = revenue_wide.where(F.col("ano").between(first_year, last_year))
     joined = rows.join(states, "sigla_uf", "left")
     return joined.select("ano", "mes", "sigla_uf", "nome_uf", "regiao", *TAX_COLUMNS)
@@ -98,11 +103,11 @@ def location_dimension(scanned: DataFrame, valid_from: str = VALID_FROM) -> Data
     """One versioned row per state found in the scanned revenue.
 
     Keys number states by code, null state last.  Initial load: every row is
-    current from ``valid_from`` to 9999-12-31.  The job fails if a state code
-    appears on two rows (two names or regions), since facts would multiply.
+    current from ``valid_from`` to 9999-12-31.  A state code with two names or
+    regions fails the job in :func:`scan_revenue`, so each code has one row
+    here by construction.
     """
     states = scanned.select("sigla_uf", "nome_uf", "regiao").distinct()
-    states = fail_if_repeated(states, ["sigla_uf"], "state code appears on two dimension rows")
     keyed = number_rows(states, [F.col("sigla_uf").asc_nulls_last()], "SK_Localidade")
     return keyed.select(
         "sigla_uf",
@@ -169,6 +174,7 @@ class Star:
         calendar_end: str = CALENDAR_END,
     ) -> None:
         self.scanned = scan_revenue(revenue_wide, state_directory, first_year, last_year)
+        self.calendar_start, self.calendar_end = calendar_start, calendar_end
         self.dim_time = calendar(spark, calendar_start, calendar_end)
         self.calendar_rows = calendar_days(calendar_start, calendar_end)
         self.dim_tax = tax_dimension(spark)
@@ -178,11 +184,43 @@ class Star:
     def joined(self) -> DataFrame:
         """Every fact row with its calendar, state and tax attributes.
 
-        Inner joins, so a month outside the calendar drops out.  The calendar
-        and tax dimensions are broadcast under their proven bounds.
+        Equal to joining the fact with the three dimensions (inner joins, so a
+        month outside the calendar drops out), but computed without joins: the
+        scanned rows already carry the state attributes, the calendar is a
+        contiguous date range (a range filter replaces the join) and the tax
+        attributes come from the declared tax list.  The plan is the scan, a
+        broadcast of the (tiny) state directory, a narrow unpivot and the
+        reports' own aggregation.
         """
-        time_cols = self.dim_time.select("SK_Tempo", "data", "ano", "mes", "dia", "trimestre", "nome_mes")
-        out = join_dimension(self.fact, time_cols, "SK_Tempo", "inner", row_bound=self.calendar_rows)
-        out = join_dimension(out, self.dim_location.select("SK_Localidade", "sigla_uf", "nome_uf", "regiao"), "SK_Localidade")
-        out = join_dimension(out, self.dim_tax, "SK_Tributo", "inner", row_bound=len(TAX_COLUMNS))
-        return out
+        return star_rows(self.scanned, self.calendar_start, self.calendar_end)
+
+
+def star_rows(
+    scanned: DataFrame,
+    calendar_start: str = CALENDAR_START,
+    calendar_end: str = CALENDAR_END,
+    taxes: list[str] = TAX_COLUMNS,
+) -> DataFrame:
+    """Fact rows of ``scanned`` with the attributes of their dimension rows."""
+    tax_keys = F.create_map(*[x for i, t in enumerate(taxes) for x in (F.lit(t), F.lit(i + 1))])
+    long = unpivot_measures(
+        scanned, ["ano", "mes", "sigla_uf", "nome_uf", "regiao"], taxes, "BK_Tributo", "valor"
+    )
+    day = month_start("ano", "mes")
+    in_calendar = day.between(F.to_date(F.lit(calendar_start)), F.to_date(F.lit(calendar_end)))
+    return long.where(in_calendar).select(
+        date_key(day).alias("SK_Tempo"),
+        F.element_at(tax_keys, F.col("BK_Tributo")).cast("int").alias("SK_Tributo"),
+        F.col("valor").cast("double").alias("valor"),
+        day.alias("data"),
+        F.year(day).alias("ano"),
+        F.month(day).alias("mes"),
+        F.dayofmonth(day).alias("dia"),
+        F.quarter(day).alias("trimestre"),
+        english_month_name(day).alias("nome_mes"),
+        "sigla_uf",
+        "nome_uf",
+        "regiao",
+        "BK_Tributo",
+        tax_label("BK_Tributo").alias("descricao"),
+    )
