@@ -13,6 +13,7 @@ import datetime as dt
 import logging
 import re
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,30 @@ MANIFEST = T.StructType(
 COUNTS = T.StructType([T.StructField("name", T.StringType()), T.StructField("n_rows", T.LongType())])
 
 
+# Independent writes submitted side by side: Spark schedules the jobs of
+# several threads on the same executors, so small outputs do not queue.
+CONCURRENT_WRITES = 4
+
+
+def run_side_by_side(tasks: list[tuple[str, Callable[[], object]]], workers: int = CONCURRENT_WRITES) -> dict[str, object]:
+    """Run independent Spark actions from a few threads; results (or errors) by name."""
+    def attempt(fn):
+        try:
+            return fn()
+        except Exception as exc:
+            return exc
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(attempt, fn) for name, fn in tasks}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def _raise_first(results: dict[str, object]) -> None:
+    for value in results.values():
+        if isinstance(value, Exception):
+            raise value
+
+
 def _counts(spark: SparkSession, rows: list[tuple[str, int]], name_col: str) -> DataFrame:
     return spark.createDataFrame(rows, COUNTS).withColumnRenamed("name", name_col)
 
@@ -60,17 +85,15 @@ def build_silver(spark: SparkSession, base_dir: str, root: str) -> dict[str, Dat
     for name in ("job_movements", "job_contracts", "survey_payloads"):
         require_path(spark, table_path(base_dir, name), f"landed table {name}")
     payloads = read_table(spark, base_dir, "survey_payloads")
-    return {
-        "pesquisa": materialize(spark, normalize_survey(payloads), f"{root}/silver/pesquisa"),
-        "movimentacoes": materialize(
-            spark, labour_silver.normalize_movements(read_table(spark, base_dir, "job_movements")),
-            f"{root}/silver/movimentacoes",
-        ),
-        "vinculos": materialize(
-            spark, labour_silver.normalize_jobs(read_table(spark, base_dir, "job_contracts")),
-            f"{root}/silver/vinculos",
-        ),
+    plans = {
+        "pesquisa": normalize_survey(payloads),
+        "movimentacoes": labour_silver.normalize_movements(read_table(spark, base_dir, "job_movements")),
+        "vinculos": labour_silver.normalize_jobs(read_table(spark, base_dir, "job_contracts")),
     }
+    tasks = [(name, lambda name=name: materialize(spark, plans[name], f"{root}/silver/{name}")) for name in plans]
+    results = run_side_by_side(tasks)
+    _raise_first(results)
+    return results
 
 
 def gold_builders(spark: SparkSession, base_dir: str, silver: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
@@ -103,14 +126,17 @@ def labour_gold_refresh(spark: SparkSession, base_dir: str, target: str | None =
     """
     root = target or job_dir(spark, "labour", base_dir)
     silver = build_silver(spark, base_dir, root)
+    builders = gold_builders(spark, base_dir, silver)
+    results = run_side_by_side(
+        [(name, lambda name=name: write_parquet(builders[name](), f"{root}/gold/{name}")) for _, name in THEMES]
+    )
     manifest = []
     for theme, name in THEMES:
-        try:
-            n = write_parquet(gold_builders(spark, base_dir, silver)[name](), f"{root}/gold/{name}")
-            manifest.append((theme, name, "ok", n))
-        except Exception as exc:
-            log.error("Gold table %s could not be built: %s", name, exc)
+        if isinstance(results[name], Exception):
+            log.error("Gold table %s could not be built: %s", name, results[name])
             manifest.append((theme, name, "missing", None))
+        else:
+            manifest.append((theme, name, "ok", results[name]))
     frame = spark.createDataFrame(manifest, MANIFEST)
     write_csv(frame.coalesce(1), f"{root}/gold/_manifest")
     return frame
@@ -120,10 +146,12 @@ def export_gold_csv(spark: SparkSession, base_dir: str, target: str | None = Non
     """Export the five labour Gold tables as UTF-8 CSV with a header, replacing earlier exports."""
     root = target or job_dir(spark, "export", base_dir)
     silver = build_silver(spark, base_dir, f"{root}/_work")
-    counts = []
-    for name, build in gold_builders(spark, base_dir, silver).items():
-        counts.append((name, write_csv(build(), f"{root}/{name}")))
-    return _counts(spark, counts, "gold_table")
+    builders = gold_builders(spark, base_dir, silver)
+    results = run_side_by_side(
+        [(name, lambda name=name: write_csv(builders[name](), f"{root}/{name}")) for name in builders]
+    )
+    _raise_first(results)
+    return _counts(spark, [(name, results[name]) for name in builders], "gold_table")
 
 
 REVENUE_REPORTS: list[str] = [
@@ -168,10 +196,12 @@ def revenue_reports_refresh(spark: SparkSession, base_dir: str, target: str | No
     star = Star(spark, read_table(spark, base_dir, "revenue_wide"), read_table(spark, base_dir, "state_directory"))
     joined = materialize(spark, star.joined(), f"{root}/star")
     population = read_table(spark, base_dir, "population")
-    counts = []
-    for name, frame in revenue_report_frames(joined, population).items():
-        counts.append((name, write_parquet(frame.coalesce(1), f"{root}/reports/{name}")))
-    return _counts(spark, counts, "report")
+    frames = revenue_report_frames(joined, population)
+    results = run_side_by_side(
+        [(name, lambda name=name: write_parquet(frames[name].coalesce(1), f"{root}/reports/{name}")) for name in frames]
+    )
+    _raise_first(results)
+    return _counts(spark, [(name, results[name]) for name in frames], "report")
 
 
 WAREHOUSE_TABLES = ["dim_tempo", "dim_localidade", "dim_tributo", "fato_arrecadacao"]

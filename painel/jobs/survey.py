@@ -42,8 +42,14 @@ def check_both_sexes(silver_survey: DataFrame) -> None:
 
 
 def wage_gap_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the state wage-gap Gold table and return it."""
-    cells = normalize_survey(spark, base_dir)
+    """Write the state wage-gap Gold table and return it.
+
+    Only the mean-wage table's payloads are parsed: the table filter reaches
+    the payload scan, and its Silver cells are written once for both the sex
+    check and the report.
+    """
+    table = _payloads(spark, base_dir).where(F.col("tabela_id") == gold.WAGE_TABLE)
+    cells = materialize(spark, survey_silver(table), f"{run_dir(spark, 'silver')}/pesquisa_{gold.WAGE_TABLE}")
     check_both_sexes(cells)
     return materialize(spark, gold.wage_gap_by_state(cells), f"{run_dir(spark, 'gold')}/wage_gap_by_state")
 

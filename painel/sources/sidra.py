@@ -50,15 +50,49 @@ def inflate_gzip(body: pd.Series) -> pd.Series:
 
 
 def decode_body(body: Column | str) -> Column:
-    """Payload bytes (plain or gzip) as UTF-8 text."""
+    """Payload bytes (plain or gzip) as UTF-8 text, all through the gzip check."""
     c = F.col(body) if isinstance(body, str) else body
     return F.decode(inflate_gzip(c), "UTF-8")
 
 
+def is_gzip(body: Column | str) -> Column:
+    """Whether a body starts with the gzip magic bytes."""
+    c = F.col(body) if isinstance(body, str) else body
+    return F.coalesce(F.substring(c, 1, 2) == F.lit(bytearray(GZIP_MAGIC)), F.lit(False))
+
+
+def spread(payloads: DataFrame) -> DataFrame:
+    """Spread payloads over at least as many tasks as the cluster runs at once.
+
+    A payload is parsed by one task, and a table of payloads often sits in few
+    large files; when the scan yields fewer splits than the cluster's
+    parallelism, the (compressed) bodies are hash-distributed by id first, so
+    parsing, the expensive part, runs on every core.
+    """
+    parallelism = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() >= parallelism:
+        return payloads
+    return payloads.repartition(parallelism, "payload_id")
+
+
+def decode_payloads(payloads: DataFrame) -> DataFrame:
+    """Add ``text``, the decoded body: plain bodies in the JVM, gzip ones in Python.
+
+    Only gzip bodies cross into Python (one Arrow batch at a time); the two
+    branches read the same (spread) input, whose shuffle Spark reuses.
+    """
+    spread_out = spread(payloads)
+    gz = is_gzip("body")
+    plain = spread_out.where(~gz).withColumn("text", F.decode(F.col("body"), "UTF-8"))
+    packed = spread_out.where(gz).withColumn("text", F.decode(inflate_gzip(F.col("body")), "UTF-8"))
+    return plain.unionByName(packed).drop("body")
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Decode and parse each payload: adds ``rows`` (the whole array) and ``header``."""
-    rows = F.from_json(decode_body("body"), SIDRA_PAYLOAD)
-    return payloads.withColumn("rows", rows).withColumn("header", F.get(F.col("rows"), 0))
+    decoded = decode_payloads(payloads)
+    rows = F.from_json(F.col("text"), SIDRA_PAYLOAD)
+    return decoded.withColumn("rows", rows).drop("text").withColumn("header", F.get(F.col("rows"), 0))
 
 
 def explode_cells(parsed: DataFrame, *keep: str) -> DataFrame:
