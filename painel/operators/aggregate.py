@@ -17,16 +17,38 @@ from painel.codes import FEMALE, MALE
 from painel.functions.numbers import gap_pct, ratio_pct, round_half_even
 
 
-def sum_or_zero(col: Column | str) -> Column:
-    """Sum that skips nulls and is 0 when a group has no value (pandas rule)."""
+# Money is summed as decimals with this many places: amounts are whole cents,
+# so the sum is exact and does not depend on the order of the partitions.
+MONEY_SCALE = 2
+
+
+def money_sum(col: Column | str, scale: int = MONEY_SCALE) -> Column:
+    """Exact sum of amounts with ``scale`` decimal places, as a double; null if no value."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.sum(c), F.lit(0.0))
+    return F.sum(c.cast(f"decimal(18,{scale})")).cast("double")
+
+
+def sum_or_zero(col: Column | str) -> Column:
+    """Exact money sum that skips nulls and is 0 when a group has no value."""
+    return F.coalesce(money_sum(col), F.lit(0.0))
 
 
 def sum_where(cond: Column, col: Column | str) -> Column:
-    """Sum of ``col`` over the rows where ``cond`` holds; 0 when none has a value."""
+    """Exact money sum over the rows where ``cond`` holds; 0 when none has a value."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(money_sum(F.when(cond, c)), F.lit(0.0))
+
+
+def money_mean(col: Column | str, scale: int = MONEY_SCALE) -> Column:
+    """Mean of amounts: their exact sum over their count; null when no value."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.try_divide(money_sum(c, scale), F.count(c))
+
+
+def money_total(col: Column | str, scale: int = MONEY_SCALE) -> Column:
+    """Exact sum of already summed amounts (for window totals), as a double."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.sum(F.when(cond, c)), F.lit(0.0))
+    return F.sum(c.cast(f"decimal(38,{scale})"))
 
 
 def wage_gap(
@@ -34,20 +56,24 @@ def wage_gap(
     keys: Sequence[str],
     sex_col: str,
     wage_col: str,
+    money: bool = True,
 ) -> DataFrame:
     """Mean wage per sex and the gap relative to the female mean, per group.
 
     Rows whose sex is neither label are ignored; a group is kept when it has a
     row of either sex.  ``gap_pct`` is rounded to 2 places, halves to even, and
-    is null when a sex is absent or the female mean is 0.
+    is null when a sex is absent or the female mean is 0.  With ``money`` the
+    wages are amounts in cents and their means are exact (see
+    :func:`money_mean`); otherwise a floating mean is used.
     """
     sex = F.col(sex_col)
+    mean = money_mean if money else F.avg
     out = (
         df.where(sex.isin(MALE, FEMALE))
         .groupBy(*keys)
         .agg(
-            F.avg(F.when(sex == FEMALE, F.col(wage_col))).alias("salario_feminino"),
-            F.avg(F.when(sex == MALE, F.col(wage_col))).alias("salario_masculino"),
+            mean(F.when(sex == FEMALE, F.col(wage_col))).alias("salario_feminino"),
+            mean(F.when(sex == MALE, F.col(wage_col))).alias("salario_masculino"),
         )
     )
     return out.withColumn(
@@ -65,7 +91,8 @@ def sex_breakdown(
     """Per group and sex: rows, mean value, rows of both sexes and the sex's share.
 
     One aggregation per group computes both sexes side by side; the result is
-    then unstacked into one row per sex present.  This replaces an aggregate,
+    then unstacked into one row per sex present.  Values are amounts in cents,
+    averaged exactly (:func:`money_mean`).  This replaces an aggregate,
     a second aggregate for the group total and a join (or a window, which
     would shuffle again).  With ``with_gap`` the group's wage gap (rounded) is
     repeated on both rows.
@@ -74,9 +101,9 @@ def sex_breakdown(
     value = F.col(value_col)
     wide = df.groupBy(*keys).agg(
         F.count_if(sex == MALE).alias("_n_m"),
-        F.avg(F.when(sex == MALE, value)).alias("_avg_m"),
+        money_mean(F.when(sex == MALE, value)).alias("_avg_m"),
         F.count_if(sex == FEMALE).alias("_n_f"),
-        F.avg(F.when(sex == FEMALE, value)).alias("_avg_f"),
+        money_mean(F.when(sex == FEMALE, value)).alias("_avg_f"),
     )
     total = F.col("_n_m") + F.col("_n_f")
     gap = round_half_even(gap_pct("_avg_m", "_avg_f"))

@@ -5,8 +5,8 @@
                 WHEN 4 THEN 'Fund. incompleto' WHEN 5 THEN 'Fund. completo' WHEN 6 THEN 'Médio incompleto'
                 WHEN 7 THEN 'Médio completo' WHEN 8 THEN 'Superior incompleto' WHEN 9 THEN 'Superior completo'
                 WHEN 10 THEN 'Pós-graduação' WHEN 11 THEN 'Pós-graduação' END AS escolaridade,
-           AVG(valor_remuneracao_media) FILTER (WHERE sexo = 'Feminino') AS salario_feminino,
-           AVG(valor_remuneracao_media) FILTER (WHERE sexo = 'Masculino') AS salario_masculino
+           (CAST(SUM(CAST(valor_remuneracao_media AS DECIMAL(18,2))) FILTER (WHERE sexo = 'Feminino') AS DOUBLE) / NULLIF(COUNT(valor_remuneracao_media) FILTER (WHERE sexo = 'Feminino'), 0)) AS salario_feminino,
+           (CAST(SUM(CAST(valor_remuneracao_media AS DECIMAL(18,2))) FILTER (WHERE sexo = 'Masculino') AS DOUBLE) / NULLIF(COUNT(valor_remuneracao_media) FILTER (WHERE sexo = 'Masculino'), 0)) AS salario_masculino
     FROM silver_jobs
     WHERE grau_instrucao_apos_2005 IS NOT NULL AND valor_remuneracao_media IS NOT NULL AND sexo IS NOT NULL AND sigla_uf IS NOT NULL
     GROUP BY ALL

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from painel.codes import EDUCATION_ORDER, FEMALE, MALE
 from painel.functions.codes import education_from_rais, industry_division, industry_section
-from painel.operators.aggregate import sex_breakdown, wage_gap
+from painel.operators.aggregate import money_mean, sex_breakdown, wage_gap
 from painel.operators.join import join_dimension
 
 BALANCE_KEYS = ["ano", "mes", "sigla_uf", "sexo", "faixa_etaria"]
@@ -48,7 +48,7 @@ def employment_balance(silver_movements: DataFrame) -> DataFrame:
             F.count_if(hire).alias("admissoes"),
             F.count_if(saldo == -1).alias("desligamentos"),
             F.coalesce(F.sum(saldo), F.lit(0)).cast("bigint").alias("saldo"),
-            F.avg(F.when(hire, F.col("salario_mensal"))).alias("salario_medio_admissao"),
+            money_mean(F.when(hire, F.col("salario_mensal"))).alias("salario_medio_admissao"),
         )
     )
 

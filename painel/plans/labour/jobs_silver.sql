@@ -33,14 +33,14 @@ sectors AS (
     ) x
 ),
 by_sector AS (
-    SELECT sigla_uf, ano, setor, sexo, COUNT(*) AS n_vinculos, AVG(valor_remuneracao_media) AS salario_medio
+    SELECT sigla_uf, ano, setor, sexo, COUNT(*) AS n_vinculos, (CAST(SUM(CAST(valor_remuneracao_media AS DECIMAL(18,2))) AS DOUBLE) / NULLIF(COUNT(valor_remuneracao_media), 0)) AS salario_medio
     FROM sectors GROUP BY sigla_uf, ano, setor, sexo
 ),
 sector_gap AS (
     SELECT sigla_uf, ano, setor,
-           round_even((AVG(valor_remuneracao_media) FILTER (WHERE sexo = 'Masculino')
-                       - AVG(valor_remuneracao_media) FILTER (WHERE sexo = 'Feminino'))
-                      / NULLIF(AVG(valor_remuneracao_media) FILTER (WHERE sexo = 'Feminino'), 0) * 100 * 100, 0) / 100 + 0.0 AS gap_pct
+           round_even(((CAST(SUM(CAST(valor_remuneracao_media AS DECIMAL(18,2))) FILTER (WHERE sexo = 'Masculino') AS DOUBLE) / NULLIF(COUNT(valor_remuneracao_media) FILTER (WHERE sexo = 'Masculino'), 0))
+                       - (CAST(SUM(CAST(valor_remuneracao_media AS DECIMAL(18,2))) FILTER (WHERE sexo = 'Feminino') AS DOUBLE) / NULLIF(COUNT(valor_remuneracao_media) FILTER (WHERE sexo = 'Feminino'), 0)))
+                      / NULLIF((CAST(SUM(CAST(valor_remuneracao_media AS DECIMAL(18,2))) FILTER (WHERE sexo = 'Feminino') AS DOUBLE) / NULLIF(COUNT(valor_remuneracao_media) FILTER (WHERE sexo = 'Feminino'), 0)), 0) * 100 * 100, 0) / 100 + 0.0 AS gap_pct
     FROM sectors GROUP BY sigla_uf, ano, setor
 ),
 gap_by_sector AS (

@@ -13,7 +13,7 @@ balance AS (
            COUNT(*) FILTER (WHERE saldo_movimentacao = 1) AS admissoes,
            COUNT(*) FILTER (WHERE saldo_movimentacao = -1) AS desligamentos,
            CAST(COALESCE(SUM(saldo_movimentacao), 0) AS BIGINT) AS saldo,
-           AVG(salario_mensal) FILTER (WHERE saldo_movimentacao = 1) AS salario_medio_admissao
+           (CAST(SUM(CAST(salario_mensal AS DECIMAL(18,2))) FILTER (WHERE saldo_movimentacao = 1) AS DOUBLE) / NULLIF(COUNT(salario_mensal) FILTER (WHERE saldo_movimentacao = 1), 0)) AS salario_medio_admissao
     FROM silver_movements
     WHERE ano IS NOT NULL AND mes IS NOT NULL AND sigla_uf IS NOT NULL AND sexo IS NOT NULL AND faixa_etaria IS NOT NULL
     GROUP BY ano, mes, sigla_uf, sexo, faixa_etaria

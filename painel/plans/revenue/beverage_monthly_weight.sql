@@ -1,7 +1,7 @@
 -- after: revenue_star
 , m AS (
-    SELECT ano, mes, COALESCE(SUM(valor), 0.0) AS total_geral,
-           COALESCE(SUM(valor) FILTER (WHERE descricao LIKE '%BEBIDAS%'), 0.0) AS valor_bebidas,
+    SELECT ano, mes, COALESCE(CAST(SUM(CAST(valor AS DECIMAL(18,2))) AS DOUBLE), 0.0) AS total_geral,
+           COALESCE(CAST(SUM(CAST(valor AS DECIMAL(18,2))) FILTER (WHERE descricao LIKE '%BEBIDAS%') AS DOUBLE), 0.0) AS valor_bebidas,
            COUNT(*) FILTER (WHERE descricao LIKE '%BEBIDAS%') AS n_bebidas
     FROM star GROUP BY ano, mes
 ),

@@ -1,7 +1,7 @@
 -- after: revenue_star
 , g AS (
-    SELECT regiao, COALESCE(SUM(valor) FILTER (WHERE descricao LIKE '%IMPORTACAO%'), 0.0) AS valor_importacao,
-           COALESCE(SUM(valor), 0.0) AS total
+    SELECT regiao, COALESCE(CAST(SUM(CAST(valor AS DECIMAL(18,2))) FILTER (WHERE descricao LIKE '%IMPORTACAO%') AS DOUBLE), 0.0) AS valor_importacao,
+           COALESCE(CAST(SUM(CAST(valor AS DECIMAL(18,2))) AS DOUBLE), 0.0) AS total
     FROM star WHERE regiao IS NOT NULL GROUP BY regiao
 ),
 r AS (SELECT *, valor_importacao / NULLIF(total, 0) * 100 AS percentual FROM g)

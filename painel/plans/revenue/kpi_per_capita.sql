@@ -1,5 +1,5 @@
 -- after: revenue_star
-, v AS (SELECT sigla_uf, ano, COALESCE(SUM(valor), 0.0) AS valor FROM star WHERE sigla_uf IS NOT NULL GROUP BY sigla_uf, ano),
+, v AS (SELECT sigla_uf, ano, COALESCE(CAST(SUM(CAST(valor AS DECIMAL(18,2))) AS DOUBLE), 0.0) AS valor FROM star WHERE sigla_uf IS NOT NULL GROUP BY sigla_uf, ano),
 p AS (SELECT ano, sigla_uf, MAX(populacao) AS populacao FROM population GROUP BY ano, sigla_uf),
 r AS (
     SELECT v.sigla_uf, v.ano, v.valor, p.populacao, v.valor / NULLIF(CAST(p.populacao AS DOUBLE), 0) AS per_capita

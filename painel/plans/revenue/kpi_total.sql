@@ -1,2 +1,2 @@
 -- after: revenue_star
-SELECT COALESCE(SUM(valor), 0.0) AS total, COALESCE(SUM(valor), 0.0) / 1e12 AS total_trilhoes FROM star
+SELECT COALESCE(CAST(SUM(CAST(valor AS DECIMAL(18,2))) AS DOUBLE), 0.0) AS total, COALESCE(CAST(SUM(CAST(valor AS DECIMAL(18,2))) AS DOUBLE), 0.0) / 1e12 AS total_trilhoes FROM star

@@ -1,2 +1,2 @@
 -- after: revenue_star
-SELECT ano, mes, SUM(valor) AS total FROM star WHERE ano = 2023 GROUP BY ano, mes
+SELECT ano, mes, CAST(SUM(CAST(valor AS DECIMAL(18,2))) AS DOUBLE) AS total FROM star WHERE ano = 2023 GROUP BY ano, mes

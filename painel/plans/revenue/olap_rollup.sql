@@ -1,2 +1,2 @@
 -- after: revenue_star
-SELECT ano, SUM(valor) AS total_nacional FROM star GROUP BY ano
+SELECT ano, CAST(SUM(CAST(valor AS DECIMAL(18,2))) AS DOUBLE) AS total_nacional FROM star GROUP BY ano

@@ -1,9 +1,9 @@
 -- after: revenue_star
-, s AS (SELECT sigla_uf, COALESCE(SUM(valor), 0.0) AS valor FROM star WHERE sigla_uf IS NOT NULL GROUP BY sigla_uf),
+, s AS (SELECT sigla_uf, COALESCE(CAST(SUM(CAST(valor AS DECIMAL(18,2))) AS DOUBLE), 0.0) AS valor FROM star WHERE sigla_uf IS NOT NULL GROUP BY sigla_uf),
 c AS (
     SELECT sigla_uf, valor,
-           SUM(valor) OVER (ORDER BY valor DESC, sigla_uf ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-             / NULLIF(SUM(valor) OVER (), 0) * 100 AS share_acumulado
+           CAST(SUM(CAST(valor AS DECIMAL(38,2))) OVER (ORDER BY valor DESC, sigla_uf ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+             / NULLIF(CAST(SUM(CAST(valor AS DECIMAL(38,2))) OVER () AS DOUBLE), 0) * 100 AS share_acumulado
     FROM s
 )
 SELECT CAST(row_number() OVER (ORDER BY valor DESC, sigla_uf) AS INTEGER) AS posicao, sigla_uf, valor, share_acumulado

@@ -31,7 +31,7 @@ def wage_gap_by_state(silver_survey: DataFrame, table: str = WAGE_TABLE) -> Data
         & F.col("uf_nome").isNotNull()
         & F.col("periodo").isNotNull()
     )
-    out = wage_gap(rows, ["uf_cod", "uf_nome", "periodo"], "sexo", "valor")
+    out = wage_gap(rows, ["uf_cod", "uf_nome", "periodo"], "sexo", "valor", money=False)
     return out.select("uf_cod", "uf_nome", "periodo", "salario_feminino", "salario_masculino", "gap_pct")
 
 
