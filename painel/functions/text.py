@@ -28,3 +28,9 @@ def tax_label(col: Column | str) -> Column:
     """Display label of a tax key: underscores to spaces, upper case."""
     c = F.col(col) if isinstance(col, str) else col
     return F.upper(F.regexp_replace(c, "_", " "))
+
+
+def table_id_from_file_name(col: Column | str) -> Column:
+    """Statistics table id from a landed file name (``pnad_5436.json.gz`` -> ``'5436'``)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.nullif(F.regexp_extract(c, r"^[a-z]+_([0-9]+)", 1), F.lit(""))

@@ -23,9 +23,9 @@ from painel.codes import (
     SURVEY_PERIODS,
 )
 from painel.operators.sample import limit_per_group
-from painel.plans.labour.silver import active_contracts
+from painel.plans.labour.bronze import scan_active_jobs, scan_movements
 from painel.plans.survey.slices import census_slice, survey_slice
-from painel.schemas import CONTRACT_COLUMNS, LANDED_CELLS, MOVEMENT_COLUMNS
+from painel.schemas import LANDED_CELLS
 from painel.session import job_dir
 from painel.sources.landing import LandingResult, land_partitions
 from painel.sources.sidra import parse_payloads
@@ -51,14 +51,15 @@ def _years(first_year: int, last_year: int, test_year: int | None) -> list[int]:
 
 def _land_years(
     spark: SparkSession,
-    rows: DataFrame,
+    scan,
     root: str,
     years: list[int],
-    states: Sequence[str],
     limit: int | None,
 ) -> list[LandingResult]:
+    """Land ``scan(year)`` for each year, one job (and one dataset) per year."""
+
     def build(year: int) -> DataFrame:
-        picked = rows.where((F.col("ano") == year) & F.col("sigla_uf").isin(list(states)))
+        picked = scan(year)
         return limit_per_group(picked, ["ano"], limit) if limit else picked
 
     return land_partitions(spark, root, [(f"ano={y}", lambda y=y: build(y)) for y in years])
@@ -80,9 +81,13 @@ def land_movement_years(
     limit: int | None = None,
 ) -> list[LandingResult]:
     """Land job-flow rows per year for ``states``; returns one result per year."""
-    rows = read_table(spark, base_dir, "job_movements").select(*[c for c, _ in MOVEMENT_COLUMNS])
+    source = read_table(spark, base_dir, "job_movements")
     root = f"{target or bronze_dir(spark, base_dir)}/caged"
-    return _land_years(spark, rows, root, _years(first_year, last_year, test_year), states, limit)
+
+    def scan(year: int) -> DataFrame:
+        return scan_movements(source, states=states, test_year=year)
+
+    return _land_years(spark, scan, root, _years(first_year, last_year, test_year), limit)
 
 
 def land_contract_years(
@@ -96,10 +101,13 @@ def land_contract_years(
     limit: int | None = None,
 ) -> list[LandingResult]:
     """Land contracts active on 31 December per year for ``states``."""
-    contracts = active_contracts(read_table(spark, base_dir, "job_contracts"))
-    rows = contracts.select(*[c for c, _ in CONTRACT_COLUMNS])
+    source = read_table(spark, base_dir, "job_contracts")
     root = f"{target or bronze_dir(spark, base_dir)}/rais"
-    return _land_years(spark, rows, root, _years(first_year, last_year, test_year), states, limit)
+
+    def scan(year: int) -> DataFrame:
+        return scan_active_jobs(source, states=states, test_year=year)
+
+    return _land_years(spark, scan, root, _years(first_year, last_year, test_year), limit)
 
 
 def land_movements(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,10 +17,14 @@ def unpivot_measures(
 ) -> DataFrame:
     """One row per input row and measure column; null cells are kept.
 
-    A narrow transformation (``Expand``): no shuffle, one output row per
-    measure, in the order of ``measures``.
+    A narrow transformation: the measures become an array of (name, value)
+    structs that ``inline`` expands, one output row per measure in the order
+    of ``measures``.  Unlike ``DataFrame.unpivot`` (an ``Expand``), a
+    ``Generate`` lets filters on the ``ids`` columns be pushed below it, down
+    to the scan.
     """
-    return df.unpivot(list(ids), list(measures), name_col, value_col)
+    cells = F.array(*[F.struct(F.lit(m).alias(name_col), F.col(m).alias(value_col)) for m in measures])
+    return df.select(*ids, F.inline(cells))
 
 
 def pivot_sum(df: DataFrame, keys: Sequence[str], pivot_col: str, values: Sequence, value_col: str) -> DataFrame:

@@ -29,6 +29,7 @@ from painel.operators.aggregate import (
     sum_where,
 )
 from painel.operators.window import best_per_group, cumulative_share, number_rows, top_k
+from painel.plans.revenue.star import scan_population
 
 BILLION = 1e9
 TRILLION = 1e12
@@ -146,7 +147,7 @@ def revenue_per_capita(star: DataFrame, population: DataFrame) -> DataFrame:
     per_state_year = (
         star.where(_uf().isNotNull()).groupBy("sigla_uf", "ano").agg(sum_or_zero(_valor()).alias("valor"))
     )
-    pop = population_by_state_year(population)
+    pop = population_by_state_year(scan_population(population))
     joined = per_state_year.join(pop, ["ano", "sigla_uf"], "left")
     return joined.withColumn("per_capita", F.try_divide(F.col("valor"), F.col("populacao").cast("double")))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from painel.codes import TAX_COLUMNS
 from painel.functions.dates import date_key, english_month_name, month_key, month_start
 from painel.functions.text import tax_label
+from painel.operators.join import join_dimension
 from painel.operators.quality import fail_if_null, require_columns
 from painel.operators.reshape import unpivot_measures
 from painel.operators.window import number_rows
@@ -57,6 +58,13 @@ def scan_revenue(
     return joined.select("ano", "mes", "sigla_uf", "nome_uf", "regiao", *TAX_COLUMNS)
 
 
+def scan_population(
+    population: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
+    """Population estimates ``(ano, sigla_uf, populacao)`` of a year range."""
+    return population.where(F.col("ano").between(first_year, last_year)).select("ano", "sigla_uf", "populacao")
+
+
 def calendar(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """Daily calendar dimension, ``start`` to ``end`` inclusive.
 
@@ -195,6 +203,30 @@ class Star:
         return star_rows(self.scanned, self.calendar_start, self.calendar_end)
 
 
+def join_star(
+    fact: DataFrame,
+    dim_time: DataFrame,
+    dim_location: DataFrame,
+    dim_tax: DataFrame,
+    calendar_rows: int | None = None,
+) -> DataFrame:
+    """The fact joined to its three dimensions on the surrogate keys (inner joins).
+
+    The general form, for stars read back from storage: the calendar and tax
+    dimensions are broadcast under their bounds, the state dimension is left
+    to adaptive execution.  :func:`star_rows` gives the same rows straight from
+    the scanned wide table, without joins.
+    """
+    time_cols = dim_time.select("SK_Tempo", "data", "ano", "mes", "dia", "trimestre", "nome_mes")
+    out = join_dimension(fact, time_cols, "SK_Tempo", "inner", row_bound=calendar_rows)
+    out = join_dimension(out, dim_location.select("SK_Localidade", "sigla_uf", "nome_uf", "regiao"), "SK_Localidade")
+    out = join_dimension(out, dim_tax, "SK_Tributo", "inner", row_bound=len(TAX_COLUMNS))
+    return out.select(
+        "SK_Tempo", "SK_Tributo", "valor", "data", "ano", "mes", "dia", "trimestre", "nome_mes",
+        "sigla_uf", "nome_uf", "regiao", "BK_Tributo", "descricao",
+    )
+
+
 def star_rows(
     scanned: DataFrame,
     calendar_start: str = CALENDAR_START,
@@ -213,8 +245,8 @@ def star_rows(
         F.element_at(tax_keys, F.col("BK_Tributo")).cast("int").alias("SK_Tributo"),
         F.col("valor").cast("double").alias("valor"),
         day.alias("data"),
-        F.year(day).alias("ano"),
-        F.month(day).alias("mes"),
+        "ano",
+        "mes",
         F.dayofmonth(day).alias("dia"),
         F.quarter(day).alias("trimestre"),
         english_month_name(day).alias("nome_mes"),
