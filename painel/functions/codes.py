@@ -68,9 +68,29 @@ def leading_int(col: Column | str, width: int = 2) -> Column:
     return F.when(head.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(head).try_cast("int"))
 
 
+def _is_digit(ch: Column) -> Column:
+    return (F.length(ch) == 1) & (ch >= F.lit("0")) & (ch <= F.lit("9"))
+
+
 def industry_division(col: Column | str) -> Column:
-    """Two-digit industry division of a subclass code, null if unreadable."""
-    return leading_int(col, 2)
+    """Two-digit industry division of a subclass code, null if unreadable.
+
+    Codes almost always start with two digits, which are read arithmetically;
+    only other prefixes (a sign, a space, a one-character code) take the
+    general parse.
+    """
+    c = _c(col)
+    first, second = F.substring(c, 1, 1), F.substring(c, 2, 1)
+    fast = (F.ascii(first) - 48) * 10 + (F.ascii(second) - 48)
+    return F.when(_is_digit(first) & _is_digit(second), fast).otherwise(leading_int(c, 2)).cast("int")
+
+
+def sector_of_division(division: int) -> str:
+    """Sector of one division by the ladder (first rung whose test holds)."""
+    for op, bound, label in codes.SECTOR_LADDER:
+        if (division <= bound) if op == "le" else (division == bound):
+            return label
+    return codes.SECTOR_OTHER
 
 
 def industry_section(col: Column | str) -> Column:
@@ -78,14 +98,16 @@ def industry_section(col: Column | str) -> Column:
 
     An unreadable prefix gives ``'Desconhecido'``.  A code that lost its leading
     zero is filed by its (wrong) two-digit prefix, as the ladder prescribes.
+    Divisions 0-99 are looked up in an array generated from the ladder (one
+    index per row instead of up to twenty comparisons); a negative division
+    (a signed one-digit prefix) falls on the first rung.
     """
     d = industry_division(col)
-    expr = None
-    for op, bound, label in codes.SECTOR_LADDER:
-        cond = (d <= bound) if op == "le" else (d == bound)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return F.when(d.isNull(), F.lit(codes.UNKNOWN)).otherwise(
-        expr.otherwise(F.lit(codes.SECTOR_OTHER))
+    by_division = F.array(*[F.lit(sector_of_division(i)) for i in range(100)])
+    return (
+        F.when(d.isNull(), F.lit(codes.UNKNOWN))
+        .when(d < 0, F.lit(sector_of_division(-1)))
+        .otherwise(F.get(by_division, d))
     )
 
 
