@@ -9,6 +9,7 @@ failing partition does not stop the others.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,7 +136,7 @@ def _payload_tables(
         return header.unionByName(slicer(one))
 
     parts = [(f"tabela_id={t}", lambda t=t: build(t)) for t in tables]
-    return land_partitions(spark, root, parts, fmt="json", count_when=F.col("pos") > 0)
+    return land_partitions(spark, root, parts, fmt="json", count_when=F.col("pos") > 0, reuse=True)
 
 
 def land_survey_tables(
@@ -190,18 +191,24 @@ COLLECT_STATUS = T.StructType(
 
 def collect_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land all four sources in turn; one status row per requested partition."""
-    rows = []
     steps = [
         ("caged", land_movement_years),
         ("rais", land_contract_years),
         ("pnad", land_survey_tables),
         ("censo", land_census_tables),
     ]
-    for source, step in steps:
+
+    def run(step):
         try:
-            results = step(spark, base_dir)
+            return step(spark, base_dir)
         except Exception as exc:
-            results = [LandingResult(f"source={exc.__class__.__name__}", "failed", 0)]
-        for r in results:
-            rows.append((source, r.partition.split("=", 1)[1], r.status, int(r.n_rows)))
+            return [LandingResult(f"source={exc.__class__.__name__}", "failed", 0)]
+
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        outcomes = [(source, pool.submit(run, step)) for source, step in steps]
+        rows = [
+            (source, r.partition.split("=", 1)[1], r.status, int(r.n_rows))
+            for source, future in outcomes
+            for r in future.result()
+        ]
     return spark.createDataFrame(rows, COLLECT_STATUS)

@@ -19,8 +19,10 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -77,6 +79,8 @@ def land_partitions(
     partitions: Iterable[tuple[str, Callable[[], DataFrame]]],
     fmt: str = "parquet",
     count_when: Column | None = None,
+    reuse: bool = False,
+    workers: int = 4,
 ) -> list[LandingResult]:
     """Land each ``(name, build)`` partition not yet landed under ``root``.
 
@@ -84,26 +88,38 @@ def land_partitions(
     row count, ``skipped`` when already landed, ``empty`` when no row
     matched (nothing is written), ``failed`` when its job failed.  With
     ``count_when``, only rows satisfying it are counted and make a partition
-    non-empty (a payload header alone does not).
+    non-empty (a payload header alone does not).  With ``reuse`` a partition's
+    rows are kept (memory, then disk) between the emptiness probe and the
+    write, so they are computed once; meant for partitions of bounded size,
+    such as one statistics table.  Partitions are independent jobs, submitted
+    from up to ``workers`` threads so small ones run side by side.
     """
-    results = []
-    for name, build in partitions:
+
+    def land_one(name: str, build: Callable[[], DataFrame]) -> LandingResult:
         if committed_attempts(spark, root, name):
-            results.append(LandingResult(name, SKIPPED, 0))
-            continue
+            return LandingResult(name, SKIPPED, 0)
+        rows = None
         try:
             rows = build()
+            if reuse:
+                rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
             probe = rows if count_when is None else rows.where(count_when)
             if probe.isEmpty():
-                results.append(LandingResult(name, EMPTY, 0))
-                continue
+                return LandingResult(name, EMPTY, 0)
             target = f"{root}/{name}/attempt={uuid.uuid4().hex}"
             n = write_counted(rows, target, fmt, mode="errorifexists", count_when=count_when)
-            results.append(LandingResult(name, WRITTEN, n, target))
+            return LandingResult(name, WRITTEN, n, target)
         except Exception as exc:
             log.error("landing %s under %s failed: %s", name, root, exc)
-            results.append(LandingResult(name, FAILED, 0))
-    return results
+            return LandingResult(name, FAILED, 0)
+        finally:
+            if reuse and rows is not None:
+                rows.unpersist()
+
+    parts = list(partitions)
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(parts) or 1))) as pool:
+        futures = [pool.submit(land_one, name, build) for name, build in parts]
+        return [f.result() for f in futures]
 
 
 def read_landed(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
