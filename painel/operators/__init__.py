@@ -8,11 +8,10 @@ from painel.operators.aggregate import (
     sum_where,
     wage_gap,
 )
-from painel.operators.join import join_dimension, null_safe_keys
+from painel.operators.join import join_dimension
 from painel.operators.quality import (
     duplicate_keys,
     fail_if_null,
-    fail_if_repeated,
     path_exists,
     require_columns,
     require_path,
@@ -23,8 +22,8 @@ from painel.operators.window import best_per_group, cumulative_share, number_row
 
 __all__ = [
     "coefficient_of_variation", "least_squares", "sex_breakdown", "sum_or_zero",
-    "sum_where", "wage_gap", "join_dimension", "null_safe_keys", "duplicate_keys",
-    "fail_if_null", "fail_if_repeated", "path_exists", "require_columns",
+    "sum_where", "wage_gap", "join_dimension", "duplicate_keys",
+    "fail_if_null", "path_exists", "require_columns",
     "require_path", "pivot_sum", "unpivot_measures", "limit_per_group",
     "best_per_group", "cumulative_share", "number_rows", "top_k",
 ]

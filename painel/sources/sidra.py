@@ -49,12 +49,6 @@ def inflate_gzip(body: pd.Series) -> pd.Series:
     return body.map(_inflate)
 
 
-def decode_body(body: Column | str) -> Column:
-    """Payload bytes (plain or gzip) as UTF-8 text, all through the gzip check."""
-    c = F.col(body) if isinstance(body, str) else body
-    return F.decode(inflate_gzip(c), "UTF-8")
-
-
 def is_gzip(body: Column | str) -> Column:
     """Whether a body starts with the gzip magic bytes."""
     c = F.col(body) if isinstance(body, str) else body

@@ -137,3 +137,11 @@ def test_least_squares(spark):
     flat = spark.createDataFrame([(1.0, 3.0), (1.0, 5.0)], "x double, y double")
     r = least_squares(flat, "y", "x").first()
     assert r["n"] == 2 and r["slope"] is None and r["r2"] is None
+
+
+def test_pivot_sum_leaves_empty_cells_null(spark):
+    from painel.operators.reshape import pivot_sum
+
+    df = spark.createDataFrame([("SP", 2022, 1.0), ("SP", 2022, 2.0), ("RJ", 2023, None)], "uf string, ano int, v double")
+    out = {r["uf"]: (r["2022"], r["2023"]) for r in pivot_sum(df, ["uf"], "ano", [2022, 2023], "v").collect()}
+    assert out == {"SP": (3.0, None), "RJ": (None, None)}
