@@ -194,3 +194,19 @@ def test_survey_slice_keeps_requested_cells(spark):
     assert {(r["payload_id"], r["pos"]) for r in got} == expected
     census = slices.census_slice(payloads).where(F.col("tabela_id") == "10264").count()
     assert census > 0
+
+
+def test_census_level_is_chosen_per_table(spark):
+    # Made-up census payloads for the test: one table in two payloads, only one with state cells.
+    header = {"V": "Valor", "NC": "Nível Territorial (Código)", "D1C": "Ano (Código)", "D2C": "Sexo (Código)",
+              "D3C": "Unidade da Federação (Código)"}
+    national = [header, {"V": "1", "NC": "1", "D1C": "2022", "D2C": "4", "D3C": ""}]
+    by_state = [header, {"V": "2", "NC": "3", "D1C": "2022", "D2C": "5", "D3C": "41"},
+                {"V": "3", "NC": "1", "D1C": "2022", "D2C": "4", "D3C": ""}]
+    other = [header, {"V": "4", "NC": "1", "D1C": "2022", "D2C": "4", "D3C": ""},
+             {"V": "5", "NC": "1", "D1C": "2021", "D2C": "4", "D3C": ""}]
+    payloads = (_payload(spark, 1, "10264", national, "censo_10264").unionByName(
+        _payload(spark, 2, "10264", by_state, "censo_10264")).unionByName(
+        _payload(spark, 3, "10266", other, "censo_10266")))
+    kept = sorted((r["payload_id"], r["pos"]) for r in slices.census_slice(payloads).collect())
+    assert kept == [(2, 1), (3, 1)]
