@@ -23,9 +23,15 @@ MONEY_SCALE = 2
 
 
 def money_sum(col: Column | str, scale: int = MONEY_SCALE) -> Column:
-    """Exact sum of amounts with ``scale`` decimal places, as a double; null if no value."""
+    """Exact sum of amounts with ``scale`` decimal places, as a double; null if no value.
+
+    A group holding a value decimals cannot represent (NaN, infinity, or
+    beyond 10^16) falls back to the floating sum, so such values propagate
+    as they would in floating arithmetic instead of failing the job.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(f"decimal(18,{scale})")).cast("double")
+    exact = c.try_cast(f"decimal(18,{scale})")
+    return F.when(F.count(exact) == F.count(c), F.sum(exact).cast("double")).otherwise(F.sum(c))
 
 
 def sum_or_zero(col: Column | str) -> Column:
@@ -46,9 +52,9 @@ def money_mean(col: Column | str, scale: int = MONEY_SCALE) -> Column:
 
 
 def money_total(col: Column | str, scale: int = MONEY_SCALE) -> Column:
-    """Exact sum of already summed amounts (for window totals), as a double."""
+    """Exact sum of already summed amounts (for window totals), as a decimal."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(f"decimal(38,{scale})"))
+    return F.sum(c.try_cast(f"decimal(38,{scale})"))
 
 
 def wage_gap(

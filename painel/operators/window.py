@@ -42,7 +42,7 @@ def cumulative_share(
     """
     running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.partitionBy()
-    v = F.col(value) if scale is None else F.col(value).cast(f"decimal(38,{scale})")
+    v = F.col(value) if scale is None else F.col(value).try_cast(f"decimal(38,{scale})")
     return df.withColumn(
         name,
         F.try_divide(F.sum(v).over(running).cast("double"), F.sum(v).over(everything).cast("double"))

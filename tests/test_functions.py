@@ -145,3 +145,15 @@ def test_pivot_sum_leaves_empty_cells_null(spark):
     df = spark.createDataFrame([("SP", 2022, 1.0), ("SP", 2022, 2.0), ("RJ", 2023, None)], "uf string, ano int, v double")
     out = {r["uf"]: (r["2022"], r["2023"]) for r in pivot_sum(df, ["uf"], "ano", [2022, 2023], "v").collect()}
     assert out == {"SP": (3.0, None), "RJ": (None, None)}
+
+
+def test_exact_money_falls_back_for_unrepresentable_amounts(spark):
+    from painel.operators.aggregate import money_mean, money_sum
+
+    df = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("b", float("nan")), ("b", 1.0), ("c", 1e20), ("c", 1.0)],
+                               "k string, v double")
+    out = {r["k"]: r for r in df.groupBy("k").agg(money_sum("v").alias("s"), money_mean("v").alias("m"),
+                                                    rounded_mean("v").alias("r")).collect()}
+    assert out["a"]["s"] == 0.3 and out["a"]["r"] == 0.15
+    assert out["b"]["s"] != out["b"]["s"]
+    assert out["c"]["s"] == 1e20 + 1.0 and out["c"]["m"] == (1e20 + 1.0) / 2
