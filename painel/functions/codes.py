@@ -93,16 +93,20 @@ def sector_of_division(division: int) -> str:
     return codes.SECTOR_OTHER
 
 
-def industry_section(col: Column | str) -> Column:
+def industry_section(col: Column | str, pad: bool = False) -> Column:
     """Economic sector of an industry subclass code by the sector ladder.
 
     An unreadable prefix gives ``'Desconhecido'``.  A code that lost its leading
-    zero is filed by its (wrong) two-digit prefix, as the ladder prescribes.
-    Divisions 0-99 are looked up in an array generated from the ladder (one
+    zero is filed by its (wrong) two-digit prefix, as the ladder prescribes;
+    with ``pad`` an all-digit code shorter than seven digits is first
+    left-padded with zeros, restoring that zero.  Divisions 0-99 are looked up in an array generated from the ladder (one
     index per row instead of up to twenty comparisons); a negative division
     (a signed one-digit prefix) falls on the first rung.
     """
-    d = industry_division(col)
+    c = _c(col)
+    if pad:
+        c = F.when(c.rlike("^[0-9]{1,6}$"), F.lpad(c, 7, "0")).otherwise(c)
+    d = industry_division(c)
     by_division = F.array(*[F.lit(sector_of_division(i)) for i in range(100)])
     return (
         F.when(d.isNull(), F.lit(codes.UNKNOWN))

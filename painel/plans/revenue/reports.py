@@ -238,12 +238,23 @@ def ipi_seasonality(star: DataFrame, pattern: str = "AUTOMOVEIS|BEBIDAS|FUMO") -
     )
 
 
-def state_concentration(star: DataFrame, threshold: float = 55.0) -> DataFrame:
-    """Largest states whose running share of the (non-null-state) total stays within ``threshold``."""
+def state_concentration(
+    star: DataFrame, threshold: float = 55.0, include_crossing: bool = False
+) -> DataFrame:
+    """Largest states whose running share of the (non-null-state) total stays within ``threshold``.
+
+    The list may stop short of the threshold or be empty.  With
+    ``include_crossing`` the first state whose running share passes the
+    threshold is kept too, so the states listed always reach it.
+    """
     per_state = star.where(_uf().isNotNull()).groupBy("sigla_uf").agg(sum_or_zero(_valor()).alias("valor"))
     order = [F.col("valor").desc(), _uf().asc()]
     shares = cumulative_share(per_state, "valor", order, "share_acumulado", scale=MONEY_SCALE)
-    kept = shares.where(F.col("share_acumulado") <= threshold)
+    within = F.col("share_acumulado") <= threshold
+    if include_crossing:
+        before = F.lag("share_acumulado").over(Window.orderBy(*order))
+        within = within | (before.isNull() | (before <= threshold))
+    kept = shares.withColumn("_keep", within).where(F.col("_keep")).drop("_keep")
     return number_rows(kept, order).select("posicao", "sigla_uf", "valor", "share_acumulado")
 
 
@@ -317,7 +328,16 @@ def month_by_year_revenue(star: DataFrame, first_year: int = 2016, last_year: in
     )
 
 
-def tax_volatility(star: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` taxes with the highest coefficient of variation of their fact values."""
-    per_tax = star.groupBy("descricao").agg(coefficient_of_variation(_valor()).alias("cv"))
+def tax_volatility(star: DataFrame, k: int = 5, by_month: bool = False) -> DataFrame:
+    """The ``k`` taxes with the highest coefficient of variation of their fact values.
+
+    By default every fact value counts (one per state, month and repeated
+    row), so spread between states counts as well as spread over time.  With
+    ``by_month`` each tax is first totalled per month, measuring volatility
+    over time only.
+    """
+    values = star
+    if by_month:
+        values = star.groupBy("descricao", "ano", "mes").agg(money_sum(_valor()).alias("valor"))
+    per_tax = values.groupBy("descricao").agg(coefficient_of_variation(_valor()).alias("cv"))
     return top_k(per_tax, k, [F.col("cv").desc_nulls_last(), _desc().asc()]).select("posicao", "descricao", "cv")

@@ -18,12 +18,17 @@ WAGE_TABLE = "5436"
 SCHOOLING_TABLE = "7322"
 
 
-def wage_gap_by_state(silver_survey: DataFrame, table: str = WAGE_TABLE) -> DataFrame:
+def wage_gap_by_state(
+    silver_survey: DataFrame, table: str = WAGE_TABLE, variable: str | None = None
+) -> DataFrame:
     """Mean wage per sex and the gap by state and quarter, from the mean-wage table.
 
-    Every variable of the table is pooled; rows without a value, state or
-    period are left out, rows without a known sex are ignored.
+    Every variable of the table is pooled unless ``variable`` picks one; rows
+    without a value, state or period are left out, rows without a known sex
+    are ignored.
     """
+    if variable is not None:
+        silver_survey = silver_survey.where(F.col("variavel_cod") == variable)
     rows = silver_survey.where(
         (F.col("tabela_id") == table)
         & F.col("valor").isNotNull()

@@ -157,3 +157,8 @@ def test_exact_money_falls_back_for_unrepresentable_amounts(spark):
     assert out["a"]["s"] == 0.3 and out["a"]["r"] == 0.15
     assert out["b"]["s"] != out["b"]["s"]
     assert out["c"]["s"] == 1e20 + 1.0 and out["c"]["m"] == (1e20 + 1.0) / 2
+
+
+def test_industry_section_optional_padding(spark):
+    out = apply(spark, ["161099", "0161099", "XX"], "string", lambda c: fn.industry_section(c, pad=True))
+    assert out == ["Agropecuária", "Agropecuária", "Desconhecido"]

@@ -139,3 +139,18 @@ def test_per_capita_collapses_repeated_population(spark):
     out = {r["sigla_uf"]: r for r in reports.kpi_per_capita(s, pop).collect()}
     assert out["SP"]["valor"] == 100.0 and out["SP"]["per_capita"] == 10.0
     assert out["RJ"]["populacao"] == 5 and out["RJ"]["per_capita"] == 10.0
+
+
+def test_concentration_can_include_the_crossing_state(spark):
+    out = reports.state_concentration(_states(spark, [40, 14, 13, 12, 11, 10]), include_crossing=True).collect()
+    assert [r["sigla_uf"] for r in out] == ["AA", "BB", "CC"]
+    assert [r["sigla_uf"] for r in reports.state_concentration(_states(spark, [60, 40]), include_crossing=True).collect()] == ["AA"]
+
+
+def test_volatility_over_monthly_totals(spark):
+    rows = [(2023, 1, "SP", {"irpf": 10.0}), (2023, 1, "RJ", {"irpf": 30.0}), (2023, 2, "SP", {"irpf": 20.0}),
+            (2023, 2, "RJ", {"irpf": 20.0})]
+    s = star(spark, rows, [(35, "SP", "São Paulo", "Sudeste"), (33, "RJ", "Rio de Janeiro", "Sudeste")]).joined()
+    monthly = {r["descricao"]: r["cv"] for r in reports.tax_volatility(s, by_month=True).collect()}
+    assert monthly["IRPF"] == 0.0
+    assert {r["descricao"]: r["cv"] for r in reports.tax_volatility(s).collect()}["IRPF"] > 0
