@@ -8,6 +8,8 @@ each file is read on the driver; the rows themselves are read by executors.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,9 @@ from pyspark.sql import types as T
 from painel.schemas import LANDED_MOVEMENTS
 from painel.sources.sinks import CSV_READ_OPTIONS
 
+# Files whose first line is read at once (the reads wait on storage, not CPU).
+HEADER_READERS = 16
+
 # An integer written by a float-typed writer ('41.0') is still an integer.
 INTEGRAL_TEXT = r"^\s*[+-]?[0-9]+(\.0*)?\s*$"
 
@@ -74,8 +79,11 @@ def read_yearly_csv(
     as 41.  Columns absent from a file are null.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
-    for path in csv_files(spark, folder, pattern):
-        names = tuple(c.strip().strip('"') for c in header_line(spark, path).split(","))
+    paths = csv_files(spark, folder, pattern)
+    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
+        headers = list(pool.map(lambda p: header_line(spark, p), paths))
+    for path, line in zip(paths, headers):
+        names = tuple(c.strip().strip('"') for c in line.split(","))
         groups.setdefault(names, []).append(path)
     if not groups:
         return spark.createDataFrame([], schema)
