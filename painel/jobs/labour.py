@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from painel.operators.quality import require_path
 from painel.operators.sample import limit_per_group
 from painel.plans.labour import explore, gold, silver
+from painel.plans.survey.gold import female_share_by_education
 from painel.schemas import MOVEMENT_COLUMNS
 from painel.session import run_dir
 from painel.sources.sinks import materialize
@@ -65,13 +66,15 @@ def wage_gap_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(spark, out, f"{run_dir(spark, 'gold')}/wage_gap_by_sector")
 
 
+def education_gap_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The schooling wage-gap report (with the survey share) as a lazy plan."""
+    share = female_share_by_education(read_table(spark, base_dir, "survey_payloads"))
+    return gold.wage_gap_by_education(silver_jobs(spark, base_dir), share)
+
+
 def wage_gap_by_education(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the schooling wage-gap Gold table (with the survey share) and return it."""
-    from painel.plans.survey.gold import female_share_by_education
-
-    share = female_share_by_education(read_table(spark, base_dir, "survey_payloads"))
-    out = gold.wage_gap_by_education(silver_jobs(spark, base_dir), share)
-    return materialize(spark, out, f"{run_dir(spark, 'gold')}/wage_gap_by_education")
+    return materialize(spark, education_gap_plan(spark, base_dir), f"{run_dir(spark, 'gold')}/wage_gap_by_education")
 
 
 def industry_section(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,7 +82,7 @@ def industry_section(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def education_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return explore.education_summary(wage_gap_by_education(spark, base_dir))
+    return explore.education_summary(education_gap_plan(spark, base_dir))
 
 
 def _sector_share(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ COUNTS = T.StructType([T.StructField("name", T.StringType()), T.StructField("n_r
 
 # Independent writes submitted side by side: Spark schedules the jobs of
 # several threads on the same executors, so small outputs do not queue.
-CONCURRENT_WRITES = 4
+CONCURRENT_WRITES = 8
 
 
 def run_side_by_side(tasks: list[tuple[str, Callable[[], object]]], workers: int = CONCURRENT_WRITES) -> dict[str, object]:

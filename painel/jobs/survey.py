@@ -41,25 +41,29 @@ def check_both_sexes(silver_survey: DataFrame) -> None:
         raise ValueError("the mean-wage survey table lacks one sex entirely; collect it again")
 
 
-def wage_gap_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the state wage-gap Gold table and return it.
+def state_gap_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The state wage-gap report as a lazy plan, after checking both sexes are present.
 
     Only the mean-wage table's payloads are parsed: the table filter reaches
-    the payload scan, and its Silver cells are written once for both the sex
-    check and the report.
+    the payload scan.
     """
     table = _payloads(spark, base_dir).where(F.col("tabela_id") == gold.WAGE_TABLE)
-    cells = materialize(spark, survey_silver(table), f"{run_dir(spark, 'silver')}/pesquisa_{gold.WAGE_TABLE}")
+    cells = survey_silver(table)
     check_both_sexes(cells)
-    return materialize(spark, gold.wage_gap_by_state(cells), f"{run_dir(spark, 'gold')}/wage_gap_by_state")
+    return gold.wage_gap_by_state(cells)
+
+
+def wage_gap_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the state wage-gap Gold table and return it."""
+    return materialize(spark, state_gap_plan(spark, base_dir), f"{run_dir(spark, 'gold')}/wage_gap_by_state")
 
 
 def wage_gap_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return gold.wage_gap_extremes(wage_gap_by_state(spark, base_dir))
+    return gold.wage_gap_extremes(state_gap_plan(spark, base_dir))
 
 
 def gap_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return gold.gap_trend(wage_gap_by_state(spark, base_dir))
+    return gold.gap_trend(state_gap_plan(spark, base_dir))
 
 
 def female_share_by_education(spark: SparkSession, base_dir: str) -> DataFrame:
