@@ -77,6 +77,11 @@ def wage_gap_by_education(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(spark, education_gap_plan(spark, base_dir), f"{run_dir(spark, 'gold')}/wage_gap_by_education")
 
 
+def wage_gap_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gender wage gap of active contracts by state, year and age band."""
+    return gold.wage_gap_by_age_band(silver_jobs(spark, base_dir))
+
+
 def industry_section(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold.industry_sections(read_table(spark, base_dir, "job_contracts"))
 

@@ -103,6 +103,20 @@ def wage_gap_by_education(silver_jobs: DataFrame, female_share: DataFrame) -> Da
     )
 
 
+def wage_gap_by_age_band(silver_jobs: DataFrame) -> DataFrame:
+    """Gender wage gap of active contracts by state, year and computed age band.
+
+    Rows lacking the state, age band, pay or a known sex are left out; one
+    aggregation over the Silver jobs table, like the schooling gap.
+    """
+    rows = silver_jobs.where(_filled("sigla_uf", "faixa_etaria_calculada", "valor_remuneracao_media", "sexo"))
+    gaps = wage_gap(rows, ["sigla_uf", "ano", "faixa_etaria_calculada"], "sexo", "valor_remuneracao_media")
+    return gaps.select(
+        "sigla_uf", "ano", F.col("faixa_etaria_calculada").alias("faixa_etaria"),
+        "salario_feminino", "salario_masculino", "gap_pct",
+    )
+
+
 def industry_sections(contracts: DataFrame) -> DataFrame:
     """Every distinct industry subclass code with its division and sector."""
     codes = contracts.select("cnae_2_subclasse").where(F.col("cnae_2_subclasse").isNotNull()).distinct()

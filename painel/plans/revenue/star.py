@@ -44,9 +44,10 @@ def scan_revenue(
     match, or with a null state, keeps null name and region.
     """
     require_columns(revenue_wide, ["ano", "mes", "sigla_uf", *TAX_COLUMNS], "revenue table")
-    # One row per state code.  A code listed with two different names or
-    # regions would multiply revenue rows (and give the state dimension two
-    # rows), so it fails the job inside this aggregation.
+    # One row per state code, so repeated directory rows cannot multiply
+    # revenue rows.  A code listed with two different names or regions is
+    # ambiguous (it would give the state dimension two rows), so it fails the
+    # job inside this aggregation.
     names = F.count_distinct(F.col("nome"), F.col("regiao"))
     states = state_directory.groupBy(F.col("sigla").alias("sigla_uf")).agg(
         F.when(names > 1, F.raise_error(F.lit("state code appears with two names or regions")))
