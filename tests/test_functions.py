@@ -1,4 +1,7 @@
-"""Column expressions and operators on small hand-built rows, odd values included."""
+"""Column expressions and operators on small hand-built rows, odd values included.
+
+The rows are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,7 @@
-"""Revenue star and reports on small hand-built tables, including odd rows."""
+"""Revenue star and reports on small hand-built tables, including odd rows.
+
+Every revenue, directory and population row in this module is made up for the tests.
+"""
 
 import datetime as dt
 
