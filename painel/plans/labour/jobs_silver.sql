@@ -45,7 +45,7 @@ sector_gap AS (
 ),
 gap_by_sector AS (
     SELECT b.sigla_uf, b.ano, b.setor, b.sexo, b.n_vinculos, b.salario_medio,
-           SUM(b.n_vinculos) OVER (PARTITION BY b.sigla_uf, b.ano, b.setor) AS total_vinculos,
+           CAST(SUM(b.n_vinculos) OVER (PARTITION BY b.sigla_uf, b.ano, b.setor) AS BIGINT) AS total_vinculos,
            round_even(CAST(b.n_vinculos AS DOUBLE) / SUM(b.n_vinculos) OVER (PARTITION BY b.sigla_uf, b.ano, b.setor) * 100 * 100, 0) / 100 + 0.0 AS share_pct,
            g.gap_pct
     FROM by_sector b JOIN sector_gap g ON b.sigla_uf = g.sigla_uf AND b.ano = g.ano AND b.setor = g.setor

@@ -6,6 +6,6 @@
     GROUP BY ano, sigla_uf, cbo_2002, sexo
 )
 SELECT ano, sigla_uf, cbo_2002, sexo, n_vinculos, salario_medio,
-       SUM(n_vinculos) OVER (PARTITION BY ano, sigla_uf, cbo_2002) AS total_vinculos,
+       CAST(SUM(n_vinculos) OVER (PARTITION BY ano, sigla_uf, cbo_2002) AS BIGINT) AS total_vinculos,
        round_even(CAST(n_vinculos AS DOUBLE) / SUM(n_vinculos) OVER (PARTITION BY ano, sigla_uf, cbo_2002) * 100 * 100, 0) / 100 + 0.0 AS share_pct
 FROM g
