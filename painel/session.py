@@ -48,10 +48,10 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared work folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent, a local-mode session gets a new private folder
-    (and the setting is filled in, so ``DataFrame.checkpoint`` works too); any
-    other session fails, since a machine-local folder is not visible to
-    executors.
+    When the setting is absent, a local-mode session gets a new private folder,
+    registered as the context's checkpoint folder (so later calls, and
+    ``DataFrame.checkpoint``, use it too); any other session fails, since a
+    machine-local folder is not visible to executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -67,9 +67,8 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; name a folder shared by all executors"
         )
     folder = tempfile.mkdtemp(prefix="painel-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
