@@ -17,21 +17,28 @@ from painel.codes import FEMALE, MALE
 from painel.functions.numbers import gap_pct, ratio_pct, round_half_even
 
 
-# Money is summed as decimals with this many places: amounts are whole cents,
-# so the sum is exact and does not depend on the order of the partitions.
+# Money has this many decimal places: amounts are whole cents, summed as
+# integers, so a sum is exact and does not depend on the order of partitions.
 MONEY_SCALE = 2
 
 
 def money_sum(col: Column | str, scale: int = MONEY_SCALE) -> Column:
     """Exact sum of amounts with ``scale`` decimal places, as a double; null if no value.
 
-    A group holding a value decimals cannot represent (NaN, infinity, or
-    beyond 10^16) falls back to the floating sum, so such values propagate
-    as they would in floating arithmetic instead of failing the job.
+    Each amount becomes a whole number of cents (a ``long``), the cents are
+    summed exactly, and only the group's total is converted, exactly, back to
+    a double.  A group holding a value that is not a number of cents a long
+    can hold (NaN, infinity, beyond 10^16), or whose total would overflow,
+    falls back to the floating sum, so such values propagate as they would
+    in floating arithmetic instead of failing the job.
     """
     c = F.col(col) if isinstance(col, str) else col
-    exact = c.try_cast(f"decimal(18,{scale})")
-    return F.when(F.count(exact) == F.count(c), F.sum(exact).cast("double")).otherwise(F.sum(c))
+    unit = float(10**scale)
+    cents = F.rint(c * F.lit(unit)).try_cast("long")
+    total = F.try_sum(cents)
+    exact = (total.cast("decimal(38,0)") / F.lit(10**scale)).cast("double")
+    fits = (F.count(cents) == F.count(c)) & (total.isNotNull() | (F.count(c) == 0))
+    return F.when(fits, exact).otherwise(F.sum(c))
 
 
 def sum_or_zero(col: Column | str) -> Column:
