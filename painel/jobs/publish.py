@@ -79,8 +79,8 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]], name_col: str) ->
     return spark.createDataFrame(rows, COUNTS).withColumnRenamed("name", name_col)
 
 
-def build_silver(spark: SparkSession, base_dir: str, root: str) -> dict[str, DataFrame]:
-    """Write the three Silver tables under ``root`` and return them read back."""
+def build_silver(spark: SparkSession, base_dir: str, root: str) -> dict[str, DataFrame | Exception]:
+    """Write the three Silver tables under ``root``; each read back, or the error that stopped it."""
     for name in ("job_movements", "job_contracts", "survey_payloads"):
         require_path(spark, table_path(base_dir, name), f"landed table {name}")
     payloads = read_table(spark, base_dir, "survey_payloads")
@@ -90,30 +90,39 @@ def build_silver(spark: SparkSession, base_dir: str, root: str) -> dict[str, Dat
         "vinculos": labour_silver.normalize_jobs(read_table(spark, base_dir, "job_contracts")),
     }
     tasks = [(name, lambda name=name: materialize(spark, plans[name], f"{root}/silver/{name}")) for name in plans]
-    results = run_side_by_side(tasks)
-    _raise_first(results)
-    return results
+    return run_side_by_side(tasks)
+
+
+def gold_builders(
+    spark: SparkSession, base_dir: str, silver: dict[str, DataFrame | Exception]
+) -> dict[str, Callable[[], DataFrame]]:
+    """The five Gold tables as deferred builds over the Silver tables.
 
+    A build whose Silver table could not be written raises that table's error.
+    """
 
-def gold_builders(spark: SparkSession, base_dir: str, silver: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
-    """The five Gold tables as deferred builds over the Silver tables."""
+    def layer(name: str) -> DataFrame:
+        value = silver[name]
+        if isinstance(value, Exception):
+            raise value
+        return value
 
     def by_state() -> DataFrame:
-        flags = survey_gold.sexes_present(silver["pesquisa"]).first()
+        flags = survey_gold.sexes_present(layer("pesquisa")).first()
         if not (flags["has_male"] and flags["has_female"]):
             raise ValueError("the mean-wage survey table lacks one sex entirely")
-        return survey_gold.wage_gap_by_state(silver["pesquisa"])
+        return survey_gold.wage_gap_by_state(layer("pesquisa"))
 
     def by_education() -> DataFrame:
         share = survey_gold.female_share_by_education(read_table(spark, base_dir, "survey_payloads"))
-        return labour_gold.wage_gap_by_education(silver["vinculos"], share)
+        return labour_gold.wage_gap_by_education(layer("vinculos"), share)
 
     return {
         "wage_gap_by_state": by_state,
         "wage_gap_by_education": by_education,
-        "wage_gap_by_sector": lambda: labour_gold.wage_gap_by_sector(silver["vinculos"]),
-        "occupation_distribution": lambda: labour_gold.occupation_distribution(silver["vinculos"]),
-        "employment_balance": lambda: labour_gold.employment_balance(silver["movimentacoes"]),
+        "wage_gap_by_sector": lambda: labour_gold.wage_gap_by_sector(layer("vinculos")),
+        "occupation_distribution": lambda: labour_gold.occupation_distribution(layer("vinculos")),
+        "employment_balance": lambda: labour_gold.employment_balance(layer("movimentacoes")),
     }
 
 
@@ -145,6 +154,7 @@ def export_gold_csv(spark: SparkSession, base_dir: str, target: str | None = Non
     """Export the five labour Gold tables as UTF-8 CSV with a header, replacing earlier exports."""
     root = target or job_dir(spark, "export", base_dir)
     silver = build_silver(spark, base_dir, f"{root}/_work")
+    _raise_first(silver)
     builders = gold_builders(spark, base_dir, silver)
     results = run_side_by_side(
         [(name, lambda name=name: write_csv(builders[name](), f"{root}/{name}")) for name in builders]
