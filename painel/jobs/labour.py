@@ -8,12 +8,14 @@ the same run (:mod:`painel.jobs.publish` replaces the published copies).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from painel.operators.quality import require_path
 from painel.operators.sample import limit_per_group
 from painel.plans.labour import explore, gold, silver
 from painel.plans.survey.gold import female_share_by_education
-from painel.schemas import MOVEMENT_COLUMNS
+from painel.schemas import LANDED_CONTRACTS, LANDED_MOVEMENTS, MOVEMENT_COLUMNS
+from painel.sources.landing import read_landed
 from painel.session import run_dir
 from painel.sources.sinks import materialize
 from painel.sources.tables import read_table, table_path
@@ -34,6 +36,27 @@ def silver_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.normalize_jobs(_source(spark, base_dir, "job_contracts"))
 
 
+def _year_partitions(years: list[int] | None) -> list[str] | None:
+    return None if years is None else [f"ano={y}" for y in years]
+
+
+def landed_silver_movements(spark: SparkSession, bronze: str, years: list[int] | None = None) -> DataFrame:
+    """Silver job-flow rows from the landed Bronze years (all, or only ``years``)."""
+    require_path(spark, f"{bronze}/caged", "landed job flows")
+    landed = read_landed(spark, f"{bronze}/caged", LANDED_MOVEMENTS, partitions=_year_partitions(years))
+    return silver.normalize_movements(landed)
+
+
+def landed_silver_jobs(spark: SparkSession, bronze: str, years: list[int] | None = None) -> DataFrame:
+    """Silver active-contract rows from the landed Bronze years (all, or only ``years``).
+
+    Landed contracts are already the active ones, so the flag is not needed.
+    """
+    require_path(spark, f"{bronze}/rais", "landed contracts")
+    landed = read_landed(spark, f"{bronze}/rais", LANDED_CONTRACTS, partitions=_year_partitions(years))
+    return silver.normalize_jobs(landed.withColumn("vinculo_ativo_3112", F.lit(silver.ACTIVE_FLAG)))
+
+
 def normalize_movements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the Silver job-flow table and return it."""
     return materialize(spark, silver_movements(spark, base_dir), f"{run_dir(spark, 'silver')}/movimentacoes")

@@ -113,9 +113,23 @@ def land_partitions(
         return [f.result() for f in futures]
 
 
-def read_landed(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Every committed partition under ``root`` as one dataset."""
-    paths = committed_attempts(spark, root)
+def read_landed(
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    fmt: str = "parquet",
+    partitions: Iterable[str] | None = None,
+) -> DataFrame:
+    """Committed partitions under ``root`` as one dataset.
+
+    With ``partitions`` (names such as ``ano=2021``) only those partitions'
+    folders are listed and read: pruning happens on paths, before any file
+    is opened.
+    """
+    if partitions is None:
+        paths = committed_attempts(spark, root)
+    else:
+        paths = [p for name in partitions for p in committed_attempts(spark, root, name)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).format(fmt).load(paths)
\ No newline at end of file

@@ -214,3 +214,18 @@ def test_streaming_ingest_and_balance_resume_without_double_counting(spark, scra
         return df.withColumn("salario_medio_admissao", F.round("salario_medio_admissao", 6))
 
     assert same_multiset(rounded(got), rounded(expected))
+
+
+def test_silver_from_landed_years_prunes_by_path(spark, scratch):
+    base = f"{data_root()}/odd"
+    landing.land_movement_years(spark, base, scratch, 2020, 2022, states=["SP", "MG"])
+    landing.land_contract_years(spark, base, scratch, 2020, 2022, states=["SP", "MG"])
+    src = read_table(spark, base, "job_movements").where(
+        (F.col("ano") == 2021) & F.col("sigla_uf").isin("SP", "MG"))
+    got = labour.landed_silver_movements(spark, scratch, years=[2021])
+    assert same_multiset(got, silver.normalize_movements(src))
+    jobs = labour.landed_silver_jobs(spark, scratch)
+    src_jobs = read_table(spark, base, "job_contracts").where(
+        F.col("ano").between(2020, 2022) & F.col("sigla_uf").isin("SP", "MG"))
+    assert same_multiset(jobs, silver.normalize_jobs(src_jobs))
+    assert got.inputFiles() and all("/ano=2021/" in f for f in got.inputFiles())
