@@ -22,7 +22,7 @@ from painel.operators.quality import require_path
 from painel.plans.labour import gold as labour_gold
 from painel.plans.labour import silver as labour_silver
 from painel.plans.revenue import reports
-from painel.plans.revenue.star import Star, clean_fact
+from painel.plans.revenue.star import Star, clean_fact, extraction_record
 from painel.plans.survey import gold as survey_gold
 from painel.plans.survey.silver import normalize_survey
 from painel.session import job_dir, shared_dir
@@ -231,6 +231,8 @@ def revenue_warehouse_load(
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
         raise ValueError(f"not a valid namespace name: {database!r}")
     when = loaded_at or dt.datetime.now().replace(microsecond=0)
+    record = extraction_record(spark, source, when).first()
+    log.info("loading %s extracted from %s at %s (API %s)", database, record["origem"], record["data_coleta"], record["versao_api"])
     root = job_dir(spark, "warehouse", base_dir)
     star = Star(spark, read_table(spark, base_dir, "revenue_wide"), read_table(spark, base_dir, "state_directory"))
     fact = materialize(spark, clean_fact(star.fact, when, source), f"{root}/_staging/fato_arrecadacao")
