@@ -63,8 +63,12 @@ def spread(payloads: DataFrame) -> DataFrame:
     parallelism, the (compressed) bodies are hash-distributed by id first, so
     parsing, the expensive part, runs on every core.
     """
-    parallelism = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = payloads.sparkSession.sparkContext.defaultParallelism
+        splits = payloads.rdd.getNumPartitions()
+    except Exception:
+        return payloads
+    if splits >= parallelism:
         return payloads
     return payloads.repartition(parallelism, "payload_id")
 
