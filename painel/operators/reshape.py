@@ -21,10 +21,11 @@ def unpivot_measures(
     structs that ``inline`` expands, one output row per measure in the order
     of ``measures``.  Unlike ``DataFrame.unpivot`` (an ``Expand``), a
     ``Generate`` lets filters on the ``ids`` columns be pushed below it, down
-    to the scan.
+    to the scan.  The expression is handed over as one SQL string, so building
+    it costs one call however many measures there are.
     """
-    cells = F.array(*[F.struct(F.lit(m).alias(name_col), F.col(m).alias(value_col)) for m in measures])
-    return df.select(*ids, F.inline(cells))
+    cells = ", ".join(f"named_struct('{name_col}', '{m}', '{value_col}', `{m}`)" for m in measures)
+    return df.selectExpr(*[f"`{c}`" for c in ids], f"inline(array({cells}))")
 
 
 def pivot_sum(df: DataFrame, keys: Sequence[str], pivot_col: str, values: Sequence, value_col: str) -> DataFrame:

@@ -11,6 +11,7 @@ measured the (tiny) state dimension.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,7 +180,11 @@ def extraction_record(
 
 
 class Star:
-    """The four tables of the revenue star built from the wide table."""
+    """The four tables of the revenue star built from the wide table.
+
+    Each table is built when first used, so a report that needs only the
+    star's rows does not pay for analysing the dimensions and the fact.
+    """
 
     def __init__(
         self,
@@ -191,13 +196,26 @@ class Star:
         calendar_start: str = CALENDAR_START,
         calendar_end: str = CALENDAR_END,
     ) -> None:
+        self.spark = spark
         self.scanned = scan_revenue(revenue_wide, state_directory, first_year, last_year)
         self.calendar_start, self.calendar_end = calendar_start, calendar_end
-        self.dim_time = calendar(spark, calendar_start, calendar_end)
         self.calendar_rows = calendar_days(calendar_start, calendar_end)
-        self.dim_tax = tax_dimension(spark)
-        self.dim_location = location_dimension(self.scanned)
-        self.fact = revenue_fact(self.scanned, self.dim_location)
+
+    @cached_property
+    def dim_time(self) -> DataFrame:
+        return calendar(self.spark, self.calendar_start, self.calendar_end)
+
+    @cached_property
+    def dim_tax(self) -> DataFrame:
+        return tax_dimension(self.spark)
+
+    @cached_property
+    def dim_location(self) -> DataFrame:
+        return location_dimension(self.scanned)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return revenue_fact(self.scanned, self.dim_location)
 
     def joined(self) -> DataFrame:
         """Every fact row with its calendar, state and tax attributes.

@@ -21,6 +21,9 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Call-site capture for error messages costs several driver round trips per
+    # column expression; the jobs build plans of hundreds of expressions.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
