@@ -73,6 +73,16 @@ def employment_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(spark, out, f"{run_dir(spark, 'gold')}/employment_balance")
 
 
+def hiring_wage_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gender gap of the mean hiring wage by state, year and month."""
+    return gold.hiring_wage_gap(silver_movements(spark, base_dir))
+
+
+def late_declaration_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of job-flow rows declared after their movement month, by state and month."""
+    return gold.late_declaration_share(_source(spark, base_dir, "job_movements"))
+
+
 def annual_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold.annual_balance(gold.employment_balance(silver_movements(spark, base_dir)))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from painel.codes import EDUCATION_ORDER, FEMALE, MALE
 from painel.functions.codes import education_from_rais, industry_division, industry_section
+from painel.functions.numbers import round_half_even
 from painel.operators.aggregate import money_mean, sex_breakdown, wage_gap
 from painel.operators.join import join_dimension
 
@@ -53,6 +54,37 @@ def employment_balance(silver_movements: DataFrame) -> DataFrame:
     )
 
 
+def hiring_wage_gap(silver_movements: DataFrame) -> DataFrame:
+    """Gender gap of the mean hiring wage by state, year and month.
+
+    Hires (balance +1) with a wage, a state and a known sex; one aggregation,
+    the flow-side counterpart of the gaps computed on the job stock.
+    """
+    hires = silver_movements.where(
+        (F.col("saldo_movimentacao") == 1) & _filled("ano", "mes", "sigla_uf", "salario_mensal", "sexo")
+    )
+    return wage_gap(hires, ["ano", "mes", "sigla_uf"], "sexo", "salario_mensal").select(
+        "ano", "mes", "sigla_uf", "salario_feminino", "salario_masculino", "gap_pct"
+    )
+
+
+def late_declaration_share(movements: DataFrame) -> DataFrame:
+    """Share of job-flow rows declared after their movement month, by state and month.
+
+    A row is late when its declaration month (``competencia_dec``, YYYYMM) is
+    after its movement month; this sizes the revisions a monthly balance
+    receives after the month closes.  Rows without a state are left out.
+    """
+    movement_month = F.col("ano") * 100 + F.col("mes")
+    late = F.col("competencia_dec") > movement_month
+    per_month = movements.where(F.col("sigla_uf").isNotNull()).groupBy("ano", "mes", "sigla_uf").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late")
+    )
+    return per_month.withColumn(
+        "late_pct", round_half_even(F.col("n_late") / F.col("n_rows") * F.lit(100.0))
+    )
+
+
 def annual_balance(balance: DataFrame) -> DataFrame:
     """Yearly net balance per state and sex (year as text)."""
     return (
