@@ -11,18 +11,20 @@ row counts exactly once.
   as streaming aggregation state.  There is no watermark: a late declaration
   updates the group of its own month however late it lands.  The state holds
   one row per (year, month, state, sex, age band), so it grows with calendar
-  time and geography, not with the number of rows.  Each micro-batch writes
-  the complete balance as a new version, through the same commit-marker rule
-  as landing, so a replayed batch is skipped instead of written twice.
+  time and geography, not with the number of rows.  Each micro-batch appends
+  only the groups it changed, tagged with its batch id, through the same
+  commit-marker rule as landing (a replayed batch is skipped, not written
+  twice); :func:`latest_balance` reads the latest row of every group.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from painel.plans.labour.gold import employment_balance
+from painel.plans.labour.gold import BALANCE_KEYS, employment_balance
 from painel.plans.labour.silver import normalize_movements
 from painel.schemas import JOB_MOVEMENTS
 from painel.sources.landing import committed_attempts, land_partitions
@@ -60,6 +62,9 @@ def ingest_movements(
     return writer.start(silver_dir)
 
 
+BATCH_ID = "batch_id"
+
+
 def _version_name(batch_id: int) -> str:
     return f"batch={batch_id:012d}"
 
@@ -72,14 +77,19 @@ def maintain_employment_balance(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the monthly employment balance up to date as job-flow files land."""
+    """Keep the monthly employment balance up to date as job-flow files land.
+
+    Output: under ``output_dir``, one dataset per micro-batch holding the
+    groups that batch changed, with a ``batch_id`` column.
+    """
     balance = employment_balance(normalize_movements(movement_stream(spark, source_dir, files_per_batch=files_per_batch)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        land_partitions(batch.sparkSession, output_dir, [(_version_name(batch_id), lambda: batch)])
+        changed = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        land_partitions(batch.sparkSession, output_dir, [(_version_name(batch_id), lambda: changed)])
 
     writer = (
-        balance.writeStream.outputMode("complete")
+        balance.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish)
     )
@@ -88,8 +98,18 @@ def maintain_employment_balance(
 
 
 def latest_balance(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
-    """The most recent complete balance written by :func:`maintain_employment_balance`."""
-    versions = committed_attempts(spark, output_dir)
-    if not versions:
+    """The current balance: the latest written row of every group.
+
+    One aggregation over the changed groups written so far (``max_by`` on the
+    batch id), so its size follows the number of updates, not of input rows.
+    """
+    batches = committed_attempts(spark, output_dir)
+    if not batches:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(versions[-1])
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
+    written = spark.read.schema(with_batch).parquet(*batches)
+    values = [f.name for f in schema.fields if f.name not in BALANCE_KEYS]
+    latest = written.groupBy(*BALANCE_KEYS).agg(
+        F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_latest")
+    )
+    return latest.select(*BALANCE_KEYS, *[F.col(f"_latest.{v}").alias(v) for v in values])
