@@ -229,3 +229,27 @@ def test_silver_from_landed_years_prunes_by_path(spark, scratch):
         F.col("ano").between(2020, 2022) & F.col("sigla_uf").isin("SP", "MG"))
     assert same_multiset(jobs, silver.normalize_jobs(src_jobs))
     assert got.inputFiles() and all("/ano=2021/" in f for f in got.inputFiles())
+
+
+def test_balance_changelog_keeps_latest_row_per_group(spark, scratch):
+    import datetime as dt
+
+    from painel.schemas import JOB_MOVEMENTS
+
+    # Made-up job-flow rows for the test: one hire in March 2024, then a late
+    # separation for the same month declared in June and landed later.
+    first = [(2024, 3, "PR", 1, 30, 7, "123456", "4711302", 10, 1, 2000.0, 202403, dt.datetime(2024, 4, 2))]
+    late = [(2024, 3, "PR", 1, 30, 7, "123456", "4711302", 31, -1, 2500.0, 202406, dt.datetime(2024, 7, 5))]
+    other = [(2024, 4, "SC", 3, 45, 9, "654321", "8411600", 10, 1, 3000.0, 202404, dt.datetime(2024, 7, 6))]
+    landing_dir, out, ck = f"{scratch}/landing", f"{scratch}/bal", f"{scratch}/ck"
+    spark.createDataFrame(first, JOB_MOVEMENTS).write.mode("append").parquet(landing_dir)
+    maintain_employment_balance(spark, landing_dir, out, ck).awaitTermination()
+    spark.createDataFrame(late + other, JOB_MOVEMENTS).write.mode("append").parquet(landing_dir)
+    maintain_employment_balance(spark, landing_dir, out, ck).awaitTermination()
+    expected = gold.employment_balance(silver.normalize_movements(spark.createDataFrame(first + late + other, JOB_MOVEMENTS)))
+    changelog = spark.read.parquet(*committed_attempts(spark, out))
+    assert changelog.where((F.col("mes") == 3) & (F.col("sigla_uf") == "PR")).count() == 2
+    got = {(r["mes"], r["sigla_uf"]): r for r in latest_balance(spark, out, expected.schema).collect()}
+    assert (got[(3, "PR")]["admissoes"], got[(3, "PR")]["desligamentos"], got[(3, "PR")]["saldo"]) == (1, 1, 0)
+    assert got[(3, "PR")]["salario_medio_admissao"] == 2000.0
+    assert got[(4, "SC")]["admissoes"] == 1
