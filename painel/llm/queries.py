@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from painel.llm import quality
+from painel.llm import bpe, chat, packing, quality, secrets, token_counts
+from painel.llm.vocabulary import tokenizer_file
+from painel.session import run_dir
 from painel.sources.tables import table_path
 
 
@@ -26,3 +28,59 @@ def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
         base_failed.alias("base_failed"),
         (~base_failed & F.col("kept")).alias("kept"),
     )
+
+
+def secret_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets of every document: counts per kind, all spans, and a digest of the spans."""
+    found = secrets.findings(
+        _table(spark, base_dir, "documents").select("doc_id", "text"), f"{run_dir(spark, 'secrets')}/ledger"
+    )
+    count = lambda kind: F.size(F.filter("secret_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = F.array_join(F.transform("secret_spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans")
+    )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and digest what reads back: all turns, and the text to learn from."""
+    joined = lambda parts: F.array_join(parts, "")
+    learned = joined(F.transform(F.filter("turns", lambda t: t["learned"]), lambda t: t["text"]))
+    return (
+        chat.format_conversations(turns)
+        .withColumn("learned", learned)
+        .select(
+            "conv_id",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(joined(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))), 256).alias(
+                "turns_sha256"
+            ),
+            F.length("learned").cast("long").alias("loss_chars"),
+            F.sha2("learned", 256).alias("loss_sha256"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
+        )
+    )
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 2,048 tokens."""
+    pieces = packing.token_pieces(_table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"), 2048)
+    return packing.pack(pieces, 2048)
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    vocabulary = tokenizer_file("byte_bpe_50k.json")
+    encoded = bpe.encode_documents(_table(spark, base_dir, "documents"), vocabulary)
+    return bpe.decode_documents(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
+    counted = token_counts.count_tokens(_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
