@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from painel.llm import bpe, chat, packing, quality, secrets, token_counts
+from painel.llm import bpe, chat, language, main_text, packing, quality, secrets, simhash, token_counts
+from painel.llm.top_k import top_k
 from painel.llm.vocabulary import tokenizer_file
 from painel.session import run_dir
 from painel.sources.tables import table_path
@@ -84,3 +85,38 @@ def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
     counted = token_counts.count_tokens(_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's fingerprint over three-word shingles and its near-duplicate component (3 bits)."""
+    found = simhash.near_duplicates(_table(spark, base_dir, "documents"), shingle_words=3, max_bits=3)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others, in 1/64 steps."""
+    steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = _table(spark, base_dir, "embeddings").where(finite).select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    return top_k(vectors.where("id % 20 = 0"), vectors, k=20)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.extract_pages(_table(spark, base_dir, "pages")).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars")
+    )
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the labelled ones."""
+    documents = _table(spark, base_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    dictionaries = language.learn(documents.where(~held_out))
+    return language.identify(documents.select("doc_id", "text"), dictionaries).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.name").alias("lang_pred"),
+        F.col("language.score").alias("score"),
+        F.col("language.accepted").alias("accepted"),
+    )
