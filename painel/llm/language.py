@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 #: Bounds of the training sample: languages, documents of each, characters of each document.
 MOST_LANGUAGES = 100
-SAMPLE_DOCUMENTS = 64
+SAMPLE_DOCUMENTS = 100
 SAMPLE_CHARS = 1_000
 
-PIECE_BYTES = 4_096
-MIN_MARGIN = 0.01
+PIECE_BYTES = 2_048
+LEVEL = 6
+MIN_MARGIN = 0.005
 UNKNOWN = "und"
 
 
@@ -45,13 +46,13 @@ def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
     texts: dict[str, list[str]] = {}
     for row in sample.dropDuplicates(["lang", "key"]).orderBy("lang", "key").collect():
         texts.setdefault(row["lang"], []).append(row["text"])
-    return {name: "\n".join(parts).encode() for name, parts in texts.items()}
+    return {name: "\n".join(parts).lower().encode() for name, parts in texts.items()}
 
 
 class Classifier:
     """Compressors primed with one dictionary per language."""
 
-    def __init__(self, dictionaries: dict[str, bytes], level: int = 3):
+    def __init__(self, dictionaries: dict[str, bytes], level: int = LEVEL):
         self.names = sorted(dictionaries)
         self.compressors = []
         for name in self.names:
@@ -65,7 +66,7 @@ class Classifier:
         """Best language and by what share of bytes it beats the second; ``und`` without any letter."""
         if not text or not self.names or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
-        data = text.encode()
+        data = text.lower().encode()
         pieces = [data[at : at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)]
         sizes = [sum(len(c.compress(p)) for p in pieces) for c in self.compressors]
         best, second = sorted([*sizes, max(sizes) if len(sizes) > 1 else 2 * sizes[0]])[:2]
@@ -81,7 +82,7 @@ def identify(
     letter, is ``und`` and not accepted; neither is a margin below
     ``min_margin``.  Equal sizes go to the language first by name.
     """
-    # A hundred dictionaries of 64,000 characters at most.
+    # A hundred dictionaries of 100,000 characters at most.
     shared = documents.sparkSession.sparkContext.broadcast(dictionaries)
 
     @F.arrow_udf("struct<name:string,score:double,accepted:boolean>")
