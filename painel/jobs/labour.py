@@ -7,9 +7,13 @@ the same run (:mod:`painel.jobs.publish` replaces the published copies).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from painel.codes import DEFAULT_STATES
+from painel.jobs.landing import landed_name
 from painel.operators.quality import require_path
 from painel.operators.sample import limit_per_group
 from painel.plans.labour import explore, gold, silver
@@ -40,20 +44,26 @@ def _year_partitions(years: list[int] | None) -> list[str] | None:
     return None if years is None else [f"ano={y}" for y in years]
 
 
-def landed_silver_movements(spark: SparkSession, bronze: str, years: list[int] | None = None) -> DataFrame:
+def landed_silver_movements(
+    spark: SparkSession, bronze: str, years: list[int] | None = None, states: Sequence[str] = DEFAULT_STATES
+) -> DataFrame:
     """Silver job-flow rows from the landed Bronze years (all, or only ``years``)."""
-    require_path(spark, f"{bronze}/caged", "landed job flows")
-    landed = read_landed(spark, f"{bronze}/caged", LANDED_MOVEMENTS, partitions=_year_partitions(years))
+    folder = f"{bronze}/{landed_name('caged', states)}"
+    require_path(spark, folder, "landed job flows")
+    landed = read_landed(spark, folder, LANDED_MOVEMENTS, partitions=_year_partitions(years))
     return silver.normalize_movements(landed)
 
 
-def landed_silver_jobs(spark: SparkSession, bronze: str, years: list[int] | None = None) -> DataFrame:
+def landed_silver_jobs(
+    spark: SparkSession, bronze: str, years: list[int] | None = None, states: Sequence[str] = DEFAULT_STATES
+) -> DataFrame:
     """Silver active-contract rows from the landed Bronze years (all, or only ``years``).
 
     Landed contracts are already the active ones, so the flag is not needed.
     """
-    require_path(spark, f"{bronze}/rais", "landed contracts")
-    landed = read_landed(spark, f"{bronze}/rais", LANDED_CONTRACTS, partitions=_year_partitions(years))
+    folder = f"{bronze}/{landed_name('rais', states)}"
+    require_path(spark, folder, "landed contracts")
+    landed = read_landed(spark, folder, LANDED_CONTRACTS, partitions=_year_partitions(years))
     return silver.normalize_jobs(landed.withColumn("vinculo_ativo_3112", F.lit(silver.ACTIVE_FLAG)))
 
 

@@ -46,6 +46,16 @@ def bronze_dir(spark: SparkSession, base_dir: str) -> str:
     return job_dir(spark, "bronze", base_dir)
 
 
+def landed_name(source: str, states: Sequence[str] = DEFAULT_STATES, limit: int | None = None) -> str:
+    """Folder of a landed source.
+
+    Reduced runs and other choices of states get folders of their own, so none
+    of them counts as the default states' full years.
+    """
+    chosen = "" if set(states) == set(DEFAULT_STATES) else f"-{'-'.join(sorted(set(states)))}"
+    return f"{source}{chosen}{f'-limit{limit}' if limit else ''}"
+
+
 def _years(first_year: int, last_year: int, test_year: int | None) -> list[int]:
     return [test_year] if test_year is not None else list(range(first_year, last_year + 1))
 
@@ -82,11 +92,10 @@ def land_movement_years(
     limit: int | None = None,
 ) -> list[LandingResult]:
     """Land job-flow rows per year for ``states``; returns one result per year."""
-    source = read_table(spark, base_dir, "job_movements")
-    root = f"{target or bronze_dir(spark, base_dir)}/caged"
+    root = f"{target or bronze_dir(spark, base_dir)}/{landed_name('caged', states, limit)}"
 
     def scan(year: int) -> DataFrame:
-        return scan_movements(source, states=states, test_year=year)
+        return scan_movements(read_table(spark, base_dir, "job_movements"), states=states, test_year=year)
 
     return _land_years(spark, scan, root, _years(first_year, last_year, test_year), limit)
 
@@ -102,11 +111,10 @@ def land_contract_years(
     limit: int | None = None,
 ) -> list[LandingResult]:
     """Land contracts active on 31 December per year for ``states``."""
-    source = read_table(spark, base_dir, "job_contracts")
-    root = f"{target or bronze_dir(spark, base_dir)}/rais"
+    root = f"{target or bronze_dir(spark, base_dir)}/{landed_name('rais', states, limit)}"
 
     def scan(year: int) -> DataFrame:
-        return scan_active_jobs(source, states=states, test_year=year)
+        return scan_active_jobs(read_table(spark, base_dir, "job_contracts"), states=states, test_year=year)
 
     return _land_years(spark, scan, root, _years(first_year, last_year, test_year), limit)
 
@@ -123,13 +131,13 @@ def land_active_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _payload_tables(
     spark: SparkSession,
-    payloads: DataFrame,
+    base_dir: str,
     tables: Sequence[str],
     slicer,
     root: str,
 ) -> list[LandingResult]:
     def build(table: str) -> DataFrame:
-        one = payloads.where(F.col("tabela_id") == table)
+        one = read_table(spark, base_dir, "survey_payloads").where(F.col("tabela_id") == table)
         header = parse_payloads(one.select("payload_id", "tabela_id", "body")).select(
             "payload_id", "tabela_id", F.lit(0).alias("pos"), F.col("header").alias("cell")
         )
@@ -146,10 +154,9 @@ def land_survey_tables(
     state_codes: Sequence[str] = DEFAULT_STATE_CODES,
 ) -> list[LandingResult]:
     """Land the survey slices, one raw JSON dataset per table, header included."""
-    payloads = read_table(spark, base_dir, "survey_payloads")
     root = f"{target or bronze_dir(spark, base_dir)}/pnad"
     return _payload_tables(
-        spark, payloads, list(SURVEY_PERIODS), lambda p: survey_slice(p, state_codes), root
+        spark, base_dir, list(SURVEY_PERIODS), lambda p: survey_slice(p, state_codes), root
     )
 
 
@@ -157,9 +164,8 @@ def land_census_tables(
     spark: SparkSession, base_dir: str, target: str | None = None
 ) -> list[LandingResult]:
     """Land the 2022 census slices, one raw JSON dataset per table, header included."""
-    payloads = read_table(spark, base_dir, "survey_payloads")
     root = f"{target or bronze_dir(spark, base_dir)}/censo"
-    return _payload_tables(spark, payloads, CENSUS_TABLES, census_slice, root)
+    return _payload_tables(spark, base_dir, CENSUS_TABLES, census_slice, root)
 
 
 def _landed_cells(spark: SparkSession, results: list[LandingResult]) -> DataFrame:
@@ -190,7 +196,7 @@ COLLECT_STATUS = T.StructType(
 
 
 def collect_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land all four sources in turn; one status row per requested partition."""
+    """Land all four sources; one status row per requested partition, ``failed`` where its source is missing."""
     steps = [
         ("caged", land_movement_years),
         ("rais", land_contract_years),
@@ -198,14 +204,8 @@ def collect_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
         ("censo", land_census_tables),
     ]
 
-    def run(step):
-        try:
-            return step(spark, base_dir)
-        except Exception as exc:
-            return [LandingResult(f"source={exc.__class__.__name__}", "failed", 0)]
-
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        outcomes = [(source, pool.submit(run, step)) for source, step in steps]
+        outcomes = [(source, pool.submit(step, spark, base_dir)) for source, step in steps]
         rows = [
             (source, r.partition.split("=", 1)[1], r.status, int(r.n_rows))
             for source, future in outcomes

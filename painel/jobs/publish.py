@@ -12,21 +12,24 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from painel.jobs.revenue import report_population_conflicts
 from painel.operators.quality import require_path
 from painel.plans.labour import gold as labour_gold
 from painel.plans.labour import silver as labour_silver
 from painel.plans.revenue import reports
-from painel.plans.revenue.star import Star, clean_fact, extraction_record
+from painel.plans.revenue.star import Star, clean_fact
 from painel.plans.survey import gold as survey_gold
 from painel.plans.survey.silver import normalize_survey
-from painel.session import job_dir, shared_dir
-from painel.sources.sinks import materialize, write_csv, write_parquet
+from painel.session import job_dir, run_dir, shared_dir
+from painel.sources.sinks import materialize, read_csv, write_csv, write_parquet
 from painel.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -79,18 +82,28 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]], name_col: str) ->
     return spark.createDataFrame(rows, COUNTS).withColumnRenamed("name", name_col)
 
 
+# Silver tables: the source of each and the plan that cleans it.
+SILVER = {
+    "pesquisa": ("survey_payloads", normalize_survey),
+    "movimentacoes": ("job_movements", labour_silver.normalize_movements),
+    "vinculos": ("job_contracts", labour_silver.normalize_jobs),
+}
+
+
+def silver_plan(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One Silver table as a lazy plan over its source; fails if the source is missing."""
+    source, clean = SILVER[name]
+    require_path(spark, table_path(base_dir, source), f"landed table {source}")
+    return clean(read_table(spark, base_dir, source))
+
+
 def build_silver(spark: SparkSession, base_dir: str, root: str) -> dict[str, DataFrame | Exception]:
     """Write the three Silver tables under ``root``; each read back, or the error that stopped it."""
-    for name in ("job_movements", "job_contracts", "survey_payloads"):
-        require_path(spark, table_path(base_dir, name), f"landed table {name}")
-    payloads = read_table(spark, base_dir, "survey_payloads")
-    plans = {
-        "pesquisa": normalize_survey(payloads),
-        "movimentacoes": labour_silver.normalize_movements(read_table(spark, base_dir, "job_movements")),
-        "vinculos": labour_silver.normalize_jobs(read_table(spark, base_dir, "job_contracts")),
-    }
-    tasks = [(name, lambda name=name: materialize(spark, plans[name], f"{root}/silver/{name}")) for name in plans]
-    return run_side_by_side(tasks)
+
+    def build(name: str) -> DataFrame:
+        return materialize(spark, silver_plan(spark, base_dir, name), f"{root}/silver/{name}")
+
+    return run_side_by_side([(name, lambda name=name: build(name)) for name in SILVER])
 
 
 def gold_builders(
@@ -130,13 +143,15 @@ def labour_gold_refresh(spark: SparkSession, base_dir: str, target: str | None =
     """Silver tables, the five Gold tables and a themed bundle with its manifest.
 
     A Gold table that cannot be built is recorded as ``missing`` and the
-    others are still published.  Reruns replace every output.
+    others are still published.  Each run publishes to a folder of its own,
+    which the manifest names, so a missing table never shows older rows.
     """
     root = target or job_dir(spark, "labour", base_dir)
-    silver = build_silver(spark, base_dir, root)
+    run = f"{root}/gold/run-{uuid.uuid4().hex[:16]}"
+    silver = build_silver(spark, base_dir, run)
     builders = gold_builders(spark, base_dir, silver)
     results = run_side_by_side(
-        [(name, lambda name=name: write_parquet(builders[name](), f"{root}/gold/{name}")) for _, name in THEMES]
+        [(name, lambda name=name: write_parquet(builders[name](), f"{run}/{name}")) for _, name in THEMES]
     )
     manifest = []
     for theme, name in THEMES:
@@ -146,15 +161,22 @@ def labour_gold_refresh(spark: SparkSession, base_dir: str, target: str | None =
         else:
             manifest.append((theme, name, "ok", results[name]))
     frame = spark.createDataFrame(manifest, MANIFEST)
-    write_csv(frame.coalesce(1), f"{root}/gold/_manifest")
+    folder = F.when(F.col("status") == "ok", F.concat(F.lit(f"{run}/"), F.col("gold_table")))
+    write_csv(frame.withColumn("path", folder).coalesce(1), f"{root}/gold/_manifest")
     return frame
 
 
+def published_gold(spark: SparkSession, root: str, gold_table: str) -> DataFrame | None:
+    """The current rows of a Gold table under ``root``, as its manifest names them; None if missing."""
+    listed = read_csv(spark, f"{root}/gold/_manifest", T.StructType([*MANIFEST.fields, T.StructField("path", T.StringType())]))
+    path = listed.where(F.col("gold_table") == gold_table).first()["path"]
+    return spark.read.parquet(path) if path else None
+
+
 def export_gold_csv(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Export the five labour Gold tables as UTF-8 CSV with a header, replacing earlier exports."""
     root = target or job_dir(spark, "export", base_dir)
-    silver = build_silver(spark, base_dir, f"{root}/_work")
-    _raise_first(silver)
+    silver = {name: silver_plan(spark, base_dir, name) for name in SILVER}  # each report reads only its own columns
     builders = gold_builders(spark, base_dir, silver)
     results = run_side_by_side(
         [(name, lambda name=name: write_csv(builders[name](), f"{root}/{name}")) for name in builders]
@@ -204,6 +226,7 @@ def revenue_reports_refresh(spark: SparkSession, base_dir: str, target: str | No
     root = target or job_dir(spark, "revenue", base_dir)
     star = Star(spark, read_table(spark, base_dir, "revenue_wide"), read_table(spark, base_dir, "state_directory"))
     joined = materialize(spark, star.joined(), f"{root}/star")
+    report_population_conflicts(spark, base_dir)
     population = read_table(spark, base_dir, "population")
     frames = revenue_report_frames(joined, population)
     results = run_side_by_side(
@@ -231,8 +254,7 @@ def revenue_warehouse_load(
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
         raise ValueError(f"not a valid namespace name: {database!r}")
     when = loaded_at or dt.datetime.now().replace(microsecond=0)
-    record = extraction_record(spark, source, when).first()
-    log.info("loading %s extracted from %s at %s (API %s)", database, record["origem"], record["data_coleta"], record["versao_api"])
+    log.info("loading %s, extracted from %s at %s", database, source, when)
     root = job_dir(spark, "warehouse", base_dir)
     star = Star(spark, read_table(spark, base_dir, "revenue_wide"), read_table(spark, base_dir, "state_directory"))
     fact = materialize(spark, clean_fact(star.fact, when, source), f"{root}/_staging/fato_arrecadacao")
@@ -244,10 +266,12 @@ def revenue_warehouse_load(
         "dim_tributo": star.dim_tax,
         "fato_arrecadacao": fact,
     }
+    tables_dir = run_dir(spark, f"warehouse/{database}")
     counts = []
     for name in WAREHOUSE_TABLES:
         frame = tables[name]
-        frame.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+        # A new path each time: data of an earlier session's catalog may lie where the table would go.
+        frame.write.mode("overwrite").format("parquet").option("path", f"{tables_dir}/{name}").saveAsTable(f"{database}.{name}")
         counts.append((name, spark.table(f"{database}.{name}").count()))
     return _counts(spark, counts, "table_name")
 

@@ -17,51 +17,14 @@ from painel.codes import FEMALE, MALE
 from painel.functions.numbers import gap_pct, ratio_pct, round_half_even
 
 
-# Money has this many decimal places: amounts are whole cents, summed as
-# integers, so a sum is exact and does not depend on the order of partitions.
-MONEY_SCALE = 2
-
-
-def money_sum(col: Column | str, scale: int = MONEY_SCALE) -> Column:
-    """Exact sum of amounts with ``scale`` decimal places, as a double; null if no value.
-
-    Each amount becomes a whole number of cents (a ``long``), the cents are
-    summed exactly, and only the group's total is converted, exactly, back to
-    a double.  A group holding a value that is not a number of cents a long
-    can hold (NaN, infinity, beyond 10^16), or whose total would overflow,
-    falls back to the floating sum, so such values propagate as they would
-    in floating arithmetic instead of failing the job.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    unit = float(10**scale)
-    cents = F.rint(c * F.lit(unit)).try_cast("long")
-    total = F.try_sum(cents)
-    exact = (total.cast("decimal(38,0)") / F.lit(10**scale)).cast("double")
-    fits = (F.count(cents) == F.count(c)) & (total.isNotNull() | (F.count(c) == 0))
-    return F.when(fits, exact).otherwise(F.sum(c))
-
-
 def sum_or_zero(col: Column | str) -> Column:
-    """Exact money sum that skips nulls and is 0 when a group has no value."""
-    return F.coalesce(money_sum(col), F.lit(0.0))
+    """Sum that skips nulls and is 0 when a group has no value."""
+    return F.coalesce(F.sum(col), F.lit(0.0))
 
 
 def sum_where(cond: Column, col: Column | str) -> Column:
-    """Exact money sum over the rows where ``cond`` holds; 0 when none has a value."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(money_sum(F.when(cond, c)), F.lit(0.0))
-
-
-def money_mean(col: Column | str, scale: int = MONEY_SCALE) -> Column:
-    """Mean of amounts: their exact sum over their count; null when no value."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.try_divide(money_sum(c, scale), F.count(c))
-
-
-def money_total(col: Column | str, scale: int = MONEY_SCALE) -> Column:
-    """Exact sum of already summed amounts (for window totals), as a decimal."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.try_cast(f"decimal(38,{scale})"))
+    """Sum over the rows where ``cond`` holds; 0 when none has a value."""
+    return sum_or_zero(F.when(cond, F.col(col) if isinstance(col, str) else col))
 
 
 def wage_gap(
@@ -69,24 +32,20 @@ def wage_gap(
     keys: Sequence[str],
     sex_col: str,
     wage_col: str,
-    money: bool = True,
 ) -> DataFrame:
     """Mean wage per sex and the gap relative to the female mean, per group.
 
     Rows whose sex is neither label are ignored; a group is kept when it has a
     row of either sex.  ``gap_pct`` is rounded to 2 places, halves to even, and
-    is null when a sex is absent or the female mean is 0.  With ``money`` the
-    wages are amounts in cents and their means are exact (see
-    :func:`money_mean`); otherwise a floating mean is used.
+    is null when a sex is absent or the female mean is 0. 
     """
     sex = F.col(sex_col)
-    mean = money_mean if money else F.avg
     out = (
         df.where(sex.isin(MALE, FEMALE))
         .groupBy(*keys)
         .agg(
-            mean(F.when(sex == FEMALE, F.col(wage_col))).alias("salario_feminino"),
-            mean(F.when(sex == MALE, F.col(wage_col))).alias("salario_masculino"),
+            F.avg(F.when(sex == FEMALE, F.col(wage_col))).alias("salario_feminino"),
+            F.avg(F.when(sex == MALE, F.col(wage_col))).alias("salario_masculino"),
         )
     )
     return out.withColumn(
@@ -104,8 +63,7 @@ def sex_breakdown(
     """Per group and sex: rows, mean value, rows of both sexes and the sex's share.
 
     One aggregation per group computes both sexes side by side; the result is
-    then unstacked into one row per sex present.  Values are amounts in cents,
-    averaged exactly (:func:`money_mean`).  This replaces an aggregate,
+    then unstacked into one row per sex present.  This replaces an aggregate,
     a second aggregate for the group total and a join (or a window, which
     would shuffle again).  With ``with_gap`` the group's wage gap (rounded) is
     repeated on both rows.
@@ -114,9 +72,9 @@ def sex_breakdown(
     value = F.col(value_col)
     wide = df.groupBy(*keys).agg(
         F.count_if(sex == MALE).alias("_n_m"),
-        money_mean(F.when(sex == MALE, value)).alias("_avg_m"),
+        F.avg(F.when(sex == MALE, value)).alias("_avg_m"),
         F.count_if(sex == FEMALE).alias("_n_f"),
-        money_mean(F.when(sex == FEMALE, value)).alias("_avg_f"),
+        F.avg(F.when(sex == FEMALE, value)).alias("_avg_f"),
     )
     total = F.col("_n_m") + F.col("_n_f")
     gap = round_half_even(gap_pct("_avg_m", "_avg_f"))
@@ -164,20 +122,22 @@ def coefficient_of_variation(col: Column | str) -> Column:
     return F.when(F.count(c) >= 2, F.try_divide(F.stddev_samp(c), F.avg(c)))
 
 
-def rounded_mean(col: Column | str, digits: int = 2, resolution: int = 6) -> Column:
-    """Mean rounded to ``digits`` places, halves to even, computed exactly.
+def rounded_mean(col: Column | str) -> Column:
+    """Mean rounded to 2 places, halves to even; null when no value is present."""
+    return round_half_even(F.avg(col))
+
 
-    Each value is taken in units of ``10**-resolution`` and the units are
-    summed as decimals, so the sum is exact; the quotient is rounded with
-    integer arithmetic.  A floating-point mean would depend on the order in
-    which partitions are summed and could flip a half-way result; this one
-    gives the same answer on any partitioning.  Null when no value is present.
+def mean_of_rounded(col: Column | str) -> Column:
+    """Mean, to 2 places, of values that already have 2 places, such as percentages.
+
+    The values are summed as whole hundredths and the quotient is rounded with
+    integer arithmetic, halves to even, so a half-way mean doesn't depend on
+    the order in which partitions are summed.  Null when no value is present.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    units = F.rint(c * F.lit(float(10**resolution))).cast("decimal(38,0)")
-    s, n = F.sum(units), F.count(units)
-    d = F.when(n > 0, (n * F.lit(10 ** (resolution - digits))).cast("decimal(38,0)"))
-    r = F.pmod(s, d)
-    q = ((s - r) / d).cast("decimal(38,0)")
-    up = F.when(r * 2 > d, F.lit(1)).when(r * 2 == d, F.pmod(q, F.lit(2))).otherwise(F.lit(0))
-    return (q + up).cast("double") / F.lit(float(10**digits)) + F.lit(0.0)
+    hundredths = F.rint((F.col(col) if isinstance(col, str) else col) * 100).cast("decimal(38,0)")
+    total = F.sum(hundredths)
+    n = F.when(F.count(hundredths) > 0, F.count(hundredths)).cast("decimal(38,0)")
+    rest = F.pmod(total, n)
+    whole = ((total - rest) / n).cast("decimal(38,0)")
+    up = F.when(rest * 2 > n, 1).when(rest * 2 == n, F.pmod(whole, F.lit(2))).otherwise(0)
+    return (whole + up).cast("double") / F.lit(100.0) + F.lit(0.0)

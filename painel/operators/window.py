@@ -31,21 +31,18 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], name: str = "posicao")
     return number_rows(df.orderBy(*order).limit(k), order, name)
 
 
-def cumulative_share(
-    df: DataFrame, value: str, order: Sequence[Column], name: str, scale: int | None = None
-) -> DataFrame:
+def cumulative_share(df: DataFrame, value: str, order: Sequence[Column], name: str) -> DataFrame:
     """Running sum of ``value`` in ``order`` as a percentage of its total.
 
-    ROWS framing, so tied values do not merge into one step.  With ``scale``
-    the sums are exact decimals with that many places.  For a reduced result
-    only (one task).
+    ROWS framing, so tied values do not merge into one step.  For a
+    reduced result only (one task).
     """
     running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.partitionBy()
-    v = F.col(value) if scale is None else F.col(value).try_cast(f"decimal(38,{scale})")
+    v = F.col(value)
     return df.withColumn(
         name,
-        F.try_divide(F.sum(v).over(running).cast("double"), F.sum(v).over(everything).cast("double"))
+        F.try_divide(F.sum(v).over(running), F.sum(v).over(everything))
         * F.lit(100.0),
     )
 

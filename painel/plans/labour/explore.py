@@ -11,21 +11,20 @@ from pyspark.sql import functions as F
 
 from painel.codes import FEMALE
 from painel.functions.codes import education_rank
-from painel.operators.aggregate import least_squares, rounded_mean
+from painel.operators.aggregate import least_squares, mean_of_rounded, rounded_mean
 from painel.operators.window import number_rows
 
 
-def _mean2(col: str) -> F.Column:
-    """Plain mean of a column (nulls skipped), rounded to 2 places, halves to even."""
-    return rounded_mean(col).alias(col)
-
-
 def education_summary(gap_by_education: DataFrame) -> DataFrame:
     """Per schooling level: mean men's wage, women's wage and gap, in schooling order."""
     per_level = (
         gap_by_education.where(F.col("escolaridade").isNotNull())
         .groupBy("escolaridade")
-        .agg(_mean2("salario_masculino"), _mean2("salario_feminino"), _mean2("gap_pct"))
+        .agg(
+            rounded_mean("salario_masculino").alias("salario_masculino"),
+            rounded_mean("salario_feminino").alias("salario_feminino"),
+            mean_of_rounded("gap_pct").alias("gap_pct"),
+        )
     )
     order = [education_rank("escolaridade").asc_nulls_last(), F.col("escolaridade").asc()]
     return number_rows(per_level, order).select(
@@ -38,7 +37,11 @@ def sector_female_share(gap_by_sector: DataFrame) -> DataFrame:
     per_sector = (
         gap_by_sector.where(F.col("sexo") == FEMALE)
         .groupBy("setor")
-        .agg(_mean2("share_pct"), _mean2("gap_pct"), _mean2("salario_medio"))
+        .agg(
+            mean_of_rounded("share_pct").alias("share_pct"),
+            mean_of_rounded("gap_pct").alias("gap_pct"),
+            rounded_mean("salario_medio").alias("salario_medio"),
+        )
     )
     order = [F.col("share_pct").asc_nulls_last(), F.col("setor").asc()]
     return number_rows(per_sector, order).select("posicao", "setor", "share_pct", "gap_pct", "salario_medio")

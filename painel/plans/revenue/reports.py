@@ -21,10 +21,7 @@ from painel.functions.codes import month_abbrev_pt, season
 from painel.functions.dates import month_start
 from painel.functions.numbers import growth_pct, ratio_pct
 from painel.operators.aggregate import (
-    MONEY_SCALE,
     coefficient_of_variation,
-    money_sum,
-    money_total,
     sum_or_zero,
     sum_where,
 )
@@ -54,7 +51,7 @@ def olap_slice(star: DataFrame, state: str = "SP", year: int = 2023) -> DataFram
     return (
         star.where((_uf() == state) & (F.col("ano") == year))
         .groupBy("mes", "nome_mes")
-        .agg(money_sum(_valor()).alias("total"))
+        .agg(F.sum(_valor()).alias("total"))
     )
 
 
@@ -67,18 +64,18 @@ def olap_dice(
     return (
         star.where(_uf().isin(list(states)) & F.col("BK_Tributo").isin(list(taxes)))
         .groupBy("sigla_uf", "descricao")
-        .agg(money_sum(_valor()).alias("total"))
+        .agg(F.sum(_valor()).alias("total"))
     )
 
 
 def olap_rollup(star: DataFrame) -> DataFrame:
     """National total per year (a plain grouping, no subtotal rows)."""
-    return star.groupBy("ano").agg(money_sum(_valor()).alias("total_nacional"))
+    return star.groupBy("ano").agg(F.sum(_valor()).alias("total_nacional"))
 
 
 def olap_drilldown(star: DataFrame, year: int = 2023) -> DataFrame:
     """A year broken down into its months."""
-    return star.where(F.col("ano") == year).groupBy("ano", "mes").agg(money_sum(_valor()).alias("total"))
+    return star.where(F.col("ano") == year).groupBy("ano", "mes").agg(F.sum(_valor()).alias("total"))
 
 
 # --- KPIs -------------------------------------------------------------------
@@ -107,7 +104,7 @@ def kpi_yoy_growth(star: DataFrame, base_year: int = 2022, year: int = 2023) ->
 
 def _share_of_all(df: DataFrame, col: str, name: str) -> DataFrame:
     """``col`` as a percentage of its (exact) sum over the reduced result."""
-    total = money_total(col).over(Window.partitionBy()).cast("double")
+    total = F.sum(col).over(Window.partitionBy()).cast("double")
     return df.withColumn(name, ratio_pct(F.col(col), total))
 
 
@@ -249,7 +246,7 @@ def state_concentration(
     """
     per_state = star.where(_uf().isNotNull()).groupBy("sigla_uf").agg(sum_or_zero(_valor()).alias("valor"))
     order = [F.col("valor").desc(), _uf().asc()]
-    shares = cumulative_share(per_state, "valor", order, "share_acumulado", scale=MONEY_SCALE)
+    shares = cumulative_share(per_state, "valor", order, "share_acumulado")
     within = F.col("share_acumulado") <= threshold
     if include_crossing:
         before = F.lag("share_acumulado").over(Window.orderBy(*order))
@@ -299,7 +296,7 @@ def dominant_tax(star: DataFrame) -> DataFrame:
     per_pair = star.where(_uf().isNotNull()).groupBy("sigla_uf", "descricao").agg(
         sum_or_zero(_valor()).alias("valor")
     )
-    state_total = money_total("valor").over(Window.partitionBy("sigla_uf")).cast("double")
+    state_total = F.sum("valor").over(Window.partitionBy("sigla_uf")).cast("double")
     shares = per_pair.withColumn("share_pct", ratio_pct(F.col("valor"), state_total))
     best = best_per_group(shares, ["sigla_uf"], [F.col("share_pct").desc_nulls_last(), _desc().asc()])
     return best.select("sigla_uf", _desc().alias("tributo_dominante"), "share_pct")
@@ -324,7 +321,7 @@ def month_by_year_revenue(star: DataFrame, first_year: int = 2016, last_year: in
         month_abbrev_pt("mes").alias("nome_mes"),
         "valor",
         (F.col("valor") / F.lit(BILLION)).alias("valor_B"),
-        money_total("valor").over(Window.partitionBy("mes")).cast("double").alias("total_mes"),
+        F.sum("valor").over(Window.partitionBy("mes")).cast("double").alias("total_mes"),
     )
 
 
@@ -338,6 +335,6 @@ def tax_volatility(star: DataFrame, k: int = 5, by_month: bool = False) -> DataF
     """
     values = star
     if by_month:
-        values = star.groupBy("descricao", "ano", "mes").agg(money_sum(_valor()).alias("valor"))
+        values = star.groupBy("descricao", "ano", "mes").agg(F.sum(_valor()).alias("valor"))
     per_tax = values.groupBy("descricao").agg(coefficient_of_variation(_valor()).alias("cv"))
     return top_k(per_tax, k, [F.col("cv").desc_nulls_last(), _desc().asc()]).select("posicao", "descricao", "cv")

@@ -170,15 +170,6 @@ def clean_fact(fact: DataFrame, loaded_at: dt.datetime, source: str) -> DataFram
     )
 
 
-def extraction_record(
-    spark: SparkSession, origin: str, collected_at: dt.datetime, api_version: str = "v2"
-) -> DataFrame:
-    """One-row record of an extraction: its origin, collection time and API version."""
-    return spark.createDataFrame(
-        [(origin, collected_at, api_version)], "origem string, data_coleta timestamp, versao_api string"
-    )
-
-
 class Star:
     """The four tables of the revenue star built from the wide table.
 

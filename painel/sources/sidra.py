@@ -13,6 +13,7 @@ payloads.
 from __future__ import annotations
 
 import gzip
+import zlib
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -33,14 +34,15 @@ ROLES = [
 
 
 def _inflate(body: bytes | None) -> bytes | None:
-    if body is not None and body[:2] == GZIP_MAGIC:
-        return gzip.decompress(body)
-    return body
+    try:
+        return None if body is None else gzip.decompress(body)
+    except (OSError, EOFError, zlib.error):
+        return b""  # not a payload: parsing reports it by its id
 
 
 @F.pandas_udf(T.BinaryType())
 def inflate_gzip(body: pd.Series) -> pd.Series:
-    """Inflate bodies whose first bytes are the gzip magic; pass others through.
+    """Inflate gzip bodies; null for null, empty for a damaged one.
 
     Spark picks decompression codecs by file extension, and these bodies sit in
     a binary column with or without a ``.gz`` name, so this one step runs in
@@ -74,23 +76,25 @@ def spread(payloads: DataFrame) -> DataFrame:
 
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``text``, the decoded body: plain bodies in the JVM, gzip ones in Python.
+    """Add ``text``, the decoded body, in one pass over the payloads.
 
-    Only gzip bodies cross into Python (one Arrow batch at a time); the two
-    branches read the same (spread) input, whose shuffle Spark reuses.
+    Only gzip bodies cross into Python; for plain ones it gets nulls.
     """
-    spread_out = spread(payloads)
-    gz = is_gzip("body")
-    plain = spread_out.where(~gz).withColumn("text", F.decode(F.col("body"), "UTF-8"))
-    packed = spread_out.where(gz).withColumn("text", F.decode(inflate_gzip(F.col("body")), "UTF-8"))
-    return plain.unionByName(packed).drop("body")
+    body = F.col("body")
+    inflated = inflate_gzip(F.when(is_gzip(body), body))
+    return spread(payloads).withColumn("text", F.decode(F.coalesce(inflated, body), "UTF-8")).drop("body")
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Decode and parse each payload: adds ``rows`` (the whole array) and ``header``."""
-    decoded = decode_payloads(payloads)
+    """Decode and parse each payload: adds ``rows`` (the whole array) and ``header``.
+
+    A body that is not a JSON array, such as a truncated download, fails the
+    job with its ``payload_id``.
+    """
     rows = F.from_json(F.col("text"), SIDRA_PAYLOAD)
-    return decoded.withColumn("rows", rows).drop("text").withColumn("header", F.get(F.col("rows"), 0))
+    broken = F.raise_error(F.concat(F.lit("payload does not parse: "), F.col("payload_id").cast("string")))
+    parsed = decode_payloads(payloads).withColumn("rows", rows).drop("text")
+    return parsed.withColumn("rows", F.coalesce(F.col("rows"), broken)).withColumn("header", F.get(F.col("rows"), 0))
 
 
 def explode_cells(parsed: DataFrame, *keep: str) -> DataFrame:

@@ -11,10 +11,11 @@ row counts exactly once.
   as streaming aggregation state.  There is no watermark: a late declaration
   updates the group of its own month however late it lands.  The state holds
   one row per (year, month, state, sex, age band), so it grows with calendar
-  time and geography, not with the number of rows.  Each micro-batch appends
-  only the groups it changed, tagged with its batch id, through the same
-  commit-marker rule as landing (a replayed batch is skipped, not written
-  twice); :func:`latest_balance` reads the latest row of every group.
+  time and geography, not with the number of rows.  Each micro-batch writes
+  only the groups it changed, to a folder of its own; a replayed batch writes
+  that folder again, and a failed write stops the stream.  Now and then the
+  whole balance is written too, so :func:`latest_balance` reads one snapshot
+  and the batches after it.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from pyspark.sql.streaming import StreamingQuery
 from painel.plans.labour.gold import BALANCE_KEYS, employment_balance
 from painel.plans.labour.silver import normalize_movements
 from painel.schemas import JOB_MOVEMENTS
-from painel.sources.landing import committed_attempts, land_partitions
 
 
 def movement_stream(
@@ -63,10 +63,16 @@ def ingest_movements(
 
 
 BATCH_ID = "batch_id"
+#: Batches between two snapshots of the whole balance.
+SNAPSHOT_EVERY = 100
 
 
-def _version_name(batch_id: int) -> str:
-    return f"batch={batch_id:012d}"
+def _written(spark: SparkSession, output_dir: str, kind: str) -> dict[int, str]:
+    """Completely written folders ``<kind>-<batch id>`` under ``output_dir``, by batch id."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{output_dir}/{kind}-*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    folders = [status.getPath().getParent() for status in found]
+    return {int(f.getName().rpartition("-")[2]): f.toString() for f in folders}
 
 
 def maintain_employment_balance(
@@ -76,17 +82,25 @@ def maintain_employment_balance(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep the monthly employment balance up to date as job-flow files land.
 
     Output: under ``output_dir``, one dataset per micro-batch holding the
-    groups that batch changed, with a ``batch_id`` column.
+    groups that batch changed, with a ``batch_id`` column, and every
+    ``snapshot_every`` batches one holding the whole balance.
     """
     balance = employment_balance(normalize_movements(movement_stream(spark, source_dir, files_per_batch=files_per_batch)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # Written even when replayed: Spark commits the batch's state only if its rows are computed.
         changed = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-        land_partitions(batch.sparkSession, output_dir, [(_version_name(batch_id), lambda: changed)])
+        changed.write.mode("overwrite").parquet(f"{output_dir}/batch-{batch_id}")
+        if (batch_id + 1) % snapshot_every == 0:
+            whole = latest_balance(batch.sparkSession, output_dir, batch.schema)
+            whole.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+                f"{output_dir}/snapshot-{batch_id}"
+            )
 
     writer = (
         balance.writeStream.outputMode("update")
@@ -103,7 +117,11 @@ def latest_balance(spark: SparkSession, output_dir: str, schema: T.StructType) -
     One aggregation over the changed groups written so far (``max_by`` on the
     batch id), so its size follows the number of updates, not of input rows.
     """
-    batches = committed_attempts(spark, output_dir)
+    snapshots = _written(spark, output_dir, "snapshot")
+    newest = max(snapshots, default=-1)
+    batches = [path for batch_id, path in _written(spark, output_dir, "batch").items() if batch_id > newest]
+    if newest >= 0:
+        batches.append(snapshots[newest])
     if not batches:
         return spark.createDataFrame([], schema)
     with_batch = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])

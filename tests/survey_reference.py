@@ -1,7 +1,7 @@
 """Plain-Python decoding of survey payloads, used as a brute-force reference.
 
-Each payload is decoded one at a time with ``gzip``, ``json`` and
-``unicodedata``; the test compares these rows with the Spark jobs.
+Each payload is decoded one at a time with ``gzip`` and ``json``;
+the test compares these rows with the Spark jobs.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 import gzip
 import json
 import re
-import unicodedata
 
 import pyarrow.parquet as pq
 
@@ -28,37 +27,26 @@ def payloads(base_dir: str) -> list[dict]:
     return out
 
 
-def fold(text: str) -> str:
-    return unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode("ascii").lower()
+# What each header description of the supplied payloads stands for; other dimensions have no role.
+ROLE_OF = {
+    "Valor": "valor",
+    "Unidade da Federação (Código)": "uf_cod",
+    "Unidade da Federação": "uf_nome",
+    "Grande Região (Código)": "regiao_cod",
+    "Grande Região": "regiao_nome",
+    "Trimestre (Código)": "periodo",
+    "Ano (Código)": "periodo",
+    "Sexo (Código)": "sexo_cod",
+    "Sexo": "sexo_nome",
+    "Variável (Código)": "variavel_cod",
+    "Variável": "variavel_nome",
+    "Nível de instrução (Código)": "instrucao_cod",
+    "Nível de instrução": "instrucao_nome",
+}
 
 
 def roles(header: dict) -> dict[str, str]:
-    found: dict[str, tuple[int, str]] = {}
-    for key, desc in header.items():
-        role = None
-        if key == "V":
-            role = "valor"
-        elif key.startswith("D"):
-            d, code = fold(desc), key.endswith("C")
-            suffix = "_cod" if code else "_nome"
-            if "unidade da federacao" in d:
-                role = "uf" + suffix
-            elif "grande regiao" in d:
-                role = "regiao" + suffix
-            elif code and ("trimestre" in d or d.startswith("ano ")):
-                role = "periodo"
-            elif "sexo" in d:
-                role = "sexo" + suffix
-            elif "variavel" in d:
-                role = "variavel" + suffix
-            elif "instrucao" in d:
-                role = "instrucao" + suffix
-        if role:
-            m = re.match(r"^D(\d+)", key)
-            rank = (int(m.group(1)) if m else 0, key)
-            if role not in found or rank < found[role]:
-                found[role] = rank
-    return {role: key for role, (_, key) in found.items()}
+    return {ROLE_OF[text]: key for key, text in header.items() if text in ROLE_OF}
 
 
 def number(text, comma=True):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from painel import functions as fn
-from painel.operators.aggregate import least_squares, rounded_mean, sex_breakdown, wage_gap
+from painel.operators.aggregate import least_squares, mean_of_rounded, rounded_mean, sex_breakdown, wage_gap
 
 
 def one_col(spark, values, dtype):
@@ -121,15 +121,20 @@ def test_sex_breakdown_shares_sum_to_100(spark):
     assert len(b) == 1 and b[0]["share_pct"] == 100.0 and b[0]["gap_pct"] is None
 
 
-def test_rounded_mean_is_exact_at_half_way(spark):
-    df = spark.createDataFrame([(24.0,), (24.01,)] + [(None,)], "v double")
-    assert df.agg(rounded_mean("v")).first()[0] == 24.0
-    df = spark.createDataFrame([(24.01,), (24.02,)], "v double")
-    assert df.agg(rounded_mean("v")).first()[0] == 24.02
-    df = spark.createDataFrame([(-1.005,), (-1.015,)], "v double")
-    assert df.agg(rounded_mean("v", resolution=3)).first()[0] == -1.01
-    empty = spark.createDataFrame([(None,)], "v double")
-    assert empty.agg(rounded_mean("v")).first()[0] is None
+def test_means_are_rounded_once(spark):
+    mean = lambda values, fn: spark.createDataFrame([(v,) for v in values], "v double").agg(fn("v")).first()[0]
+    assert mean([12.3450004], rounded_mean) == 12.35
+    assert mean([0.125], rounded_mean) == 0.12
+    assert mean([24.0, 24.01, None], mean_of_rounded) == 24.0
+    assert mean([24.01, 24.02], mean_of_rounded) == 24.02
+    assert mean([-1.0, -1.01], mean_of_rounded) == -1.0
+    assert mean([None], mean_of_rounded) is None and mean([None], rounded_mean) is None
+
+
+def test_amounts_below_a_cent_count(spark):
+    rows = [("a", "Masculino", 0.004), ("a", "Masculino", 0.004), ("a", "Feminino", 10.125), ("a", "Feminino", 10.124)]
+    out = wage_gap(spark.createDataFrame(rows, "k string, sexo string, w double"), ["k"], "sexo", "w").first()
+    assert out["salario_masculino"] == pytest.approx(0.004) and out["salario_feminino"] == pytest.approx(10.1245)
 
 
 def test_least_squares(spark):
@@ -150,18 +155,6 @@ def test_pivot_sum_leaves_empty_cells_null(spark):
     assert out == {"SP": (3.0, None), "RJ": (None, None)}
 
 
-def test_exact_money_falls_back_for_unrepresentable_amounts(spark):
-    from painel.operators.aggregate import money_mean, money_sum
-
-    df = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("b", float("nan")), ("b", 1.0), ("c", 1e20), ("c", 1.0)],
-                               "k string, v double")
-    out = {r["k"]: r for r in df.groupBy("k").agg(money_sum("v").alias("s"), money_mean("v").alias("m"),
-                                                    rounded_mean("v").alias("r")).collect()}
-    assert out["a"]["s"] == 0.3 and out["a"]["r"] == 0.15
-    assert out["b"]["s"] != out["b"]["s"]
-    assert out["c"]["s"] == 1e20 + 1.0 and out["c"]["m"] == (1e20 + 1.0) / 2
-
-
 def test_industry_section_optional_padding(spark):
     out = apply(spark, ["161099", "0161099", "XX"], "string", lambda c: fn.industry_section(c, pad=True))
     assert out == ["Agropecuária", "Agropecuária", "Desconhecido"]

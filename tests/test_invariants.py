@@ -1,5 +1,6 @@
 """Invariants that must hold whatever the data and however it is partitioned."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from painel.plans.labour import gold, silver
@@ -7,10 +8,12 @@ from painel.plans.revenue import reports
 from painel.plans.revenue.star import Star
 from painel.sources.tables import read_table
 from tests.conftest import data_root
+from tests.oracle import assert_same_rows
 
 
-def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+def same(a, b, name=""):
+    """Equal rows, up to the last digits of sums taken in another order."""
+    assert_same_rows([tuple(r) for r in a.collect()], [tuple(r) for r in b.collect()], name)
 
 
 def _star(spark, base, parts=None):
@@ -25,7 +28,7 @@ def test_revenue_reports_do_not_depend_on_partitioning(spark):
     one, many = _star(spark, base), _star(spark, base, 7)
     for report in (reports.kpi_state_share, reports.state_concentration, reports.dominant_tax,
                    reports.month_by_year_revenue, reports.kpi_total, reports.import_tax_share):
-        assert _rows(report(one)) == _rows(report(many)), report.__name__
+        same(report(one), report(many), report.__name__)
 
 
 def test_labour_reports_do_not_depend_on_partitioning(spark):
@@ -33,11 +36,11 @@ def test_labour_reports_do_not_depend_on_partitioning(spark):
     contracts = read_table(spark, base, "job_contracts")
     a = gold.wage_gap_by_sector(silver.normalize_jobs(contracts))
     b = gold.wage_gap_by_sector(silver.normalize_jobs(contracts.repartition(9, "cbo_2002")))
-    assert _rows(a) == _rows(b)
+    same(a, b)
     movements = read_table(spark, base, "job_movements")
     x = gold.employment_balance(silver.normalize_movements(movements))
     y = gold.employment_balance(silver.normalize_movements(movements.repartition(5)))
-    assert _rows(x) == _rows(y)
+    same(x, y)
 
 
 def test_drilldown_sums_to_rollup(spark):
@@ -46,7 +49,7 @@ def test_drilldown_sums_to_rollup(spark):
     for year in (2016, 2020, 2024):
         months = reports.olap_drilldown(star, year).agg(
             F.sum(F.col("total").cast("decimal(38,2)")).cast("double")).first()[0]
-        assert months == rollup[year]
+        assert months == pytest.approx(rollup[year])
 
 
 def test_balance_identity_and_share_totals(spark):

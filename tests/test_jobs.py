@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from painel.jobs import labour, landing, publish
 from painel.operators.sample import limit_per_group
 from painel.plans.labour import gold, silver
-from painel.schemas import LANDED_CONTRACTS, LANDED_MOVEMENTS, MOVEMENT_COLUMNS, REVENUE_WIDE
+from painel.schemas import JOB_MOVEMENTS, LANDED_CONTRACTS, LANDED_MOVEMENTS, MOVEMENT_COLUMNS, REVENUE_WIDE
 from painel.sources.csv import read_yearly_csv
 from painel.sources.landing import committed_attempts, land_partitions, read_landed
 from painel.sources.sinks import read_csv, write_csv
@@ -29,7 +29,7 @@ def test_landing_writes_skips_and_reports_empty(spark, scratch):
     base = f"{data_root()}/odd"
     first = landing.land_movement_years(spark, base, scratch, 2019, 2021, states=["SP", "RJ"])
     assert [(r.partition, r.status) for r in first] == [("ano=2019", "empty"), ("ano=2020", "written"), ("ano=2021", "written")]
-    landed = read_landed(spark, f"{scratch}/caged", LANDED_MOVEMENTS)
+    landed = read_landed(spark, f"{scratch}/caged-RJ-SP", LANDED_MOVEMENTS)
     src = read_table(spark, base, "job_movements").where(
         F.col("ano").between(2020, 2021) & F.col("sigla_uf").isin("SP", "RJ")
     ).select(*MOVEMENT_NAMES)
@@ -37,7 +37,7 @@ def test_landing_writes_skips_and_reports_empty(spark, scratch):
     assert sum(r.n_rows for r in first) == src.count()
     again = landing.land_movement_years(spark, base, scratch, 2019, 2021, states=["SP", "RJ"])
     assert [r.status for r in again] == ["empty", "skipped", "skipped"]
-    assert read_landed(spark, f"{scratch}/caged", LANDED_MOVEMENTS).count() == src.count()
+    assert read_landed(spark, f"{scratch}/caged-RJ-SP", LANDED_MOVEMENTS).count() == src.count()
 
 
 def test_landing_active_contracts_uses_exact_flag(spark, scratch):
@@ -83,10 +83,10 @@ def test_labour_gold_refresh_manifest_and_rerun(spark, scratch):
     assert set(first) == {"Gap Salarial UF", "Gap Escolaridade", "Gap Setor", "Ocupacao", "Vagas Saldo"}
     expected = gold.employment_balance(silver.normalize_movements(read_table(spark, base, "job_movements"))).count()
     assert first["Vagas Saldo"]["status"] == "ok" and first["Vagas Saldo"]["n_rows"] == expected
-    assert spark.read.parquet(f"{scratch}/gold/employment_balance").count() == expected
+    assert publish.published_gold(spark, scratch, "employment_balance").count() == expected
     second = {r["theme"]: r for r in publish.labour_gold_refresh(spark, base, scratch).collect()}
     assert second == first
-    assert spark.read.parquet(f"{scratch}/gold/employment_balance").count() == expected
+    assert publish.published_gold(spark, scratch, "employment_balance").count() == expected
 
 
 def test_gold_refresh_records_a_missing_table(spark, scratch):
@@ -101,6 +101,23 @@ def test_gold_refresh_records_a_missing_table(spark, scratch):
     assert manifest["employment_balance"]["status"] == "ok"
 
 
+def test_gold_refresh_without_a_source_hides_older_rows(spark, scratch):
+    base = f"{data_root()}/odd"
+    publish.labour_gold_refresh(spark, base, f"{scratch}/out")
+    for name in ("job_movements", "survey_payloads"):
+        read_table(spark, base, name).write.parquet(f"{scratch}/tables/{name}.parquet")
+    manifest = publish.labour_gold_refresh(spark, f"{scratch}/tables", f"{scratch}/out").collect()
+    assert {r["gold_table"] for r in manifest if r["status"] == "ok"} == {"wage_gap_by_state", "employment_balance"}
+    assert publish.published_gold(spark, f"{scratch}/out", "occupation_distribution") is None
+
+
+def test_reduced_landing_does_not_count_as_a_full_year(spark, scratch):
+    base = f"{data_root()}/odd"
+    assert landing.land_movement_years(spark, base, scratch, test_year=2021, limit=5)[0].n_rows == 5
+    full = landing.land_movement_years(spark, base, scratch, test_year=2021)[0]
+    assert full.status == "written" and full.n_rows > 5
+
+
 def test_csv_export_round_trip(spark, scratch):
     base = f"{data_root()}/odd"
     occ = gold.occupation_distribution(silver.normalize_jobs(read_table(spark, base, "job_contracts")))
@@ -222,9 +239,9 @@ def test_silver_from_landed_years_prunes_by_path(spark, scratch):
     landing.land_contract_years(spark, base, scratch, 2020, 2022, states=["SP", "MG"])
     src = read_table(spark, base, "job_movements").where(
         (F.col("ano") == 2021) & F.col("sigla_uf").isin("SP", "MG"))
-    got = labour.landed_silver_movements(spark, scratch, years=[2021])
+    got = labour.landed_silver_movements(spark, scratch, years=[2021], states=["SP", "MG"])
     assert same_multiset(got, silver.normalize_movements(src))
-    jobs = labour.landed_silver_jobs(spark, scratch)
+    jobs = labour.landed_silver_jobs(spark, scratch, states=["SP", "MG"])
     src_jobs = read_table(spark, base, "job_contracts").where(
         F.col("ano").between(2020, 2022) & F.col("sigla_uf").isin("SP", "MG"))
     assert same_multiset(jobs, silver.normalize_jobs(src_jobs))
@@ -247,9 +264,32 @@ def test_balance_changelog_keeps_latest_row_per_group(spark, scratch):
     spark.createDataFrame(late + other, JOB_MOVEMENTS).write.mode("append").parquet(landing_dir)
     maintain_employment_balance(spark, landing_dir, out, ck).awaitTermination()
     expected = gold.employment_balance(silver.normalize_movements(spark.createDataFrame(first + late + other, JOB_MOVEMENTS)))
-    changelog = spark.read.parquet(*committed_attempts(spark, out))
+    changelog = spark.read.parquet(f"{out}/batch-0", f"{out}/batch-1")
     assert changelog.where((F.col("mes") == 3) & (F.col("sigla_uf") == "PR")).count() == 2
     got = {(r["mes"], r["sigla_uf"]): r for r in latest_balance(spark, out, expected.schema).collect()}
     assert (got[(3, "PR")]["admissoes"], got[(3, "PR")]["desligamentos"], got[(3, "PR")]["saldo"]) == (1, 1, 0)
     assert got[(3, "PR")]["salario_medio_admissao"] == 2000.0
     assert got[(4, "SC")]["admissoes"] == 1
+
+
+def test_failed_batch_write_stops_the_balance_and_is_made_up_on_restart(spark, scratch):
+    # Made-up hires: one file per month; the output folder is blocked by a file during the first run.
+    row = (2024, 1, "PR", 1, 30, 7, "411005", "4711302", 10, 1, 1500.0, 202401, dt.datetime(2024, 2, 1))
+    spark.createDataFrame([row], JOB_MOVEMENTS).coalesce(1).write.parquet(f"{scratch}/in")
+    blocked = f"{scratch}/blocked"
+    open(blocked, "w").close()
+    with pytest.raises(Exception):
+        maintain_employment_balance(spark, f"{scratch}/in", blocked, f"{scratch}/ck").awaitTermination()
+    out = f"{scratch}/out"
+    maintain_employment_balance(spark, f"{scratch}/in", out, f"{scratch}/ck", snapshot_every=1).awaitTermination()
+    schema = gold.employment_balance(silver.normalize_movements(spark.createDataFrame([row], JOB_MOVEMENTS))).schema
+    assert [r["admissoes"] for r in latest_balance(spark, out, schema).collect()] == [1]
+    assert os.path.exists(f"{out}/snapshot-0/_SUCCESS")
+
+
+def test_warehouse_load_replaces_tables_of_a_forgotten_catalog(spark):
+    base = f"{data_root()}/odd"
+    first = publish.revenue_warehouse_load(spark, base, "arrecadacao_test").collect()
+    for name in publish.WAREHOUSE_TABLES:
+        spark.sql(f"DROP TABLE arrecadacao_test.{name}")
+    assert publish.revenue_warehouse_load(spark, base, "arrecadacao_test").collect() == first

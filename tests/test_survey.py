@@ -210,3 +210,19 @@ def test_census_level_is_chosen_per_table(spark):
         _payload(spark, 3, "10266", other, "censo_10266")))
     kept = sorted((r["payload_id"], r["pos"]) for r in slices.census_slice(payloads).collect())
     assert kept == [(2, 1), (3, 1)]
+
+
+def test_truncated_payload_fails_with_its_id(spark):
+    # Made-up damaged downloads: a JSON array cut short, plain and gzip.
+    import gzip
+
+    whole = b'[{"V": "Valor"}, {"V": "1"}, {"V": "2"}]'
+    for body in (whole[:-9], gzip.compress(whole)[:-12]):
+        one = spark.createDataFrame([(77, "5436", "pnad_5436.json", None, bytearray(body))], SURVEY_PAYLOADS)
+        with pytest.raises(Exception, match="payload does not parse: 77"):
+            sidra.read_sidra(one).collect()
+
+
+def test_payloads_are_read_once(spark):
+    plan = sidra.read_sidra(spark.read.schema(SURVEY_PAYLOADS).parquet(f"{data_root()}/sf0.01/survey_payloads.parquet"))
+    assert plan._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
