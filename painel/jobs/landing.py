@@ -29,7 +29,6 @@ from painel.plans.survey.slices import census_slice, survey_slice
 from painel.schemas import LANDED_CELLS
 from painel.session import job_dir
 from painel.sources.landing import LandingResult, land_partitions
-from painel.sources.sidra import parse_payloads
 from painel.sources.tables import read_table
 
 YEAR_STATUS = T.StructType(
@@ -137,11 +136,7 @@ def _payload_tables(
     root: str,
 ) -> list[LandingResult]:
     def build(table: str) -> DataFrame:
-        one = read_table(spark, base_dir, "survey_payloads").where(F.col("tabela_id") == table)
-        header = parse_payloads(one.select("payload_id", "tabela_id", "body")).select(
-            "payload_id", "tabela_id", F.lit(0).alias("pos"), F.col("header").alias("cell")
-        )
-        return header.unionByName(slicer(one))
+        return slicer(read_table(spark, base_dir, "survey_payloads").where(F.col("tabela_id") == table))
 
     parts = [(f"tabela_id={t}", lambda t=t: build(t)) for t in tables]
     return land_partitions(spark, root, parts, fmt="json", count_when=F.col("pos") > 0, reuse=True)
@@ -156,7 +151,7 @@ def land_survey_tables(
     """Land the survey slices, one raw JSON dataset per table, header included."""
     root = f"{target or bronze_dir(spark, base_dir)}/pnad"
     return _payload_tables(
-        spark, base_dir, list(SURVEY_PERIODS), lambda p: survey_slice(p, state_codes), root
+        spark, base_dir, list(SURVEY_PERIODS), lambda p: survey_slice(p, state_codes, with_header=True), root
     )
 
 
@@ -165,7 +160,7 @@ def land_census_tables(
 ) -> list[LandingResult]:
     """Land the 2022 census slices, one raw JSON dataset per table, header included."""
     root = f"{target or bronze_dir(spark, base_dir)}/censo"
-    return _payload_tables(spark, base_dir, CENSUS_TABLES, census_slice, root)
+    return _payload_tables(spark, base_dir, CENSUS_TABLES, lambda p: census_slice(p, with_header=True), root)
 
 
 def _landed_cells(spark: SparkSession, results: list[LandingResult]) -> DataFrame:

@@ -107,11 +107,11 @@ def build_silver(spark: SparkSession, base_dir: str, root: str) -> dict[str, Dat
 
 
 def gold_builders(
-    spark: SparkSession, base_dir: str, silver: dict[str, DataFrame | Exception]
+    silver: dict[str, DataFrame | Exception], schooling_share: Callable[[], DataFrame]
 ) -> dict[str, Callable[[], DataFrame]]:
     """The five Gold tables as deferred builds over the Silver tables.
 
-    A build whose Silver table could not be written raises that table's error.
+    ``schooling_share`` gives women's survey share by schooling level.  A build whose Silver table could not be written raises that table's error.
     """
 
     def layer(name: str) -> DataFrame:
@@ -127,8 +127,7 @@ def gold_builders(
         return survey_gold.wage_gap_by_state(layer("pesquisa"))
 
     def by_education() -> DataFrame:
-        share = survey_gold.female_share_by_education(read_table(spark, base_dir, "survey_payloads"))
-        return labour_gold.wage_gap_by_education(layer("vinculos"), share)
+        return labour_gold.wage_gap_by_education(layer("vinculos"), schooling_share())
 
     return {
         "wage_gap_by_state": by_state,
@@ -139,6 +138,10 @@ def gold_builders(
     }
 
 
+def _survey_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return survey_gold.female_share_by_education(read_table(spark, base_dir, "survey_payloads"))
+
+
 def labour_gold_refresh(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Silver tables, the five Gold tables and a themed bundle with its manifest.
 
@@ -149,7 +152,7 @@ def labour_gold_refresh(spark: SparkSession, base_dir: str, target: str | None =
     root = target or job_dir(spark, "labour", base_dir)
     run = f"{root}/gold/run-{uuid.uuid4().hex[:16]}"
     silver = build_silver(spark, base_dir, run)
-    builders = gold_builders(spark, base_dir, silver)
+    builders = gold_builders(silver, lambda: _survey_share(spark, base_dir))
     results = run_side_by_side(
         [(name, lambda name=name: write_parquet(builders[name](), f"{run}/{name}")) for _, name in THEMES]
     )
@@ -177,7 +180,7 @@ def export_gold_csv(spark: SparkSession, base_dir: str, target: str | None = Non
     """Export the five labour Gold tables as UTF-8 CSV with a header, replacing earlier exports."""
     root = target or job_dir(spark, "export", base_dir)
     silver = {name: silver_plan(spark, base_dir, name) for name in SILVER}  # each report reads only its own columns
-    builders = gold_builders(spark, base_dir, silver)
+    builders = gold_builders(silver, lambda: _survey_share(spark, base_dir))
     results = run_side_by_side(
         [(name, lambda name=name: write_csv(builders[name](), f"{root}/{name}")) for name in builders]
     )

@@ -72,13 +72,17 @@ def gap_trend(gap_by_state: DataFrame) -> DataFrame:
 
 
 def female_share_by_education(payloads: DataFrame, table: str = SCHOOLING_TABLE) -> DataFrame:
+    """Women's share by schooling level, straight from the regional schooling table's payloads."""
+    return female_share_of_cells(survey_cells(payloads.where(F.col("tabela_id") == table)))
+
+
+def female_share_of_cells(cells: DataFrame) -> DataFrame:
     """Women's share of the headcount by schooling level, summed over all years.
 
-    Reads the regional schooling table straight from its payload cells; the
+    ``cells`` are those of the schooling table, with their role keys.  The
     value is read without comma conversion (a decimal comma gives null).  A
     level without a female cell is omitted.
     """
-    cells = survey_cells(payloads.where(F.col("tabela_id") == table))
     raw = F.trim(cell_value("key_valor"))
     rows = cells.select(
         decode_sex(cell_value("key_sexo_cod"), "sidra").alias("sexo"),

@@ -64,17 +64,22 @@ def _cells_with_keys(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _keep(keyed: DataFrame, predicate) -> DataFrame:
-    """Cells (with 1-based positions) of each payload that satisfy ``predicate``."""
+def _keep(keyed: DataFrame, predicate, with_header: bool) -> DataFrame:
+    """Cells (with 1-based positions) of each payload that satisfy ``predicate``; its header, if wanted, is 0."""
     indexed = F.transform(
         F.slice(F.col("rows"), 2, F.greatest(F.size("rows") - 1, F.lit(0))),
         lambda c, i: F.struct((i + 1).cast("int").alias("pos"), c.alias("cell")),
     )
     kept = F.filter(indexed, lambda x: predicate(x["cell"]))
+    if with_header:
+        header = F.struct(F.lit(0).alias("pos"), F.get(F.col("rows"), 0).alias("cell"))
+        kept = F.concat(F.array(header), kept)
     return keyed.select("payload_id", "tabela_id", F.inline(kept))
 
 
-def survey_slice(payloads: DataFrame, state_codes: Sequence[str] = DEFAULT_STATE_CODES) -> DataFrame:
+def survey_slice(
+    payloads: DataFrame, state_codes: Sequence[str] = DEFAULT_STATE_CODES, with_header: bool = False
+) -> DataFrame:
     """Cells of the survey tables that the labour reports need.
 
     Tables 4093 and 5436: the listed states, their quarters and both sexes;
@@ -99,10 +104,10 @@ def survey_slice(payloads: DataFrame, state_codes: Sequence[str] = DEFAULT_STATE
         )
         return F.coalesce(keep, F.lit(False))
 
-    return _keep(keyed, wanted)
+    return _keep(keyed, wanted, with_header)
 
 
-def census_slice(payloads: DataFrame) -> DataFrame:
+def census_slice(payloads: DataFrame, with_header: bool = False) -> DataFrame:
     """Cells of the 2022 census tables by sex, at state level where offered.
 
     A table with any state-level cell keeps its state cells; otherwise its
@@ -124,4 +129,4 @@ def census_slice(payloads: DataFrame) -> DataFrame:
             F.lit(False),
         )
 
-    return _keep(keyed, wanted)
+    return _keep(keyed, wanted, with_header)
