@@ -22,7 +22,8 @@ def limit_per_group(
     the choice does not depend on partitioning.  Two stages keep every task
     small even when one group holds a third of the data: each input partition
     goes to one of ``fanout`` sub-groups per group, where the first ``n`` are
-    kept (Spark also applies this limit before the shuffle), then the first
+    kept (Spark also applies this limit before the shuffle, for ``n`` up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold``), then the first
     ``n`` of the at most ``n * fanout`` survivors are kept per group.
     """
     cols = list(columns or df.columns)

@@ -19,6 +19,8 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Per-year limits cut rows before the shuffle up to this many rows a year (default 1,000).
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Call-site capture for error messages costs several driver round trips per

@@ -58,3 +58,11 @@ def test_table_id_from_file_name(spark):
 
     df = spark.createDataFrame([("pnad_5436.json",), ("censo_10268",), ("pnad_7322.json.gz",), ("notes.txt",)], "f string")
     assert [r[0] for r in df.select(table_id_from_file_name("f")).collect()] == ["5436", "10268", "7322", None]
+
+
+def test_large_yearly_limits_cut_rows_before_the_shuffle(spark):
+    df = labour.limit_per_year(spark, f"{data_root()}/sf0.01", n=5000)
+    lines = plan(df).splitlines()
+    shuffle = max(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert any("WindowGroupLimit" in line for line in lines[shuffle:])
+    assert df.groupBy("ano").count().where("count > 5000").isEmpty()
