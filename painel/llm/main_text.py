@@ -41,26 +41,34 @@ ASIDE_LABELS = frozenset(
     " notices pagination popup promo promoted recommended related replies reply search share sharing sidebar social sponsor"
     " sponsored subscribe toolbar widget".split()
 )
-#: An end tag of the left kind is implied by the start of one on the right.
-CLOSES = {
-    "p": frozenset(
-        "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
-    ),
-    "li": frozenset(("li",)),
-    "dt": frozenset(("dt", "dd")),
-    "dd": frozenset(("dt", "dd")),
-    "tr": frozenset(("tr", "tbody", "tfoot")),
-    "td": frozenset(("td", "th", "tr", "tbody", "tfoot")),
-    "th": frozenset(("td", "th", "tr", "tbody", "tfoot")),
-    "option": frozenset(("option", "optgroup")),
+_CELLS = frozenset("caption object table td th".split())
+_ROWS = frozenset("caption colgroup tbody td tfoot th thead tr".split())
+_ENDS_P = frozenset(
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
+    " header hr li main menu nav ol p pre section summary table ul".split()
+)
+_ENDS_ITEM = _CELLS | _ENDS_P - frozenset("address dd div dt hr li p".split())
+#: For a start tag, the open elements whose end it implies, and the elements beyond which it ends none.
+IMPLIED_ENDS = {
+    "li": [(frozenset(("li",)), _ENDS_ITEM | {"dd", "dt"})],
+    "dt": [(frozenset(("dt", "dd")), _ENDS_ITEM | {"li"})],
+    "dd": [(frozenset(("dt", "dd")), _ENDS_ITEM | {"li"})],
+    "td": [(frozenset(("caption", "td", "th")), frozenset(("table", "tr")))],
+    "th": [(frozenset(("caption", "td", "th")), frozenset(("table", "tr")))],
+    "tr": [(_ROWS - {"tbody", "tfoot", "thead"}, frozenset("table tbody tfoot thead".split()))],
+    **{tag: [(_ROWS, frozenset(("table",)))] for tag in ("tbody", "tfoot", "thead")},
 }
+for _tag in _ENDS_P:
+    IMPLIED_ENDS.setdefault(_tag, []).append((frozenset(("p",)), _CELLS | _ENDS_P - {"p"}))
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "in_article", "left_out", "parts", "chars", "tags", "link_chars", "link_tags", "density")
 
     def __init__(self, tag: str, parent: Node | None):
         self.tag, self.parent = tag, parent
+        self.in_article = tag in ARTICLE or parent is not None and parent.in_article
+        self.left_out = parent is not None and parent.left_out
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
@@ -77,50 +85,59 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return not ASIDE_LABELS.isdisjoint(re.split(r"[^a-z0-9]+", labels))
 
 
+def _before_start(node: Node, tag: str) -> Node:
+    """The open element that a start tag goes into, after the ends it implies."""
+    for ended, beyond in IMPLIED_ENDS.get(tag, ()):
+        above = node
+        while above.parent is not None and above.tag not in beyond:
+            if above.tag in ended:
+                node = above.parent
+            above = above.parent
+    return node
+
+
+def _after_end(node: Node, tag: str) -> Node:
+    """The element left open by an end tag; one without a start tag in reach changes nothing."""
+    if tag in ARTICLE or tag == "table":
+        beyond = frozenset()
+    else:
+        beyond = frozenset(("table",)) if tag in _ROWS else _CELLS
+    above = node
+    while above.parent is not None:
+        if above.tag == tag:
+            return above.parent
+        if above.tag in beyond:
+            break
+        above = above.parent
+    return node
+
+
 def parse(page: str) -> Node:
-    """DOM of a page without scripts, styles and the parts around its article."""
+    """DOM of a page without scripts, styles and the parts around its article.
+
+    A part left out is followed like any other element, so it ends where a
+    browser would end it, but it isn't among its parent's parts.
+    """
     root = Node("body", None)
-    node, at, skipped, in_article = root, 0, [], 0
+    node, at = root, 0
     for m in TOKEN.finditer(page):
-        if not skipped and m.start() > at:
+        if m.start() > at and not node.left_out:
             node.parts.append(html.unescape(page[at : m.start()]))
         at = m.end()
         tag = (m["tag"] or "").lower()
         if not tag or tag in ("html", "body"):
             continue
-        if skipped:
-            # Inside a part left out, only its own element's nesting matters.
-            if tag == skipped[0]:
-                skipped.pop() if m["end"] else skipped.append(tag)
-            elif m["end"] and tag in ARTICLE and in_article:
-                skipped = []
-            if skipped or m["end"] and tag not in ARTICLE:
-                continue
         if m["end"]:
-            above = node
-            while above is not root and above.tag != tag:
-                above = above.parent
-            if above is not root:
-                while node is not above.parent:
-                    in_article -= node.tag in ARTICLE
-                    node = node.parent
+            node = _after_end(node, tag)
             continue
-        above = node
-        while above.tag in INLINE:
-            above = above.parent
-        if above is not root and tag in CLOSES.get(above.tag, ()):
-            node = above.parent
-        if tag in VOID:
-            node.parts.append(Node(tag, node))
-        elif _is_aside(tag, m["attributes"], in_article > 0):
-            node.parts.append(" ")
-            skipped = [tag]
-        else:
-            child = Node(tag, node)
-            node.parts.append(child)
+        node = _before_start(node, tag)
+        child = Node(tag, node)
+        if not node.left_out:
+            child.left_out = tag not in VOID and _is_aside(tag, m["attributes"], node.in_article)
+            node.parts.append(" " if child.left_out else child)
+        if tag not in VOID:
             node = child
-            in_article += tag in ARTICLE
-    if not skipped and at < len(page):
+    if at < len(page) and not node.left_out:
         node.parts.append(html.unescape(page[at:]))
     return root
 

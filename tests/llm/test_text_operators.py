@@ -222,6 +222,15 @@ def test_main_text():
     assert main_text.extract(bare) == ("Title " + "Some plain words. " * 20 + "More of them. " * 20).strip()
 
 
+def test_main_text_after_parts_left_open():
+    # Made-up pages whose notices and ads have no end tag.
+    assert main_text.extract('<article><p class="notice">Note<p>First</p><p>Second</p></article>') == "First Second"
+    assert main_text.extract('<p class="ad">Buy<div><article><p>Text</p></article></div>') == "Text"
+    lists = '<ul><li class="ad"><p>Buy<li>One<li>Two</ul><table><tr><td class="ad">Buy<td>Cell<tr><td>Next</table>'
+    assert main_text.extract(f"<article>{lists}<div><form>Find</div><p>Last</article>") == "One Two Cell Next Last"
+    assert main_text.extract('<article><div class="ad"><table><tr><td>Buy</div>now</table></div>Text</article>') == "Text"
+
+
 def test_language(spark):
     rng = random.Random(2)
     words = {"aa": ["foro", "mila", "tasu", "pe"], "bb": ["xyk", "zzur", "qwem", "jj"]}
