@@ -2,8 +2,8 @@
 
 Every DOM node gets a density, its characters per tag, lowered where text sits
 in links.  The subtree whose children's densities sum highest holds the
-article; it grows while neighbours are as dense as the sparsest node on its path
-to the body, and to the whole article element around it.
+article.  It grows to the whole article element around it or, without one, to
+hold its title and neighbours whose blocks of text are of comparable length.
 """
 
 from __future__ import annotations
@@ -31,6 +31,11 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split()
 )
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+#: Elements that are parts of a text, never the whole of it.
+PARAGRAPHS = frozenset((*HEADINGS, *"blockquote dd dl dt figcaption figure li ol p pre ul".split()))
+#: Text beside the article belongs to it from this share of the article's mean block length.
+BESIDE = 0.25
 #: Elements that never hold article text, and those that don't outside an article.
 ASIDE = frozenset("nav footer aside form button select dialog menu".split())
 HEAD = frozenset(("header",))
@@ -173,24 +178,49 @@ def measure(root: Node) -> list[Node]:
     return nodes
 
 
+def _block_chars(nodes: list[Node]) -> float:
+    """Mean characters outside links per block of text, for the nodes of one subtree."""
+    holds_text = lambda part: part.strip() if isinstance(part, str) else part.tag in INLINE and part.chars
+    blocks = sum(node.tag not in INLINE and any(map(holds_text, node.parts)) for node in nodes)
+    return (nodes[0].chars - nodes[0].link_chars) / max(blocks, 1)
+
+
+def _heading_rank(nodes: list[Node]) -> int:
+    """1 to 6 for the highest heading that isn't a link, 7 without any."""
+    return min((HEADINGS.index(n.tag) + 1 for n in nodes if n.tag in HEADINGS and n.chars > n.link_chars), default=7)
+
+
 def select(root: Node) -> Node:
     """The subtree that holds the article."""
     nodes = measure(root)
     total = lambda node: sum(p.density for p in node.parts if isinstance(p, Node))
     best = max(nodes, key=total)
+    while best.parent is not None and (best.tag in INLINE or best.tag in PARAGRAPHS):
+        best = best.parent  # paragraphs beside this one belong to the same text, however short
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    threshold = min(node.density for node in path)
     articles = [node for node in path if node.tag in ARTICLE]
     if articles:
         return articles[-1]
-    for node in path:
-        beside = [p for p in node.parent.parts if p is not node] if node.parent else []
-        dense = any(p.density >= threshold if isinstance(p, Node) else p.strip() for p in beside if not isinstance(p, Node) or p.chars)
-        if not dense:
-            return node
-    return root
+    inside = _nodes(best)
+    enough, rank = max(BESIDE * _block_chars(inside), 1), _heading_rank(inside)
+    chosen = best
+    for node, parent in zip(path, path[1:]):
+        grows, before, ranks = False, True, [rank]
+        for part in parent.parts:
+            if part is node:
+                before = False
+            elif isinstance(part, str):
+                grows |= chosen is node and bool(part.strip())
+            elif part.chars:
+                beside = _nodes(part)
+                ranks.append(_heading_rank(beside))
+                grows |= _block_chars(beside) >= enough or before and ranks[-1] < rank
+        if grows:
+            chosen = parent
+        rank = min(ranks)
+    return chosen
 
 
 def extract(page: str | None) -> str:

@@ -231,6 +231,24 @@ def test_main_text_after_parts_left_open():
     assert main_text.extract('<article><div class="ad"><table><tr><td>Buy</div>now</table></div>Text</article>') == "Text"
 
 
+def test_main_text_beside_the_densest_container():
+    # A made-up page without an article element; its teasers and last line carry no label.
+    text = lambda name, n: f"{name} " + "some plain words " * n + "end."
+    block = lambda name, n=8: "".join(f"<p>{text(f'{name}{i}', 17)}</p>" for i in range(n))
+    title, lead, short = "A title of a few words", text("Lead", 17), "A short last paragraph."
+    teasers = '<div><h4><a href="1">Other</a></h4><p>Few words on it.</p><h4><a href="2">More</a></h4><p>And on this.</p></div>'
+    page = "<body><ul><li><a href=1>one</a></ul><div class=post>{}</div>" + teasers + "<div>Some Company 2020</div></body>"
+    plain = lambda html: " ".join(re.sub("<[^>]*>", " ", html).split())
+    for post in (
+        f"<h1>{title}</h1><p>{lead}</p><div class=entry>{block('a')}</div>",
+        f"<h1>{title}</h1><div class=entry>{block('a')}</div>",
+        f"<h1>{title}</h1><p>{lead}</p><div>{block('a')}</div><div>{block('b', 3)}</div>",
+        f"<p>{lead}</p><div><div class=entry>{block('a')}</div></div>",
+        f"<h2>{title}</h2><p>{text('Long', 200)}</p><p>{short}</p>",
+    ):
+        assert main_text.extract(page.format(post)) == plain(post)
+
+
 def test_language(spark):
     rng = random.Random(2)
     words = {"aa": ["foro", "mila", "tasu", "pe"], "bb": ["xyk", "zzur", "qwem", "jj"]}
