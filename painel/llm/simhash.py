@@ -6,15 +6,17 @@ differ by at most ``k`` in every such distance.  Fingerprints meet where they
 agree on two of five bit blocks (within 3 bits, two at least stay equal) and
 lie in the same band of distances to the first pivot; there, pairs whose other
 distances differ by more than ``k`` are discarded and the survivors are
-verified bit by bit.  Each meeting place hands on a spanning forest of its
-links, never all pairs, so large groups of near copies stay linear in output.
+verified bit by bit.  A crowded place is split by further equal bits until each
+part is small, which loses no pair.  Each meeting place hands on a spanning
+forest of its links, never all pairs, so large groups of near copies stay linear
+in output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ from painel.session import run_dir
 SEED = 42
 PIVOTS = 8
 CHUNK = 1 << 15
+#: Most fingerprints compared in one place.
+PLACE_ROWS = 1 << 14
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -89,7 +93,11 @@ def _forest(fps: np.ndarray, place: np.ndarray, table: np.ndarray, max_bits: int
             root[x] = x = root[root[x]]
         return x
 
+    firsts = np.flatnonzero(np.diff(place, prepend=-1))
     while True:
+        if step & (step - 1) == 0 and len(here):
+            joined = np.minimum.reduceat(root, firsts) == np.maximum.reduceat(root, firsts)
+            here = here[~joined[place[here]]]
         here = here[here + step < len(fps)]
         here = here[place[here] == place[here + step]]
         if not len(here):
@@ -109,8 +117,50 @@ def _forest(fps: np.ndarray, place: np.ndarray, table: np.ndarray, max_bits: int
     return fps[moved], fps[root[moved]]
 
 
-def links(distinct: DataFrame, max_bits: int) -> DataFrame:
+def _split(places: DataFrame, max_bits: int, place_rows: int) -> DataFrame:
+    """``places`` with at most ``place_rows`` rows in each place.
+
+    The 64 bits are dealt into ``max_bits + 1`` sets; two fingerprints within
+    reach agree on one set at least, so they meet again where a crowded place is
+    divided by each set in turn.  Every level deals the bits anew.
+    """
+    spark, folder = places.sparkSession, run_dir(places.sparkSession, "crowded")
+    rng, sets, first = np.random.default_rng(SEED), max_bits + 1, len(_masks(max_bits))
+    no, bits = F.col("place.no"), F.col("place.bits")
+    new = F.lit(True)
+    for level in count():
+        crowded = places.where(new).groupBy("place").count().where(F.col("count") > place_rows).select("place", F.lit(True).alias("crowded"))
+        crowded.write.parquet(f"{folder}/{level}")
+        crowded = spark.read.schema(crowded.schema).parquet(f"{folder}/{level}")
+        if crowded.isEmpty():
+            return places
+        dealt = rng.permutation(64) % sets
+        masks = [sum(1 << b for b in np.flatnonzero(dealt == j).tolist()) for j in range(sets)]
+        # Numbered like a heap's children, so no two divisions share a number.
+        parts = F.array(
+            *(
+                F.struct(
+                    (first + sets * no + j).alias("no"),
+                    bits.bitwiseOR(F.col("fingerprint").bitwiseAND(F.lit(_signed(m)).cast("long"))).alias("bits"),
+                    F.col("place.band").alias("band"),
+                )
+                for j, m in enumerate(masks)
+            )
+        )
+        places = places.join(F.broadcast(crowded), "place", "left").select(
+            "fingerprint", "distances", F.explode(F.when(F.col("crowded"), parts).otherwise(F.array("place"))).alias("place")
+        )
+        start = first if level == 0 else first + sets * start
+        new = no >= start
+
+
+def links(distinct: DataFrame, max_bits: int, place_rows: int = PLACE_ROWS) -> DataFrame:
     """Edges ``(a, b)`` that connect every two of ``distinct.fingerprint`` within ``max_bits`` of each other."""
+    return _linked(_split(_places(distinct, max_bits), max_bits, place_rows), max_bits)
+
+
+def _places(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint``, ``distances`` to the further pivots and ``place``, for every place a fingerprint visits."""
     pivots = np.random.default_rng(SEED).integers(0, 1 << 64, PIVOTS, np.uint64).tolist()
     width = max_bits + 1
     fp = F.col("fingerprint")
@@ -122,13 +172,17 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
     )
     # Of two fingerprints within reach, the nearer to the first pivot also visits the other's band.
     bands = F.array_distinct(F.array(F.floor(F.col("first") / width), F.floor((F.col("first") + max_bits) / width)))
-    blocks = F.array(*(F.struct(F.lit(i).alias("no"), fp.bitwiseAND(F.lit(_signed(m)).cast("long")).alias("bits")) for i, m in enumerate(_masks(max_bits))))
-    places = (
+    blocks = F.array(*(F.struct(F.lit(i).cast("long").alias("no"), fp.bitwiseAND(F.lit(_signed(m)).cast("long")).alias("bits")) for i, m in enumerate(_masks(max_bits))))
+    return (
         measured.select("fingerprint", "distances", bands.alias("bands"), F.explode(blocks).alias("block"))
         .select("fingerprint", "distances", "block", F.explode("bands").alias("band"))
         .select("fingerprint", "distances", F.struct("block.no", "block.bits", "band").alias("place"))
     )
 
+
+def _linked(places: DataFrame, max_bits: int) -> DataFrame:
+    """Edges that join the fingerprints within ``max_bits`` in each place."""
+
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def linked(rows: pa.Table) -> pa.RecordBatch:
             rows = rows.combine_chunks()

@@ -172,21 +172,26 @@ def test_near_duplicates(spark, documents, nothing):
     assert simhash.near_duplicates(nothing, 3, 3).count() == 0
 
 
-def test_links_connect_what_brute_force_connects(spark):
+@pytest.mark.parametrize("place_rows", [simhash.PLACE_ROWS, 60])
+def test_links_connect_what_brute_force_connects(spark, place_rows):
     from painel.llm.components import connected_components
 
     rng = random.Random(7)
     centres = [rng.getrandbits(64) for _ in range(40)]
     prints = {c ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(6))) for c in centres for _ in range(25)}
+    # Variants of one template, which agree on most blocks of bits.
+    prints |= {centres[0] ^ (rng.getrandbits(26) << 38) for _ in range(400)}
     signed = lambda x: x - (1 << 64) if x >> 63 else x
     df = spark.createDataFrame([(signed(p),) for p in prints], "fingerprint long")
-    root = {r["node"]: r["root"] for r in connected_components(simhash.links(df, 3)).collect()}
+    root = {r["node"]: r["root"] for r in connected_components(simhash.links(df, 3, place_rows)).collect()}
     ids = np.array(sorted(map(signed, prints)))
     near = np.bitwise_count(ids.view(np.uint64)[:, None] ^ ids.view(np.uint64)[None, :]) <= 3
     label = np.arange(len(ids))
     while (new := np.where(near, label[None, :], len(ids)).min(axis=1)).tolist() != label.tolist():
         label = new
     assert [root.get(int(i), int(i)) for i in ids] == [int(ids[k]) for k in label]
+    places = simhash._split(simhash._places(df, 3), 3, place_rows)
+    assert places.groupBy("place").count().agg(F.max("count")).first()[0] <= place_rows
 
 
 def test_top_k(spark):
