@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,6 @@ from painel.llm.vocabulary import BoundedCache
 from painel.session import run_dir
 
 GROUP_PIECES = 100_000
-ROUNDS = 4
 
 
 class WordEncoder:
@@ -142,7 +142,7 @@ def least_bins(lengths: np.ndarray, capacity: int) -> int:
     return best
 
 
-def _pack_round(pieces: DataFrame, capacity: int, round_no: int, n_groups: int) -> DataFrame:
+def _pack_round(pieces: DataFrame, capacity: int, first_group: int, n_groups: int) -> DataFrame:
     """Deal pieces evenly into groups and pack each; ``stays`` marks sequences that need no exchange."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,7 +157,7 @@ def _pack_round(pieces: DataFrame, capacity: int, round_no: int, n_groups: int)
         if len(filled) == least_bins(lengths, capacity):
             stays[:] = True
             stays[filled.argmin()] = filled.min() == capacity
-        group["sequence_id"] = (round_no << 58) + (TaskContext.get().partitionId() << 32) + bins
+        group["sequence_id"] = (first_group + TaskContext.get().partitionId() << 32) + bins
         order = np.argsort(bins, kind="stable")
         before = np.cumsum(lengths[order]) - lengths[order]
         firsts = np.cumsum(filled) - filled
@@ -170,7 +170,7 @@ def _pack_round(pieces: DataFrame, capacity: int, round_no: int, n_groups: int)
     return pieces.repartition(n_groups).mapInPandas(pack, f"{schema}, sequence_id bigint, offset bigint, stays boolean")
 
 
-def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES, rounds: int = ROUNDS) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: its place in a sequence of at most ``capacity`` tokens.
 
     ``pieces`` needs a column ``length`` of 1 to ``capacity``.  Every row is
@@ -185,10 +185,12 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES, rou
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     left = written(pieces, "pieces")
-    placed, before = None, None
-    for round_no in range(rounds):
+    placed, before, groups = None, None, 0
+    for round_no in count():
         n = left.count()
-        packed = written(_pack_round(left.select(columns), capacity, round_no, max(1, -(-n // group_pieces))), f"round-{round_no}")
+        n_groups = max(1, -(-n // group_pieces))
+        packed = written(_pack_round(left.select(columns), capacity, groups, n_groups), f"round-{round_no}")
+        groups += n_groups
         used = packed.groupBy("stays").agg(F.count_if(F.col("offset") == 0).alias("n"))
         bins = {row["stays"]: row["n"] for row in used.collect()}
         if before is not None and sum(bins.values()) >= before:

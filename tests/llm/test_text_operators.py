@@ -102,6 +102,14 @@ def test_packing_places_every_piece_once(documents, nothing):
     assert packing.pack(packing.token_pieces(nothing, content, 256), 256).count() == 0
 
 
+def test_packing_goes_on_while_the_exchange_saves(spark):
+    lengths = np.random.default_rng(5).integers(20, 70, 3000).tolist()
+    pieces = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "id int, length int").repartition(4, "id")
+    packed = packing.pack(pieces, 100, group_pieces=10)
+    assert packed.select("sequence_id").distinct().count() < 1469  # as many as after four exchanges
+    assert packed.select("id").distinct().count() == packed.count() == 3000
+
+
 def test_bounds_never_exceed_a_packing():
     rng = np.random.default_rng(3)
     for low, high in ((1, 100), (30, 60), (51, 100), (26, 34), (1, 10)):
