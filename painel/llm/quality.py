@@ -16,13 +16,13 @@ from painel.llm.columns import BLANKS, bind, words_of
 
 SYMBOLS = "#*$%&|<>"
 
-#: Very frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "a an and are as at be by for from in is it of on or that the this to was with",
-    "au avec dans de des du elle en est et il la le les ne par pas pour que qui sur un une",
-    "auf das dem den der des die ein eine für im in ist mit nicht sich und von zu",
-    "con de del el en es la las lo los no para por que se su un una y",
-)
+#: Very frequent function words by language; texts in others needn't hold any.
+STOP_WORDS = {
+    "en": "a an and are as at be by for from in is it of on or that the this to was with",
+    "fr": "au avec dans de des du elle en est et il la le les ne par pas pour que qui sur un une",
+    "de": "auf das dem den der des die ein eine für im in ist mit nicht sich und von zu",
+    "es": "con de del el en es la las lo los no para por que se su un una y",
+}
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def measures(text: Column) -> Column:
 
     def measured(words: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
-        stop = {w for line in STOP_WORDS for w in line.split()}
+        stop = {w for line in STOP_WORDS.values() for w in line.split()}
         stop = sorted(stop | {w.capitalize() for w in stop} | {w.upper() for w in stop})
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
@@ -124,29 +124,41 @@ def measures(text: Column) -> Column:
     return bind(bind(words_of(text), measured), ratios)
 
 
-def passes(measured: Column, rules: Iterable[Rule] = RULES) -> Column:
+def _has_stop_words(documents: DataFrame, lang: str) -> Column:
+    """Whether the stop-word limit applies: to listed languages and to texts without a label."""
+    if lang not in documents.columns:
+        return F.lit(True)
+    label = F.lower(F.regexp_extract(F.col(lang).cast("string"), "^[A-Za-z]*", 0))
+    return F.coalesce(label.isin("", *STOP_WORDS), F.lit(True))
+
+
+def passes(measured: Column, rules: Iterable[Rule], has_stop_words: Column) -> Column:
     """The rule table as one boolean over a :func:`measures` struct."""
     verdict = F.lit(True)
     for rule in rules:
         value = measured[rule.measure]
         if rule.low is not None:
-            verdict = verdict & (value >= rule.low)
+            enough = value >= rule.low
+            verdict = verdict & (enough | ~has_stop_words if rule.measure == "stop_word_share" else enough)
         if rule.high is not None:
             verdict = verdict & (value <= rule.high)
     return verdict
 
 
-def assess(documents: DataFrame, key: str = "doc_id", text: str = "text", rules: Iterable[Rule] = RULES) -> DataFrame:
+def assess(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", rules: Iterable[Rule] = RULES, lang: str = "lang"
+) -> DataFrame:
     """One row per document: ``key``, every measure and ``kept``.
 
     Null and blank texts measure zero and fail the length rule.  Repeated rows
-    are judged one by one; other columns of ``documents`` play no part.
+    are judged one by one.  ``lang``, where there is such a column, tells whether
+    the stop-word limit applies; other columns play no part.
     """
     rules = tuple(rules)
-    measured = documents.select(F.col(key).alias("key"), measures(F.col(text)).alias("m"))
-    return measured.select(F.col("key").alias(key), "m.*", passes(F.col("m"), rules).alias("kept"))
+    measured = documents.select(F.col(key).alias("key"), measures(F.col(text)).alias("m"), _has_stop_words(documents, lang).alias("listed"))
+    return measured.select(F.col("key").alias(key), "m.*", passes(F.col("m"), rules, F.col("listed")).alias("kept"))
 
 
-def keep_good(documents: DataFrame, text: str = "text", rules: Iterable[Rule] = RULES) -> DataFrame:
+def keep_good(documents: DataFrame, text: str = "text", rules: Iterable[Rule] = RULES, lang: str = "lang") -> DataFrame:
     """The documents that pass every rule, with their columns as they are."""
-    return documents.where(bind(measures(F.col(text)), lambda m: passes(m, rules)))
+    return documents.where(bind(measures(F.col(text)), lambda m: passes(m, rules, _has_stop_words(documents, lang))))

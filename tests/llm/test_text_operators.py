@@ -60,6 +60,14 @@ def test_quality_measures(documents, nothing):
     assert quality.assess(nothing).count() == 0
 
 
+def test_stop_words_are_asked_of_listed_languages_only(spark):
+    # Made-up texts without any listed word.
+    text = " ".join(f"slowo{i}" for i in range(80))
+    docs = spark.createDataFrame([(1, text, "pl"), (2, text, "en-GB"), (3, text, None), (4, "x", "pl")], "doc_id int, text string, lang string")
+    assert [r["doc_id"] for r in quality.keep_good(docs).collect()] == [1]
+    assert [r["doc_id"] for r in quality.assess(docs).where("kept").collect()] == [1]
+
+
 def test_transducer_equals_the_library():
     content = tokenizer_file("byte_bpe_50k.json")
     ours, library = bpe.Transducer(content), Tokenizer.from_str(content)
