@@ -14,10 +14,11 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Bounds of the training sample: languages, documents of each, characters of each document.
-MOST_LANGUAGES = 100
+#: Most documents of each language in the training sample, and characters of each document.
 SAMPLE_DOCUMENTS = 100
 SAMPLE_CHARS = 1_000
+#: Most documents of all languages together; with many languages, each has fewer, but one at least.
+ALL_DOCUMENTS = 10_000
 
 PIECE_BYTES = 2_048
 LEVEL = 6
@@ -32,12 +33,12 @@ def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
     the hash of their key, so the sample doesn't depend on the order of rows.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    frequent = [r["lang"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()]
+    languages = rows.select("lang").distinct().count()
+    documents = max(1, min(SAMPLE_DOCUMENTS, ALL_DOCUMENTS // max(languages, 1)))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
     chosen = (
-        rows.where(F.col("lang").isin(frequent))
-        .select("lang", "key", F.row_number().over(by_hash).alias("n"))
-        .where(F.col("n") <= SAMPLE_DOCUMENTS)
+        rows.select("lang", "key", F.row_number().over(by_hash).alias("n"))
+        .where(F.col("n") <= documents)
         .select("key")
         .distinct()
     )
@@ -82,7 +83,6 @@ def identify(
     letter, is ``und`` and not accepted; neither is a margin below
     ``min_margin``.  Equal sizes go to the language first by name.
     """
-    # A hundred dictionaries of 100,000 characters at most.
     shared = documents.sparkSession.sparkContext.broadcast(dictionaries)
 
     @F.arrow_udf("struct<name:string,score:double,accepted:boolean>")

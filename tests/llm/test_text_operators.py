@@ -284,3 +284,5 @@ def test_language(spark):
         assert r["language"]["name"] == r["wanted"] and 0 <= r["language"]["score"] <= 1
         assert r["language"]["accepted"] == (r["wanted"] != "und")
     assert language.identify(asked, {}).where("language.name = 'und'").count() == 5
+    many = spark.createDataFrame([(i, f"text {i}", f"l{i % 130}") for i in range(260)], "doc_id long, text string, lang string")
+    assert len(language.learn(many)) == 130
