@@ -33,9 +33,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return simhash.keep_one(docs, shingle_words=3, max_bits=3)
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts; ``n_chars`` follows the new length."""
-    found = secrets.findings(docs.select(F.struct("*").alias("row"), "text"), f"{run_dir(spark, 'secrets')}/ledger")
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger: str | None = None) -> DataFrame:
+    """Replace secrets in the texts; ``n_chars`` follows the new length.
+
+    Texts that a lasting ``ledger`` (a folder) knows aren't scanned again.
+    """
+    found = secrets.findings(docs.select(F.struct("*").alias("row"), "text"), ledger or f"{run_dir(spark, 'secrets')}/ledger")
     # Named apart from "text": inside a lambda, Spark would take the new column of that name for the old one.
     clean = found.select(
         "row", (F.size("secret_spans") > 0).alias("changed"), secrets.redact(F.col("text"), F.col("secret_spans")).alias("redacted")
@@ -60,11 +63,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents``, each written to the shared work folder."""
+def run(spark: SparkSession, sf_dir: str, ledger: str | None = None) -> DataFrame:
+    """All stages over ``documents``, each written to the shared work folder.
+
+    ``ledger`` is the folder in which secret scans are remembered from run to run.
+    """
     folder = run_dir(spark, "corpus")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
+        options = {"ledger": ledger} if stage is redact_secrets else {}
+        stage(spark, docs, sf_dir, **options).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")
     return docs
