@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from painel.llm import bpe, chat, language, main_text, packing, quality, secrets, simhash, token_counts
+from painel.llm import bpe, chat, language, lexical, licenses, main_text, packing, quality, secrets, simhash, spelling, token_counts
 from painel.llm.top_k import top_k
 from painel.llm.vocabulary import tokenizer_file
 from painel.session import run_dir
@@ -120,3 +120,31 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("language.score").alias("score"),
         F.col("language.accepted").alias("accepted"),
     )
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item by its words, to find items that leaked into the corpus."""
+    index = lexical.index_documents(_table(spark, base_dir, "documents"))
+    return lexical.search(_table(spark, base_dir, "benchmark"), index, k=20)
+
+
+def spelling_variants(documents: DataFrame) -> DataFrame:
+    """Words of at least five letters and three occurrences, each with its more frequent form one edit away and its root."""
+    return spelling.group_variants(spelling.count_words(documents, least_letters=5, least_count=3))
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License names and notices of every document: how many names, where, which labels, and how much of a notice stands there."""
+    names = F.filter("licenses", lambda span: span["phrase"])
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda span: span["label"]))), ",")
+    starts = F.transform(names, lambda span: span["first_word"])
+    return licenses.scan_licenses(_table(spark, base_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(names).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda span: span["covered"])), F.lit(0.0)).alias("score"),
+    )
