@@ -2,16 +2,17 @@
 
 Two words one edit apart are equal outside a short region that holds the edit.
 Words equal outside a region meet in one group, so no group exceeds the number
-of ways to fill that region.  A group's sorted words are scanned for each word
-with a banded edit matrix: rows of a prefix shared with the word before are
-kept, and words whose shared prefix is already two edits away are passed over.
+of ways to fill that region.  Its words, sorted by what they hold there, are
+scanned for each word with a banded edit matrix: rows of a start shared with the
+word before are kept, and words whose start is already two edits away are passed over.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ from painel.sources.sinks import materialize
 #: Code points of a word in which a group of words may differ.
 REGION = 3
 #: Distinct words that a task counts before it passes them on.
-COUNTED_WORDS = 500_000
+COUNTED_WORDS = 100_000
 #: One byte a code point up to U+00FF: letters (A-Z lower-cased) and all from U+00C0 stay, the rest separates words.
 LETTERS = bytes(b if b >= 0xC0 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 
@@ -45,111 +46,114 @@ def count_words(documents: DataFrame, text: str = "text", least_letters: int = 5
         found: Counter[bytes] = Counter()
         for batch in batches:
             for text in batch.column(0):
-                found.update([word for word in words_of(text.as_py()) if len(word) >= least_letters])
+                found.update([word for word in words_of(text.as_py() or "") if len(word) >= least_letters])
                 if len(found) >= COUNTED_WORDS:
                     yield counted()
                     found.clear()
         yield counted()
 
-    texts = documents.where(F.col(text).isNotNull()).select(text)
-    counts = texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = documents.select(text).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     return counts.where(F.col("n") >= least_count)
 
 
-def at_one_edit(word: str, vocabulary: list[str]) -> Iterator[int]:
+def letters_shared(vocabulary: list[str]) -> list[int]:
+    """For each word, how many letters at its start it shares with the word before."""
+    return [len(commonprefix(pair)) for pair in zip(["", *vocabulary], vocabulary)]
+
+
+def at_one_edit(word: str, vocabulary: list[str], shared: list[int]) -> Iterator[int]:
     """Positions in the sorted ``vocabulary`` of the words exactly one edit from ``word``.
 
-    A row of the edit matrix belongs to a prefix of a vocabulary word and holds
-    its distances to the prefixes of ``word`` one shorter, as long and one longer.
+    A row of the edit matrix belongs to the start of a vocabulary word and holds
+    its distances to the starts of ``word`` one letter shorter, as long and one
+    longer.  ``shared`` comes from :func:`letters_shared`.
     """
-    size, far = len(word), 2
-    rows = [(far, 0, 1)]
-    at, before = 0, ""
-    while at < len(vocabulary):
-        other = vocabulary[at]
-        del rows[len(commonprefix((before, other))) + 1 :]
-        before = other
-        for depth in range(len(rows) - 1, len(other)):
-            letter, (shorter, same, longer) = other[depth], rows[depth]
-            differs = [not 0 <= i < size or word[i] != letter for i in (depth - 1, depth, depth + 1)]
-            first = min(shorter + differs[0], same + 1)
-            middle = min(same + differs[1], longer + 1, first + 1)
-            last = min(longer + differs[2], middle + 1)
-            rows.append((first, middle, last))
-            if min(rows[-1]) >= far:
-                # All words with this prefix are too far away: go on behind them.
-                before = other[: depth + 1]
-                at = bisect_left(vocabulary, before + "\U0010ffff", at)
-                break
-        else:
-            if abs(size - len(other)) <= 1 and rows[-1][size - len(other) + 1] == 1:
-                yield at
-            at += 1
+    size, padded = len(word), f"\0{word}\0\0\0"
+    rows, at, end = [(2, 0, 1)], 0, len(vocabulary)
+    while at < end:
+        other, depth = vocabulary[at], min(shared[at], len(rows) - 1)
+        del rows[depth + 1 :]
+        shorter, same, longer = rows[depth]
+        near = True
+        while near and depth < len(other):
+            letter = other[depth]
+            shorter = min(shorter + (padded[depth] != letter), same + 1)
+            same = min(same + (padded[depth + 1] != letter), longer + 1, shorter + 1)
+            longer = min(longer + (padded[depth + 2] != letter), same + 1)
+            rows.append((shorter, same, longer))
+            depth += 1
+            near = shorter < 2 or same < 2 or longer < 2
+        if near and -1 <= size - depth <= 1 and (shorter, same, longer)[size - depth + 1] == 1:
+            yield at
+        at += 1
+        while not near and at < end and shared[at] >= depth:
+            at += 1  # this start is two edits away, and so is every word that has it
 
 
 def _groups(words: DataFrame) -> DataFrame:
-    """``words`` once for every group they meet in: ``size`` letters of its longer words, ``rest`` outside the region.
+    """``words`` once for every group they meet in.
 
-    A word meets words of its own length, and longer ones as the shorter of the two.
+    Words of a group have at most ``size`` letters and are equal outside a
+    region, whose letters are ``part``.  A word meets words of its own length,
+    and longer ones as the shorter of the two.
     """
     letters = F.length("word")
 
-    def rests(size: Column) -> Column:
-        def rest(region: Column) -> Column:
+    def places(size: Column) -> Column:
+        def place(region: Column) -> Column:
             start = region * REGION
-            left_out = F.least(F.lit(REGION), size - start) - (size - letters)
-            head, tail = F.substring("word", F.lit(1), start), F.substring("word", start + left_out + 1, letters)
-            return F.struct(size.alias("size"), region.alias("region"), F.concat_ws("*", head, tail).alias("rest"))
+            inside = F.least(F.lit(REGION), size - start) - (size - letters)
+            head, tail = F.substring("word", F.lit(1), start), F.substring("word", start + inside + 1, letters)
+            part = F.substring("word", start + 1, inside)
+            return F.struct(size.alias("size"), region.alias("region"), F.concat_ws("*", head, tail).alias("rest"), part.alias("part"))
+
+        return F.transform(F.sequence(F.lit(0), F.floor((size - 1) / REGION).cast("int")), place)
 
-        return F.transform(F.sequence(F.lit(0), F.floor((size - 1) / REGION).cast("int")), rest)
+    return words.select(F.inline(F.concat(places(letters), places(letters + 1))), "word", "n")
 
-    return words.select(F.inline(F.concat(rests(letters), rests(letters + 1))), "word", "n")
+
+def _pairs(size: int, region: int, parts: list[str], words: list[str]) -> Iterator[tuple[int, int]]:
+    """Positions of the words one edit apart in a group, in both orders, each pair in one group only."""
+    shared = letters_shared(parts)
+    for at, word in enumerate(words):
+        if len(word) == size:
+            for other in at_one_edit(parts[at], parts, shared):
+                if len(words[other]) == size:
+                    yield at, other
+                # Where letters repeat, several regions may hold the edit: the first difference picks one.
+                elif len(commonprefix((word, words[other]))) // REGION == region:
+                    yield at, other
+                    yield other, at
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """For each word with any at one edit: how many (``n_near``) and the most frequent of them (``form``, ``form_n``)."""
-    columns = ["word", "n_near", "form", "form_n"]
-
-    def pairs(size: int, region: int, vocabulary: list[str]) -> Iterator[tuple[int, int]]:
-        for at, word in enumerate(vocabulary):
-            if len(word) == size:
-                for other in at_one_edit(word, vocabulary):
-                    near = vocabulary[other]
-                    # Pairs whose words repeat a letter may meet in several groups; the first difference picks one.
-                    if len(commonprefix((word, near))) // REGION == region:
-                        yield at, other
-                        if len(near) < size:
-                            yield other, at
+    group = ["size", "region", "rest"]
+
+    def best_of(size: int, region: int, members: list[tuple[str, str, int]]) -> Iterator[tuple[str, int, str, int]]:
+        parts, words, counts = zip(*members)
+        found: dict[int, list[int]] = {}
+        for at, other in _pairs(size, region, parts, words):
+            found.setdefault(at, []).append(other)
+        for at, others in found.items():
+            best = min(others, key=lambda other: (-counts[other], words[other]))
+            yield words[at], len(others), words[best], counts[best]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out: list[tuple[str, int, str, int]] = []
-
-        def close(group: list | None) -> None:
-            if len(vocabulary) > 1:
-                best: dict[int, tuple[int, int, int]] = {}
-                for at, other in pairs(group[0], group[1], vocabulary):
-                    found, n, form = best.get(at, (0, 0, 0))
-                    better = (-counts[other], vocabulary[other]) < (-n, vocabulary[form])
-                    best[at] = (found + 1, *((counts[other], other) if better or not found else (n, form)))
-                out.extend((vocabulary[at], found, vocabulary[form], n) for at, (found, n, form) in best.items())
-
-        open_group, vocabulary, counts = None, [], []
-        for batch in batches:
-            for *group, word, n in zip(*(column.to_pylist() for column in batch.columns)):
-                if group != open_group:
-                    close(open_group)
-                    open_group, vocabulary, counts = group, [], []
-                vocabulary.append(word)
-                counts.append(n)
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*out)], columns)
-                out.clear()
-        close(open_group)
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*out)], columns)
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                yield from zip(*(column.to_pylist() for column in batch.columns))
 
-    group = ["size", "region", "rest"]
-    ordered = _groups(words).repartition(*group).sortWithinPartitions(*group, "word")
+        def found() -> Iterator[tuple[str, int, str, int]]:
+            for (size, region, _), members in groupby(rows(), key=itemgetter(0, 1, 2)):
+                members = [row[3:] for row in members]
+                if len(members) > 1:
+                    yield from best_of(size, region, members)
+
+        for rows_out in batched(found(), 10_000):
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows_out)], ["word", "n_near", "form", "form_n"])
+
+    ordered = _groups(words).repartition(*group).sortWithinPartitions(*group, "part")
     found = ordered.mapInArrow(compare, "word string, n_near bigint, form string, form_n bigint")
     best = F.min(F.struct((-F.col("form_n")).alias("less"), "form"))
     return (
