@@ -1,15 +1,16 @@
 """Bronze landing of the labour job: job flows, active contracts, survey and census.
 
 Each source lands one dataset per year (job flows, contracts) or per table
-(survey, census) through :func:`painel.sources.landing.land_partitions`, so
-reruns skip what is landed, a stopped run resumes without duplicates and one
-failing partition does not stop the others.
+(survey, census) through :mod:`painel.sources.landing`, so reruns skip what is
+landed, a stopped run resumes without duplicates and one failing partition does
+not stop the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,23 @@ from painel.codes import (
     DEFAULT_STATES,
     SURVEY_PERIODS,
 )
+from painel.operators.digest import group_digests
 from painel.operators.sample import limit_per_group
 from painel.plans.labour.bronze import scan_active_jobs, scan_movements
 from painel.plans.survey.slices import census_slice, survey_slice
-from painel.schemas import LANDED_CELLS
+from painel.schemas import LANDED_CELLS, LANDED_MOVEMENTS, MOVEMENT_COLUMNS
 from painel.session import job_dir
-from painel.sources.landing import LandingResult, land_partitions
+from painel.sources.landing import (
+    EMPTY,
+    FAILED,
+    WRITTEN,
+    LandingResult,
+    land_partitions,
+    land_together,
+    read_landed,
+    write_partition,
+    write_together,
+)
 from painel.sources.tables import read_table
 
 YEAR_STATUS = T.StructType(
@@ -60,19 +72,14 @@ def _years(first_year: int, last_year: int, test_year: int | None) -> list[int]:
 
 
 def _land_years(
-    spark: SparkSession,
-    scan,
-    root: str,
-    years: list[int],
-    limit: int | None,
+    spark: SparkSession, scan: Callable[[], DataFrame], root: str, years: list[int], limit: int | None
 ) -> list[LandingResult]:
-    """Land ``scan(year)`` for each year, one job (and one dataset) per year."""
+    """Land the rows of ``scan()`` as one dataset per year, all missing years from one read."""
 
-    def build(year: int) -> DataFrame:
-        picked = scan(year)
-        return limit_per_group(picked, ["ano"], limit) if limit else picked
+    def rows() -> DataFrame:
+        return limit_per_group(scan(), ["ano"], limit) if limit else scan()
 
-    return land_partitions(spark, root, [(f"ano={y}", lambda y=y: build(y)) for y in years])
+    return land_together(spark, root, rows, "ano", years)
 
 
 def _year_frame(spark: SparkSession, results: list[LandingResult]) -> DataFrame:
@@ -93,8 +100,8 @@ def land_movement_years(
     """Land job-flow rows per year for ``states``; returns one result per year."""
     root = f"{target or bronze_dir(spark, base_dir)}/{landed_name('caged', states, limit)}"
 
-    def scan(year: int) -> DataFrame:
-        return scan_movements(read_table(spark, base_dir, "job_movements"), states=states, test_year=year)
+    def scan() -> DataFrame:
+        return scan_movements(read_table(spark, base_dir, "job_movements"), first_year, last_year, states, test_year)
 
     return _land_years(spark, scan, root, _years(first_year, last_year, test_year), limit)
 
@@ -112,8 +119,8 @@ def land_contract_years(
     """Land contracts active on 31 December per year for ``states``."""
     root = f"{target or bronze_dir(spark, base_dir)}/{landed_name('rais', states, limit)}"
 
-    def scan(year: int) -> DataFrame:
-        return scan_active_jobs(read_table(spark, base_dir, "job_contracts"), states=states, test_year=year)
+    def scan() -> DataFrame:
+        return scan_active_jobs(read_table(spark, base_dir, "job_contracts"), first_year, last_year, states, test_year)
 
     return _land_years(spark, scan, root, _years(first_year, last_year, test_year), limit)
 
@@ -128,6 +135,61 @@ def land_active_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
     return _year_frame(spark, land_contract_years(spark, base_dir))
 
 
+UNCHANGED, REPLACED = "unchanged", "replaced"
+REFRESH_STATUS = T.StructType(
+    [
+        T.StructField("ano", T.IntegerType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("n_before", T.LongType()),
+        T.StructField("n_rows", T.LongType()),
+    ]
+)
+
+
+def refresh_movement_years(
+    spark: SparkSession,
+    base_dir: str,
+    target: str | None = None,
+    first_year: int = DEFAULT_FIRST_YEAR,
+    last_year: int = DEFAULT_LAST_YEAR,
+    states: Sequence[str] = DEFAULT_STATES,
+) -> DataFrame:
+    """Land again the job-flow years whose source rows changed since; one status row per year.
+
+    Late declarations keep changing past years.  Landed and source rows are
+    compared by a digest per year, so both are read once and only changed and
+    new years are written.  A year whose write fails keeps its earlier rows.
+    """
+    root = f"{target or bronze_dir(spark, base_dir)}/{landed_name('caged', states)}"
+    years = list(range(first_year, last_year + 1))
+    columns = [c for c, _ in MOVEMENT_COLUMNS]
+
+    def source() -> DataFrame:
+        return scan_movements(read_table(spark, base_dir, "job_movements"), first_year, last_year, states)
+
+    def digests(rows: DataFrame) -> dict[int, tuple[int, Decimal]]:
+        return {row["ano"]: (row["n_rows"], row["digest"]) for row in group_digests(rows, ["ano"], columns).collect()}
+
+    landed = digests(read_landed(spark, root, LANDED_MOVEMENTS, partitions=[f"ano={year}" for year in years]))
+    current = digests(source())
+    changed = [year for year in years if current.get(year) != landed.get(year)]
+    filled = [year for year in changed if year in current]
+    results = dict(zip(filled, write_together(spark, root, source, "ano", filled))) if filled else {}
+    for year in set(changed) - set(filled):  # no rows any more
+        nothing = lambda: spark.createDataFrame([], LANDED_MOVEMENTS)
+        results[year] = write_partition(spark, root, f"ano={year}", nothing, even_empty=True)
+
+    def report(year: int) -> tuple[int, str, int, int]:
+        before = landed.get(year, (0, None))[0]
+        if year not in results:
+            return year, UNCHANGED if before else EMPTY, before, before
+        if results[year].status == FAILED:
+            return year, FAILED, before, before
+        return year, REPLACED if before else WRITTEN, before, results[year].n_rows
+
+    return spark.createDataFrame([report(year) for year in years], REFRESH_STATUS)
+
+
 def _payload_tables(
     spark: SparkSession,
     base_dir: str,

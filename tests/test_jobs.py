@@ -245,7 +245,7 @@ def test_silver_from_landed_years_prunes_by_path(spark, scratch):
     src_jobs = read_table(spark, base, "job_contracts").where(
         F.col("ano").between(2020, 2022) & F.col("sigla_uf").isin("SP", "MG"))
     assert same_multiset(jobs, silver.normalize_jobs(src_jobs))
-    assert got.inputFiles() and all("/ano=2021/" in f for f in got.inputFiles())
+    assert got.inputFiles() and all("/landed_ano=2021/" in f for f in got.inputFiles())
 
 
 def test_balance_changelog_keeps_latest_row_per_group(spark, scratch):
