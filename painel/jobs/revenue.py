@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from painel.operators.quality import duplicate_keys
 from painel.plans.revenue import reports
+from painel.plans.revenue.seasonal import seasonal_adjustment
 from painel.plans.revenue.star import Star, clean_fact
 from painel.sources.tables import read_table
 
@@ -77,6 +78,18 @@ def olap_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.olap_drilldown(_joined(spark, base_dir))
 
 
+def revenue_by_state_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.revenue_by_state_year(_joined(spark, base_dir))
+
+
+def revenue_region_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.revenue_region_rollup(_joined(spark, base_dir))
+
+
+def revenue_seasonal_adjustment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seasonal_adjustment(_joined(spark, base_dir))
+
+
 def kpi_total(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.kpi_total(_joined(spark, base_dir))
 

@@ -25,8 +25,9 @@ from painel.operators.aggregate import (
     sum_or_zero,
     sum_where,
 )
+from painel.operators.reshape import pivot_sum
 from painel.operators.window import best_per_group, cumulative_share, number_rows, top_k
-from painel.plans.revenue.star import scan_population
+from painel.plans.revenue.star import FIRST_YEAR, LAST_YEAR, scan_population
 
 BILLION = 1e9
 TRILLION = 1e12
@@ -78,6 +79,30 @@ def olap_drilldown(star: DataFrame, year: int = 2023) -> DataFrame:
     return star.where(F.col("ano") == year).groupBy("ano", "mes").agg(F.sum(_valor()).alias("total"))
 
 
+def revenue_by_state_year(star: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """States by years: one column a year, 0 where a state has rows but no value, null where it has no row."""
+    years = list(range(first_year, last_year + 1))
+    named = star.where(_uf().isNotNull() & F.col("ano").isin(years)).withColumn("valor", F.coalesce(_valor(), F.lit(0.0)))
+    return pivot_sum(named, ["sigla_uf"], "ano", years, "valor")
+
+
+def revenue_region_rollup(star: DataFrame) -> DataFrame:
+    """Revenue by state and month with the subtotals of states, regions and the country, marked by ``nivel``.
+
+    The rows are summed by month first; the subtotals are grouping sets over
+    those sums.  The level comes from the grouping itself, so a missing region
+    in the data isn't taken for a subtotal.
+    """
+    place, month = ["regiao", "sigla_uf"], ["ano", "mes"]
+    monthly = star.groupBy(*place, *month).agg(F.count("*").alias("n"), F.sum(_valor()).alias("valor"))
+    # One bit for each of the four columns that a row is a subtotal over.
+    level = F.create_map(*(F.lit(x) for x in (0b0000, "mes", 0b0011, "uf", 0b0111, "regiao", 0b1111, "total")))
+    columns = [F.col(c) for c in (*place, *month)]
+    return monthly.groupingSets([columns, columns[:2], columns[:1], []], *columns).agg(
+        level[F.grouping_id().cast("int")].alias("nivel"), F.sum("n").alias("n_rows"), F.sum("valor").alias("total")
+    ).select("nivel", *place, *month, "n_rows", "total")
+
+
 # --- KPIs -------------------------------------------------------------------
 
 def kpi_total(star: DataFrame) -> DataFrame:

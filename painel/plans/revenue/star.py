@@ -130,25 +130,32 @@ def location_dimension(scanned: DataFrame, valid_from: str = VALID_FROM) -> Data
     )
 
 
-def revenue_fact(
-    scanned: DataFrame,
-    locations: DataFrame,
-    taxes: list[str] = TAX_COLUMNS,
-) -> DataFrame:
-    """Fact rows at state, tax and month grain: nine per scanned row.
+def state_revenue(scanned: DataFrame, taxes: list[str] = TAX_COLUMNS) -> DataFrame:
+    """Fact rows that still carry their state's code instead of a key: nine per scanned row.
 
     The unpivot is narrow; the tax key comes from the declared order (the same
-    numbering as :func:`tax_dimension`), so it needs no join; the state key is
-    joined null-safely, so a null state finds the null-state row.
+    numbering as :func:`tax_dimension`), so it needs no join.
     """
     tax_keys = F.create_map(*[x for i, t in enumerate(taxes) for x in (F.lit(t), F.lit(i + 1))])
     long = unpivot_measures(scanned, ["ano", "mes", "sigla_uf"], taxes, "BK_Tributo", "valor")
-    long = long.select(
+    return long.select(
         month_key("ano", "mes").alias("SK_Tempo"),
         "sigla_uf",
         F.element_at(tax_keys, F.col("BK_Tributo")).cast("int").alias("SK_Tributo"),
         F.col("valor").cast("double").alias("valor"),
     )
+
+
+def revenue_fact(
+    scanned: DataFrame,
+    locations: DataFrame,
+    taxes: list[str] = TAX_COLUMNS,
+) -> DataFrame:
+    """Fact rows at state, tax and month grain: nine per scanned row.
+
+    The state key is joined null-safely, so a null state finds the null-state row.
+    """
+    long = state_revenue(scanned, taxes)
     keys = locations.select(F.col("sigla_uf").alias("_uf"), "SK_Localidade")
     joined = long.join(keys, long["sigla_uf"].eqNullSafe(keys["_uf"]), "inner")
     return joined.select("SK_Tempo", "SK_Localidade", "SK_Tributo", "valor")
