@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from painel.codes import DEFAULT_FIRST_YEAR, DEFAULT_LAST_YEAR
 from painel.jobs.labour import silver_jobs, silver_movements
+from painel.operators.profile import describe_columns
 from painel.plans.labour import combined
 from painel.plans.labour.silver import active_contracts
 from painel.plans.survey.gold import WAGE_TABLE
@@ -50,3 +53,14 @@ def source_coverage(
         first_year,
         last_year,
     )
+
+
+def variable_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every variable of the three Silver tables: type, gaps, distinct values, range and examples."""
+    tables = {
+        "normalize_survey": normalize_survey(read_table(spark, base_dir, "survey_payloads")),
+        "normalize_movements": silver_movements(spark, base_dir),
+        "normalize_jobs": silver_jobs(spark, base_dir),
+    }
+    described = [describe_columns(table).select(F.lit(name).alias("tabela"), "*") for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, described)

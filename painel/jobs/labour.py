@@ -16,7 +16,7 @@ from painel.codes import DEFAULT_STATES
 from painel.jobs.landing import landed_name
 from painel.operators.quality import require_path
 from painel.operators.sample import limit_per_group
-from painel.plans.labour import explore, gold, silver
+from painel.plans.labour import distribution, explore, gold, revisions, silver
 from painel.plans.survey.gold import female_share_by_education
 from painel.schemas import LANDED_CONTRACTS, LANDED_MOVEMENTS, MOVEMENT_COLUMNS
 from painel.sources.landing import read_landed
@@ -83,6 +83,11 @@ def employment_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(spark, out, f"{run_dir(spark, 'gold')}/employment_balance")
 
 
+def employment_balance_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly balance as known at each past release date, with the revisions since."""
+    return revisions.employment_balance_as_of(_source(spark, base_dir, "job_movements"))
+
+
 def hiring_wage_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gender gap of the mean hiring wage by state, year and month."""
     return gold.hiring_wage_gap(silver_movements(spark, base_dir))
@@ -125,6 +130,22 @@ def wage_gap_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold.wage_gap_by_age_band(silver_jobs(spark, base_dir))
 
 
+def wage_gap_by_decile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gender wage gap at each decile of pay by state, year and sector."""
+    return distribution.wage_gap_by_decile(silver_jobs(spark, base_dir))
+
+
+def wage_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shares of total pay by tenths of contracts, and the Gini coefficient, per year."""
+    levels = distribution.pay_levels(_source(spark, base_dir, "job_contracts"))
+    return distribution.wage_concentration(materialize(spark, levels, f"{run_dir(spark, 'pay')}/levels"))
+
+
+def wage_gap_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gender pay gap by state and year, split into what age, schooling and sector explain and the rest."""
+    return distribution.wage_gap_decomposition(_source(spark, base_dir, "job_contracts"))
+
+
 def industry_section(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold.industry_sections(read_table(spark, base_dir, "job_contracts"))
 

@@ -106,11 +106,16 @@ def occupation_distribution(silver_jobs: DataFrame) -> DataFrame:
     )
 
 
-def wage_gap_by_sector(silver_jobs: DataFrame) -> DataFrame:
-    """Per state, year, sector and sex: contracts, mean pay, share and the sector's gap."""
-    rows = silver_jobs.where(
+def contracts_by_sector(silver_jobs: DataFrame) -> DataFrame:
+    """Contracts with a state, pay, a known sex and an industry code, and their sector (``setor``)."""
+    return silver_jobs.where(
         _filled("sigla_uf", "valor_remuneracao_media", "sexo") & _text_filled("cnae_2_subclasse")
     ).withColumn("setor", industry_section("cnae_2_subclasse"))
+
+
+def wage_gap_by_sector(silver_jobs: DataFrame) -> DataFrame:
+    """Per state, year, sector and sex: contracts, mean pay, share and the sector's gap."""
+    rows = contracts_by_sector(silver_jobs)
     out = sex_breakdown(rows, ["sigla_uf", "ano", "setor"], "sexo", "valor_remuneracao_media", with_gap=True)
     return out.select(
         "sigla_uf", "ano", "setor", "sexo", "n_vinculos", "salario_medio", "total_vinculos", "share_pct", "gap_pct"

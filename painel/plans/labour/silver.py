@@ -7,7 +7,7 @@ and leave its partitioning untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from painel.functions.codes import age_band, decode_sex
@@ -15,10 +15,11 @@ from painel.functions.codes import age_band, decode_sex
 ACTIVE_FLAG = "1"
 
 
-def normalize_movements(movements: DataFrame) -> DataFrame:
+def normalize_movements(movements: DataFrame, *more: Column) -> DataFrame:
     """Clean job-flow rows: decode sex, add the age band, drop the raw age.
 
-    No row is removed; codes are kept exactly as landed.
+    No row is removed; codes are kept exactly as landed.  ``more`` columns of
+    the source follow the Silver ones.
     """
     return movements.select(
         "ano",
@@ -32,6 +33,7 @@ def normalize_movements(movements: DataFrame) -> DataFrame:
         "saldo_movimentacao",
         "salario_mensal",
         age_band("idade").alias("faixa_etaria"),
+        *more,
     )
 
 
