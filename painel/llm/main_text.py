@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,12 +20,13 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^"'>])*+)>"""
+    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>"""
     r"|<[!?/][^>]*>",
     re.S | re.I,
 )
-LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: One attribute: its name and its value, quoted or not.
+ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
@@ -37,15 +39,22 @@ PARAGRAPHS = frozenset((*HEADINGS, *"blockquote dd dl dt figcaption figure li ol
 #: Text beside the article belongs to it from this share of the article's mean block length.
 BESIDE = 0.25
 #: Elements that never hold article text, and those that don't outside an article.
-ASIDE = frozenset("nav footer aside form button select dialog menu".split())
+ASIDE = frozenset("nav footer aside form button select dialog menu svg".split())
 HEAD = frozenset(("header",))
-#: Words in class, id or role that mark parts of a page other than its article.
+#: Words in class, id or role that mark parts of a page other than its article, unless other words go with them.
 ASIDE_LABELS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies dialog disclaimer disqus footer gdpr menu modal nav navbar navigation newsletter notice"
     " notices pagination popup promo promoted recommended related replies reply search share sharing sidebar social sponsor"
     " sponsored subscribe toolbar widget".split()
 )
+#: Words that may go with them, since they only tell how or where a part is shown.
+PLACE_LABELS = frozenset(
+    "area article articles bar block body bottom box btn button buttons card center col column container content entry feed fixed"
+    " float footer form global group header holder icons inner item items js left link links list main message middle mobile module"
+    " outer overlay page panel post posts primary right row secondary section signup site slot small sticky stories text thread title"
+    " toggle top trail unit user users view window wrap wrapper".split()
+)
 _CELLS = frozenset("caption object table td th".split())
 _ROWS = frozenset("caption colgroup tbody td tfoot th thead tr".split())
 _ENDS_P = frozenset(
@@ -79,42 +88,85 @@ class Node:
         self.density = 0.0
 
 
+def _names(attributes: str) -> list[str]:
+    """The class names, id and role among an element's attributes."""
+    found = ((name.lower(), a or b or c) for name, a, b, c in ATTRIBUTE.findall(attributes))
+    return [label for name, value in found if name in ("class", "id", "role") for label in value.lower().split()]
+
+
+def _marks_aside(name: str) -> bool:
+    """Whether a class name or id is made up of aside words and words of place: ``related-box``, not ``related-work``."""
+    words = [w for w in re.split(r"[^a-z]+", name) if w]
+    return not ASIDE_LABELS.isdisjoint(words) and ASIDE_LABELS.union(PLACE_LABELS).issuperset(words)
+
+
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ASIDE or tag in HEAD and not in_article:
         return True
-    if tag in ("html", "body") or not attributes:
+    if tag in ("html", "body") or tag in HEADINGS or not attributes:
         return False
-    labels = " ".join(a or b or c for a, b, c in LABEL.findall(attributes)).lower()
     if tag in ARTICLE:  # an article's labels may mention its comments; a comment may itself be an article
-        return in_article and not ASIDE_LABELS.isdisjoint(labels.split())
-    return not ASIDE_LABELS.isdisjoint(re.split(r"[^a-z0-9]+", labels))
-
-
-def _before_start(node: Node, tag: str) -> Node:
-    """The open element that a start tag goes into, after the ends it implies."""
-    for ended, beyond in IMPLIED_ENDS.get(tag, ()):
-        above = node
-        while above.parent is not None and above.tag not in beyond:
-            if above.tag in ended:
-                node = above.parent
-            above = above.parent
-    return node
-
-
-def _after_end(node: Node, tag: str) -> Node:
-    """The element left open by an end tag; one without a start tag in reach changes nothing."""
-    if tag in ARTICLE or tag == "table":
-        beyond = frozenset()
-    else:
-        beyond = frozenset(("table",)) if tag in _ROWS else _CELLS
-    above = node
-    while above.parent is not None:
-        if above.tag == tag:
-            return above.parent
-        if above.tag in beyond:
-            break
-        above = above.parent
-    return node
+        return in_article and not ASIDE_LABELS.isdisjoint(_names(attributes))
+    return any(map(_marks_aside, _names(attributes)))
+
+
+class _Open:
+    """The element being read and those around it, counted by tag.
+
+    The counts, one for each table cell or table that is open, tell at once
+    that a tag closes nothing, however many elements are open.
+    """
+
+    def __init__(self, root: Node):
+        self.node = root
+        self.in_page, self.in_table, self.in_cell = [Counter()], [Counter()], [Counter()]
+
+    def enter(self, node: Node) -> None:
+        self.node = node
+        for counts, starts in ((self.in_page, ()), (self.in_table, ("table",)), (self.in_cell, _CELLS)):
+            counts[-1][node.tag] += 1
+            if node.tag in starts:
+                counts.append(Counter((node.tag,)))
+
+    def leave(self, node: Node) -> None:
+        """Close ``node`` and all that is open inside it."""
+        while True:
+            closed, self.node = self.node, self.node.parent
+            for counts, starts in ((self.in_page, ()), (self.in_table, ("table",)), (self.in_cell, _CELLS)):
+                if closed.tag in starts:
+                    counts.pop()
+                counts[-1][closed.tag] -= 1
+            if closed is node:
+                return
+
+    def nearest(self, tags: frozenset[str], beyond: frozenset[str]) -> Node | None:
+        """The innermost open element with one of ``tags``, unless one of ``beyond`` is nearer."""
+        counts = (self.in_cell if _CELLS <= beyond else self.in_table if "table" in beyond else self.in_page)[-1]
+        if any(counts[tag] for tag in tags):
+            node = self.node
+            while node.parent is not None:
+                if node.tag in tags:
+                    return node
+                if node.tag in beyond:
+                    return None
+                node = node.parent
+        return None
+
+    def before_start(self, tag: str) -> None:
+        """Close what a start tag implies to have ended."""
+        for ended, beyond in IMPLIED_ENDS.get(tag, ()):
+            while (node := self.nearest(ended, beyond)) is not None:
+                self.leave(node)
+
+    def end(self, tag: str) -> None:
+        """Close what an end tag ends; one without a start tag in reach changes nothing."""
+        if tag in ARTICLE or tag == "table":
+            beyond = frozenset()
+        else:
+            beyond = frozenset(("table",)) if tag in _ROWS else _CELLS
+        node = self.nearest(frozenset((tag,)), beyond)
+        if node is not None:
+            self.leave(node)
 
 
 def parse(page: str) -> Node:
@@ -123,9 +175,10 @@ def parse(page: str) -> Node:
     A part left out is followed like any other element, so it ends where a
     browser would end it, but it isn't among its parent's parts.
     """
-    root = Node("body", None)
-    node, at = root, 0
+    root, at = Node("body", None), 0
+    open_elements = _Open(root)
     for m in TOKEN.finditer(page):
+        node = open_elements.node
         if m.start() > at and not node.left_out:
             node.parts.append(html.unescape(page[at : m.start()]))
         at = m.end()
@@ -133,15 +186,18 @@ def parse(page: str) -> Node:
         if not tag or tag in ("html", "body"):
             continue
         if m["end"]:
-            node = _after_end(node, tag)
+            open_elements.end(tag)
             continue
-        node = _before_start(node, tag)
-        child = Node(tag, node)
+        open_elements.before_start(tag)
+        node = open_elements.node
+        child, empty = Node(tag, node), tag in VOID or tag == "svg" and m["attributes"].endswith("/")
         if not node.left_out:
             child.left_out = tag not in VOID and _is_aside(tag, m["attributes"], node.in_article)
-            node.parts.append(" " if child.left_out else child)
-        if tag not in VOID:
-            node = child
+            gap = "" if tag == "svg" else " "
+            node.parts.append(gap if child.left_out else child)
+        if not empty:
+            open_elements.enter(child)
+    node = open_elements.node
     if at < len(page) and not node.left_out:
         node.parts.append(html.unescape(page[at:]))
     return root

@@ -10,6 +10,7 @@ anew and packed again, until the exchange saves nothing.
 
 from __future__ import annotations
 
+import logging
 import re
 import zlib
 from collections.abc import Iterator
@@ -27,6 +28,8 @@ from tokenizers import Tokenizer
 from painel.llm.vocabulary import BoundedCache
 from painel.session import run_dir
 
+log = logging.getLogger(__name__)
+
 GROUP_PIECES = 100_000
 
 
@@ -124,9 +127,11 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def least_bins(lengths: np.ndarray, capacity: int) -> int:
-    """Lower bound on the bins of any packing: the best of two families of dual-feasible functions."""
-    count = np.bincount(lengths, minlength=capacity + 1).astype(np.int64)
+def least_bins(count: np.ndarray, capacity: int) -> int:
+    """Lower bound on the bins of any packing: the best of two families of dual-feasible functions.
+
+    ``count`` holds the number of items of each length from 0 to ``capacity``.
+    """
     sizes = np.arange(capacity + 1)
     best = 0
     for cut in range(1, capacity // 2 + 1, max(1, capacity // 256)):
@@ -142,8 +147,12 @@ def least_bins(lengths: np.ndarray, capacity: int) -> int:
     return best
 
 
-def _pack_round(pieces: DataFrame, capacity: int, first_group: int, n_groups: int) -> DataFrame:
-    """Deal pieces evenly into groups and pack each; ``stays`` marks sequences that need no exchange."""
+def _pack_round(pieces: DataFrame, capacity: int, round_no: int, first_group: int, n_groups: int) -> DataFrame:
+    """Deal pieces into groups and pack each; ``stays`` marks sequences that need no exchange.
+
+    A piece's group and its place there follow from the row and the round, not
+    from how rows lie in the input, so the result can be repeated anywhere.
+    """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = [b for b in batches if len(b)]
@@ -154,7 +163,7 @@ def _pack_round(pieces: DataFrame, capacity: int, first_group: int, n_groups: in
         bins = best_fit_decreasing(lengths, capacity)
         filled = np.bincount(bins, weights=lengths).astype(np.int64)
         stays = filled == capacity
-        if len(filled) == least_bins(lengths, capacity):
+        if len(filled) == least_bins(np.bincount(lengths, minlength=capacity + 1), capacity):
             stays[:] = True
             stays[filled.argmin()] = filled.min() == capacity
         group["sequence_id"] = (first_group + TaskContext.get().partitionId() << 32) + bins
@@ -167,15 +176,18 @@ def _pack_round(pieces: DataFrame, capacity: int, first_group: int, n_groups: in
         yield group
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.repartition(n_groups).mapInPandas(pack, f"{schema}, sequence_id bigint, offset bigint, stays boolean")
+    dealt = pieces.repartition(n_groups, *pieces.columns, F.lit(round_no)).sortWithinPartitions(F.desc("length"), *pieces.columns)
+    return dealt.mapInPandas(pack, f"{schema}, sequence_id bigint, offset bigint, stays boolean")
 
 
-def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES, most_rounds: int | None = None) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: its place in a sequence of at most ``capacity`` tokens.
 
     ``pieces`` needs a column ``length`` of 1 to ``capacity``.  Every row is
-    placed once, repeated rows too.  Each round is written to the shared work
-    folder, so a lost executor costs no more than its own tasks.
+    placed once, repeated rows too.  Documents are exchanged until the
+    sequences are as few as the bound for all lengths together allows, until a
+    round saves nothing, or for ``most_rounds``.  Each round is written to the
+    shared work folder, so a lost executor costs no more than its own tasks.
     """
     spark, columns = pieces.sparkSession, pieces.columns
     folder = run_dir(spark, "packing")
@@ -185,19 +197,27 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) ->
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     left = written(pieces, "pieces")
-    placed, before, groups = None, None, 0
+    of_length = np.zeros(capacity + 1, np.int64)
+    for length, n in left.groupBy("length").count().collect():  # at most one row for each length
+        of_length[length] = n
+    n, fewest = int(of_length.sum()), least_bins(of_length, capacity)
+    placed, before, settled, groups = None, None, 0, 0
     for round_no in count():
-        n = left.count()
         n_groups = max(1, -(-n // group_pieces))
-        packed = written(_pack_round(left.select(columns), capacity, groups, n_groups), f"round-{round_no}")
+        packed = written(_pack_round(left.select(columns), capacity, round_no, groups, n_groups), f"round-{round_no}")
         groups += n_groups
-        used = packed.groupBy("stays").agg(F.count_if(F.col("offset") == 0).alias("n"))
-        bins = {row["stays"]: row["n"] for row in used.collect()}
-        if before is not None and sum(bins.values()) >= before:
-            return placed.unionByName(left.select(placed.columns))  # the exchange saved nothing: keep the earlier places
+        used = packed.groupBy("stays").agg(F.count_if(F.col("offset") == 0).alias("bins"), F.count("*").alias("n"))
+        used = {row["stays"]: row for row in used.collect()}
+        bins = sum(row["bins"] for row in used.values())
+        if before is not None and bins >= before:
+            bins = before  # the exchange saved nothing: keep the earlier places
+            break
         kept = packed.where("stays").select(*columns, "sequence_id", "offset")
         placed = kept if placed is None else placed.unionByName(kept)
-        left, before = packed.where("not stays"), bins.get(False, 0)
-        if n <= group_pieces or before <= 1:
+        left = packed.where("not stays")
+        if n <= group_pieces or settled + bins <= fewest or False not in used or round_no + 1 == most_rounds:
             break
+        settled += used[True]["bins"] if True in used else 0
+        before, n = used[False]["bins"], used[False]["n"]
+    log.info("%d sequences; no packing needs fewer than %d", settled + bins, fewest)
     return placed.unionByName(left.select(placed.columns))

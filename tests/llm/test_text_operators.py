@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -110,12 +111,16 @@ def test_packing_places_every_piece_once(documents, nothing):
     assert packing.pack(packing.token_pieces(nothing, content, 256), 256).count() == 0
 
 
-def test_packing_goes_on_while_the_exchange_saves(spark):
+def test_packing_saves_by_exchange_and_can_be_repeated(spark):
     lengths = np.random.default_rng(5).integers(20, 70, 3000).tolist()
-    pieces = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "id int, length int").repartition(4, "id")
-    packed = packing.pack(pieces, 100, group_pieces=10)
-    assert packed.select("sequence_id").distinct().count() < 1469  # as many as after four exchanges
-    assert packed.select("id").distinct().count() == packed.count() == 3000
+    pieces = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "id int, length int")
+    places = lambda df: sorted(tuple(r) for r in df.collect())
+    bins = lambda packed: len({r[2] for r in packed})
+    once = bins(places(packing.pack(pieces, 100, group_pieces=10, most_rounds=1)))
+    first, *others = (places(packing.pack(pieces.repartition(n), 100, group_pieces=10)) for n in (3, 4, 8))
+    assert packing.least_bins(np.bincount(lengths, minlength=101), 100) <= bins(first) < once
+    assert others == [first, first]
+    assert [r[0] for r in first] == list(range(3000))
 
 
 def test_bounds_never_exceed_a_packing():
@@ -124,8 +129,8 @@ def test_bounds_never_exceed_a_packing():
         lengths = rng.integers(low, high + 1, 400)
         used = packing.best_fit_decreasing(lengths, 100)
         assert np.bincount(used, weights=lengths).max() <= 100
-        assert packing.least_bins(lengths, 100) <= used.max() + 1
-    assert packing.least_bins(np.full(9, 51), 100) == 9 and packing.least_bins(np.full(9, 34), 100) == 5
+        assert packing.least_bins(np.bincount(lengths, minlength=101), 100) <= used.max() + 1
+    assert packing.least_bins(np.bincount(np.full(9, 51), minlength=101), 100) == 9 and packing.least_bins(np.bincount(np.full(9, 34), minlength=101), 100) == 5
 
 
 def test_secret_spans_and_ledger(spark, scratch):
@@ -243,6 +248,31 @@ def test_main_text():
     assert main_text.extract(bare) == ("Title " + "Some plain words. " * 20 + "More of them. " * 20).strip()
 
 
+@pytest.mark.parametrize(
+    "inside, text",
+    [
+        ('<h2 id="related-work">Related work</h2>', "Related work"),
+        ('<section id="social-policy">On policy</section>', "On policy"),
+        ('<div class="share-price">Up</div>', "Up"),
+        ('<p>See <a href="/item?id=comments" data-id="ad">the full item</a></p>', "See the full item"),
+        ('<p>Price <svg class="i"/> is low.</p>', "Price is low."),
+        ('<p>a<svg><path d="M0"/><title>icon</title></svg>b</p>', "ab"),
+        ('<p class="lead"">Lead</p>', "Lead"),
+        ('<div class="related-box">x</div><div id="comments">y</div><p class="ad banner">z</p>', ""),
+    ],
+)
+def test_labels_and_odd_tags_inside_an_article(inside, text):
+    page = f"<body><article><p>First.</p>{inside}<p>Last.</p></article></body>"
+    assert main_text.extract(page) == " ".join(filter(None, ["First.", text, "Last."]))
+
+
+def test_tags_that_close_nothing_cost_nothing():
+    before = time.process_time()
+    page = "<article><b><table><td>" + "<font>" * 50_000 + "</b></i>" * 50_000 + "text</table></article>"
+    assert main_text.extract(page) == "text"
+    assert time.process_time() - before < 10  # each of them walking all open tags would take minutes
+
+
 def test_main_text_after_parts_left_open():
     # Made-up pages whose notices and ads have no end tag.
     assert main_text.extract('<article><p class="notice">Note<p>First</p><p>Second</p></article>') == "First Second"
