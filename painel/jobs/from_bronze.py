@@ -17,7 +17,7 @@ from painel.plans.survey import silver as survey_silver
 from painel.schemas import LANDED_CELLS, LANDED_CONTRACTS, LANDED_MOVEMENTS
 from painel.session import job_dir, run_dir
 from painel.sources.landing import FAILED, LandingResult, committed_attempts, read_landed
-from painel.sources.sinks import materialize, write_csv
+from painel.sources.sinks import materialize, write_csv, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -81,14 +81,19 @@ def labour_run_from_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
         ledger.append(("bronze", source, n_rows, f"{bronze}/{source}"))
 
     def build(layer: str, plans: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame | Exception]:
-        tasks = [(name, lambda name=name: materialize(spark, plans[name](), f"{run}/{layer}/{name}")) for name in plans]
-        tables = run_side_by_side(tasks)
-        for name, table in tables.items():
-            if isinstance(table, Exception):
-                log.error("%s table %s could not be built: %s", layer, name, table)
+        def write(name: str) -> tuple[int, DataFrame]:
+            rows, path = plans[name](), f"{run}/{layer}/{name}"
+            return write_parquet(rows, path), spark.read.schema(rows.schema).parquet(path)
+
+        tables: dict[str, DataFrame | Exception] = {}
+        for name, result in run_side_by_side([(name, lambda name=name: write(name)) for name in plans]).items():
+            if isinstance(result, Exception):
+                log.error("%s table %s could not be built: %s", layer, name, result)
                 ledger.append((layer, name, None, None))
+                tables[name] = result
             else:
-                ledger.append((layer, name, table.count(), f"{run}/{layer}/{name}"))
+                n_rows, tables[name] = result
+                ledger.append((layer, name, n_rows, f"{run}/{layer}/{name}"))
         return tables
 
     silver = build(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from painel.codes import FEMALE, MALE
 from painel.functions.numbers import gap_pct, round_half_even
+from painel.operators.join import join_dimension
 from painel.plans.labour.gold import BALANCE_KEYS
 from painel.plans.survey.gold import WAGE_TABLE
 
@@ -140,8 +141,10 @@ def source_coverage(
             .withColumn("source", F.lit(source))
         )
 
-    survey = _quarterly(silver_survey.where(F.col("tabela_id") == WAGE_TABLE)).join(
-        F.broadcast(states.select("uf_cod", F.col("sigla").alias("sigla_uf"))), "uf_cod"
+    survey = join_dimension(
+        _quarterly(silver_survey.where(F.col("tabela_id") == WAGE_TABLE)),
+        states.select("uf_cod", F.col("sigla").alias("sigla_uf")),
+        "uf_cod",
     )
     found = reduce(
         DataFrame.unionByName,

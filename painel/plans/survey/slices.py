@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from painel.codes import (
@@ -116,10 +116,11 @@ def census_slice(payloads: DataFrame, with_header: bool = False) -> DataFrame:
     keyed = _cells_with_keys(payloads.where(F.col("tabela_id").isin(CENSUS_TABLES)))
     data = F.slice(F.col("rows"), 2, F.greatest(F.size("rows") - 1, F.lit(0)))
     has_state = F.exists(data, lambda c: F.try_element_at(c, F.lit("NC")) == STATE_LEVEL)
-    # The level is chosen per table, across its payloads (one row per payload,
-    # so this window runs over a handful of rows per table).
-    table_has_state = F.max(has_state.cast("int")).over(Window.partitionBy("tabela_id")) == 1
-    keyed = keyed.withColumn("_level", F.when(table_has_state, STATE_LEVEL).otherwise(NATIONAL_LEVEL))
+    # The level is chosen per table, across its payloads.  Only one flag a payload
+    # leaves its task; the parsed cells stay where they are.
+    level = F.when(F.max(has_state), STATE_LEVEL).otherwise(NATIONAL_LEVEL)
+    levels = keyed.groupBy("tabela_id").agg(level.alias("_level"))
+    keyed = join_dimension(keyed, levels, "tabela_id", row_bound=len(CENSUS_TABLES))
 
     def wanted(c: Column) -> Column:
         return F.coalesce(

@@ -97,7 +97,8 @@ def maintain_employment_balance(
         changed = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
         changed.write.mode("overwrite").parquet(f"{output_dir}/batch-{batch_id}")
         if (batch_id + 1) % snapshot_every == 0:
-            whole = latest_balance(batch.sparkSession, output_dir, batch.schema)
+            # From earlier snapshots only: a stopped run may have left this one, which is about to be replaced.
+            whole = latest_balance(batch.sparkSession, output_dir, batch.schema, before=batch_id)
             whole.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
                 f"{output_dir}/snapshot-{batch_id}"
             )
@@ -111,14 +112,14 @@ def maintain_employment_balance(
     return writer.start()
 
 
-def latest_balance(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
+def latest_balance(spark: SparkSession, output_dir: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """The current balance: the latest written row of every group.
 
-    One aggregation over the changed groups written so far (``max_by`` on the
+    With ``before``, snapshots of that batch and later ones aren't used.  One aggregation over the changed groups written so far (``max_by`` on the
     batch id), so its size follows the number of updates, not of input rows.
     """
     snapshots = _written(spark, output_dir, "snapshot")
-    newest = max(snapshots, default=-1)
+    newest = max((batch_id for batch_id in snapshots if before is None or batch_id < before), default=-1)
     batches = [path for batch_id, path in _written(spark, output_dir, "batch").items() if batch_id > newest]
     if newest >= 0:
         batches.append(snapshots[newest])

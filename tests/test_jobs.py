@@ -287,6 +287,21 @@ def test_failed_batch_write_stops_the_balance_and_is_made_up_on_restart(spark, s
     assert os.path.exists(f"{out}/snapshot-0/_SUCCESS")
 
 
+def test_balance_stopped_after_a_snapshot_resumes_at_once(spark, scratch):
+    # Made-up hires landed in two steps; the second batch's progress record is lost, as if the run had stopped before it.
+    row = lambda month: (2024, month, "PR", 1, 30, 7, "411005", "4711302", 10, 1, 1500.0, 202401, dt.datetime(2024, 2, 1))
+    source, out, checkpoint = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    run = lambda: maintain_employment_balance(spark, source, out, checkpoint, snapshot_every=1).awaitTermination()
+    for month in (1, 2):
+        spark.createDataFrame([row(month)], JOB_MOVEMENTS).coalesce(1).write.mode("append").parquet(source)
+        run()
+    for name in ("1", ".1.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")
+    run()
+    schema = gold.employment_balance(silver.normalize_movements(spark.createDataFrame([row(1)], JOB_MOVEMENTS))).schema
+    assert sorted((r["mes"], r["admissoes"]) for r in latest_balance(spark, out, schema).collect()) == [(1, 1), (2, 1)]
+
+
 def test_warehouse_load_replaces_tables_of_a_forgotten_catalog(spark):
     base = f"{data_root()}/odd"
     first = publish.revenue_warehouse_load(spark, base, "arrecadacao_test").collect()
