@@ -201,5 +201,5 @@ def encode_documents(documents: DataFrame, tokenizer_json: str, key: str = "doc_
 
 
 def decode_documents(encoded: DataFrame, tokenizer_json: str, ids: str | Column = "ids") -> DataFrame:
-    """``encoded`` with a column ``decoded``, the text of its ids."""
-    return encoded.select("*", decoder(encoded, tokenizer_json)(ids).alias("decoded"))
+    """``encoded`` with a column ``decoded``, the text of its ids, in place of any it has."""
+    return encoded.withColumn("decoded", decoder(encoded, tokenizer_json)(ids))

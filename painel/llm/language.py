@@ -14,6 +14,9 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from painel.session import run_dir
+from painel.sources.sinks import materialize
+
 #: Most documents of each language in the training sample, and characters of each document.
 SAMPLE_DOCUMENTS = 100
 SAMPLE_CHARS = 1_000
@@ -32,20 +35,16 @@ def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
     Rows without key, text or language are left out.  Documents are sampled by
     the hash of their key, so the sample doesn't depend on the order of rows.
     """
-    rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    languages = rows.select("lang").distinct().count()
+    beginning = F.substring(text, 1, SAMPLE_CHARS).alias("text")
+    rows = labelled.select(F.col(key).alias("key"), beginning, F.col(lang).alias("lang")).dropna()
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key", "text")
+    first = rows.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= SAMPLE_DOCUMENTS)
+    # Written, so that the labelled texts are read once, before the languages are counted.
+    sample = materialize(labelled.sparkSession, first, f"{run_dir(labelled.sparkSession, 'language')}/sample")
+    languages = sample.where("n = 1").count()
     documents = max(1, min(SAMPLE_DOCUMENTS, ALL_DOCUMENTS // max(languages, 1)))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
-    chosen = (
-        rows.select("lang", "key", F.row_number().over(by_hash).alias("n"))
-        .where(F.col("n") <= documents)
-        .select("key")
-        .distinct()
-    )
-    keys = [r["key"] for r in chosen.collect()]
-    sample = rows.where(F.col("key").isin(keys)).select("lang", "key", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
     texts: dict[str, list[str]] = {}
-    for row in sample.dropDuplicates(["lang", "key"]).orderBy("lang", "key").collect():
+    for row in sample.where(F.col("n") <= documents).dropDuplicates(["lang", "key"]).orderBy("lang", "key").collect():
         texts.setdefault(row["lang"], []).append(row["text"])
     return {name: "\n".join(parts).lower().encode() for name, parts in texts.items()}
 
@@ -81,7 +80,8 @@ def identify(
 
     Whole texts are compressed, piece by piece.  A null text, or one without a
     letter, is ``und`` and not accepted; neither is a margin below
-    ``min_margin``.  Equal sizes go to the language first by name.
+    ``min_margin``.  Equal sizes go to the language first by name.  A column
+    ``language`` of the input is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(dictionaries)
 
@@ -99,4 +99,4 @@ def identify(
                 ["name", "score", "accepted"],
             )
 
-    return documents.select("*", language(text).alias("language"))
+    return documents.withColumn("language", language(text))

@@ -296,11 +296,11 @@ def extract(page: str | None) -> str:
 
 
 def extract_pages(pages: DataFrame, page: str = "html") -> DataFrame:
-    """``pages`` with a column ``main_text``; a null or empty page has an empty one."""
+    """``pages`` with a column ``main_text``, in place of any it has; a null or empty page has an empty one."""
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array((extract(p.as_py()) for p in batch), pa.string())
 
-    return pages.select("*", text(page).alias("main_text"))
+    return pages.withColumn("main_text", text(page))

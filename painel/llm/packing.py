@@ -184,11 +184,13 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES, mos
     """``pieces`` with ``sequence_id`` and ``offset``: its place in a sequence of at most ``capacity`` tokens.
 
     ``pieces`` needs a column ``length`` of 1 to ``capacity``.  Every row is
-    placed once, repeated rows too.  Documents are exchanged until the
+    placed once, repeated rows too; columns of its own that are named like the new
+    ones are replaced.  Documents are exchanged until the
     sequences are as few as the bound for all lengths together allows, until a
     round saves nothing, or for ``most_rounds``.  Each round is written to the
     shared work folder, so a lost executor costs no more than its own tasks.
     """
+    pieces = pieces.drop("sequence_id", "offset", "stays")
     spark, columns = pieces.sparkSession, pieces.columns
     folder = run_dir(spark, "packing")
 

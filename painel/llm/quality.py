@@ -16,7 +16,7 @@ from painel.llm.columns import BLANKS, bind, words_of
 
 SYMBOLS = "#*$%&|<>"
 
-#: Very frequent function words by language; texts in others needn't hold any.
+#: Very frequent function words by language; texts in others, or without a label, needn't hold any.
 STOP_WORDS = {
     "en": "a an and are as at be by for from in is it of on or that the this to was with",
     "fr": "au avec dans de des du elle en est et il la le les ne par pas pour que qui sur un une",
@@ -125,11 +125,11 @@ def measures(text: Column) -> Column:
 
 
 def _has_stop_words(documents: DataFrame, lang: str) -> Column:
-    """Whether the stop-word limit applies: to listed languages and to texts without a label."""
+    """Whether the stop-word limit applies: only where a label tells that the language has a list."""
     if lang not in documents.columns:
-        return F.lit(True)
+        return F.lit(False)
     label = F.lower(F.regexp_extract(F.col(lang).cast("string"), "^[A-Za-z]*", 0))
-    return F.coalesce(label.isin("", *STOP_WORDS), F.lit(True))
+    return F.coalesce(label.isin(*STOP_WORDS), F.lit(False))
 
 
 def passes(measured: Column, rules: Iterable[Rule], has_stop_words: Column) -> Column:

@@ -147,7 +147,7 @@ def _split(places: DataFrame, max_bits: int, place_rows: int) -> DataFrame:
                 for j, m in enumerate(masks)
             )
         )
-        places = places.join(F.broadcast(crowded), "place", "left").select(
+        places = places.join(crowded, "place", "left").select(
             "fingerprint", "distances", F.explode(F.when(F.col("crowded"), parts).otherwise(F.array("place"))).alias("place")
         )
         start = first if level == 0 else first + sets * start
@@ -210,7 +210,8 @@ def _linked(places: DataFrame, max_bits: int) -> DataFrame:
         if held:
             yield linked(pa.Table.from_batches(held))
 
-    return places.repartition("place").sortWithinPartitions("place").mapInArrow(join, "a bigint, b bigint")
+    # The least fingerprint of a group becomes its root in every place, so no other one gathers links.
+    return places.repartition("place").sortWithinPartitions("place", "fingerprint").mapInArrow(join, "a bigint, b bigint")
 
 
 def near_duplicates(

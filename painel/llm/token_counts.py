@@ -26,6 +26,8 @@ from painel.llm.vocabulary import BoundedCache
 
 #: Occurrences gathered before they are handed on, which bounds a task's memory.
 OCCURRENCES = 2_000_000
+#: Tasks among which the occurrences of one pre-token are dealt.
+TASKS_PER_PRE_TOKEN = 8
 
 
 class PieceCounter:
@@ -127,7 +129,9 @@ def count_tokens(documents: DataFrame, tokenizer_json: str, key: str = "doc_id",
         for batch in pre_tokens:
             yield pa.array([0 if t is None else known[t] for t in batch.to_pylist()], pa.int32())
 
-    met = rows.mapInArrow(occurrences, schema).repartition(F.coalesce("pre_token", F.col("row").cast("string")))
+    # Lots of a common pre-token go to several tasks, each of which counts its pieces once.
+    lot = F.pmod(F.hash("row"), F.lit(TASKS_PER_PRE_TOKEN))
+    met = rows.mapInArrow(occurrences, schema).repartition(F.coalesce("pre_token", F.col("row").cast("string")), lot)
     counted = met.select("row", "at", "key", "n_bytes", "n_whole", pieces("pre_token").alias("pieces"))
     return (
         counted.select("row", "key", "n_bytes", "n_whole", "pieces", F.explode("at").alias("at"))

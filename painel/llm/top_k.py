@@ -39,6 +39,8 @@ def _tiles(vectors: DataFrame, rows: int, name: str) -> DataFrame:
 
     def tile(parts: list[pd.DataFrame]) -> pd.DataFrame:
         whole = pd.concat(parts)
+        if whole["vector"].str.len().nunique() > 1:
+            raise ValueError("vectors of different lengths")
         return pd.DataFrame({f"{name}_ids": [whole["id"].to_numpy()], name: [np.concatenate(whole["vector"].to_numpy())]})
 
     return vectors.mapInPandas(pack, f"{name}_ids array<bigint>, {name} array<bigint>")
@@ -80,21 +82,30 @@ def best_of_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ti
     return pd.concat(found)
 
 
+def merge_best(lists: list[pd.DataFrame], k: int) -> pd.DataFrame:
+    """The ``k`` best rows of each query over several lists, ties to smaller ids."""
+    ranked = pd.concat(lists).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    return ranked.groupby("query_id", sort=False).head(k)
+
+
 def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` candidates of highest inner product.
 
-    Both inputs hold ``id`` and ``vector array<bigint>`` of one length; rows
-    with null in either take no part.  A query never finds its own id.  With
+    Both inputs hold ``id`` and ``vector array<bigint>`` of one length, else the
+    job fails; rows with null in either take no part.  A query never finds its own id.  With
     fewer candidates than ``k``, all are returned.  An id stands for one vector:
     repeated rows count once, and of several vectors the least is used.
     """
     spark, folder = queries.sparkSession, run_dir(queries.sparkSession, "top-k")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A task merges the lists of its tiles, so it passes on k rows a query however many tiles it gets.
+        best: dict[int, pd.DataFrame] = {}
         for batch in batches:
-            for no, q_ids, q, ids, c in batch[["no", "query_ids", "query", "cand_ids", "cand"]].itertuples(index=False):
+            for block, q_ids, q, ids, c in batch[["block", "query_ids", "query", "cand_ids", "cand"]].itertuples(index=False):
                 found = best_of_tile(q_ids, q.reshape(len(q_ids), -1), ids, c.reshape(len(ids), -1), k)
-                yield found.assign(no=no)
+                best[block] = merge_best([best[block], found], k) if block in best else found
+        yield from best.values()
 
     def tiled(vectors: DataFrame, rows: int, name: str) -> DataFrame:
         known = vectors.where("id is not null and vector is not null").groupBy("id").agg(F.min("vector").alias("vector"))
@@ -102,11 +113,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         tiles.write.parquet(f"{folder}/{name}")
         return spark.read.schema(tiles.schema).parquet(f"{folder}/{name}")
 
-    blocks = tiled(queries, QUERY_ROWS, "query")
-    tiles = tiled(candidates, TILE_ROWS, "cand").withColumn("no", F.monotonically_increasing_id())
+    blocks = tiled(queries, QUERY_ROWS, "query").withColumn("block", F.monotonically_increasing_id())
+    tiles = tiled(candidates, TILE_ROWS, "cand")
     # Rows here are whole tiles: this pairs each block of queries with each tile, not row with row.
-    lists = blocks.crossJoin(tiles).mapInPandas(search, "query_id bigint, vec_id bigint, score bigint, no bigint")
+    lists = blocks.crossJoin(tiles).mapInPandas(search, "query_id bigint, vec_id bigint, score bigint")
     best = lambda *group: F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), "vec_id"))
-    branch = F.pmod(F.hash("no"), F.lit(FAN_IN))
+    branch = F.pmod(F.hash("vec_id"), F.lit(FAN_IN))
     merged = lists.withColumn("branch", branch).withColumn("rank", best("query_id", "branch")).where(F.col("rank") <= k)
     return merged.withColumn("rank", best("query_id")).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

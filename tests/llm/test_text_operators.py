@@ -65,8 +65,8 @@ def test_stop_words_are_asked_of_listed_languages_only(spark):
     # Made-up texts without any listed word.
     text = " ".join(f"slowo{i}" for i in range(80))
     docs = spark.createDataFrame([(1, text, "pl"), (2, text, "en-GB"), (3, text, None), (4, "x", "pl")], "doc_id int, text string, lang string")
-    assert [r["doc_id"] for r in quality.keep_good(docs).collect()] == [1]
-    assert [r["doc_id"] for r in quality.assess(docs).where("kept").collect()] == [1]
+    assert [r["doc_id"] for r in quality.keep_good(docs).collect()] == [1, 3]
+    assert [r["doc_id"] for r in quality.assess(docs).where("kept").collect()] == [1, 3]
 
 
 def test_transducer_equals_the_library():
@@ -229,6 +229,8 @@ def test_top_k(spark):
         expected += [(i, n + 1, j, int(scores[j])) for n, j in enumerate(best)]
     assert got == expected
     assert top_k(df.limit(0), df, 5).count() == 0
+    with pytest.raises(Exception, match="different lengths"):
+        top_k(df, df.union(spark.createDataFrame([(5000, [1] * 9)], df.schema)), 5).count()
     few = df.where("id < 3")
     assert top_k(few, few, 5).count() == 6
 
@@ -309,7 +311,7 @@ def test_language(spark):
     dictionaries = language.learn(labelled)
     assert sorted(dictionaries) == ["aa", "bb"]
     asked = spark.createDataFrame([(text("aa", 50), "aa"), (text("bb", 5000), "bb"), (None, "und"), ("", "und"), ("12 !", "und")], "text string, language string")
-    asked = asked.withColumnRenamed("language", "wanted")
+    asked = asked.withColumn("wanted", F.col("language"))
     for r in language.identify(asked, dictionaries).collect():
         assert r["language"]["name"] == r["wanted"] and 0 <= r["language"]["score"] <= 1
         assert r["language"]["accepted"] == (r["wanted"] != "und")
