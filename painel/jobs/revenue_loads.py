@@ -71,10 +71,12 @@ def load_location_history(
     """
     root = target or job_dir(spark, "location-history", base_dir)
     scanned = scan_revenue(read_table(spark, base_dir, "revenue_wide"), read_table(spark, base_dir, "state_directory"))
+    run = f"run-{uuid.uuid4().hex[:16]}"
+    states = materialize(spark, scanned.select("sigla_uf").distinct().coalesce(1), f"{root}/states/{run}")
     for valid_from, delivery in sorted(deliveries, key=lambda d: d[0]):
-        apply_location_delivery(spark, root, scanned, delivery, valid_from)
+        apply_location_delivery(spark, root, states, delivery, valid_from)
     versions = stored_versions(spark, root)
-    fact = materialize(spark, history.versioned_fact(scanned, versions), f"{root}/fato_arrecadacao/run-{uuid.uuid4().hex[:16]}")
+    fact = materialize(spark, history.versioned_fact(scanned, versions), f"{root}/fato_arrecadacao/{run}")
     return history.version_totals(versions, fact)
 
 
@@ -123,7 +125,7 @@ def load_revenue_months(
     same = lambda month: month in before and before[month]["digest"] == current[month]["digest"]
     changed = [month for month in sorted(current) if not same(month)]
     if changed:
-        results = write_together(spark, f"{root}/fato_arrecadacao", lambda: fact(known), "SK_Tempo", changed)
+        results = write_together(spark, f"{root}/fato_arrecadacao", lambda: fact(known), "SK_Tempo", changed, gather=True)
         failed = [r.partition for r in results if r.status == FAILED]
         if failed:
             raise RuntimeError(f"could not load {', '.join(failed)}")

@@ -139,11 +139,13 @@ def land_partitions(
 
 
 def write_together(
-    spark: SparkSession, root: str, build: Callable[[], DataFrame], column: str, values: list[int]
+    spark: SparkSession, root: str, build: Callable[[], DataFrame], column: str, values: list[int], gather: bool = False
 ) -> list[LandingResult]:
     """Land one partition for each of ``values`` of ``column``, in place of earlier rows.
 
-    All come from one read of the source and one write.  If that fails, each is
+    All come from one read of the source and one write.  With ``gather``, rows
+    of a partition are brought together first, which keeps many small partitions
+    from ending up in many tiny files.  If the write fails, each is
     landed on its own, so that one bad partition doesn't stop the others.
     """
     names = {value: f"{column}={value}" for value in values}
@@ -155,6 +157,8 @@ def write_together(
         counts = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         counted = rows.observe(counts, *(F.count_if(F.col(column) == value).alias(name) for value, name in names.items()))
         together = counted.withColumn(f"{TOGETHER}{column}", F.col(column))
+        if gather:
+            together = together.hint("rebalance", f"{TOGETHER}{column}")
         together.write.partitionBy(f"{TOGETHER}{column}").parquet(target)
         written = counts.get
         return [
