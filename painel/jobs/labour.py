@@ -16,7 +16,7 @@ from painel.codes import DEFAULT_STATES
 from painel.jobs.landing import landed_name
 from painel.operators.quality import require_path
 from painel.operators.sample import limit_per_group
-from painel.plans.labour import distribution, explore, gold, revisions, silver
+from painel.plans.labour import distribution, explore, gold, hiring, occupation, revisions, silver
 from painel.plans.survey.gold import female_share_by_education
 from painel.schemas import LANDED_CONTRACTS, LANDED_MOVEMENTS, MOVEMENT_COLUMNS
 from painel.sources.landing import read_landed
@@ -93,6 +93,11 @@ def hiring_wage_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold.hiring_wage_gap(silver_movements(spark, base_dir))
 
 
+def hiring_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly hires by sector and in total: trend, seasonal factor and seasonally adjusted hires."""
+    return hiring.hiring_seasonality(silver_movements(spark, base_dir))
+
+
 def late_declaration_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of job-flow rows declared after their movement month, by state and month."""
     return gold.late_declaration_share(_source(spark, base_dir, "job_movements"))
@@ -108,6 +113,16 @@ def occupation_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(spark, out, f"{run_dir(spark, 'gold')}/occupation_distribution")
 
 
+def occupation_gap_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gender pay gap of each occupation in its first and last year, and the change between them."""
+    return occupation.occupation_gap_trend(silver_jobs(spark, base_dir))
+
+
+def occupation_segregation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far men and women work in different occupations, and its part in the pay gap, by state and year."""
+    return occupation.occupation_segregation(silver_jobs(spark, base_dir))
+
+
 def wage_gap_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the sector wage-gap Gold table and return it."""
     out = gold.wage_gap_by_sector(silver_jobs(spark, base_dir))

@@ -95,11 +95,14 @@ def annual_balance(balance: DataFrame) -> DataFrame:
     )
 
 
+def contracts_with_occupation(silver_jobs: DataFrame) -> DataFrame:
+    """Contracts with a state, pay, a known sex and an occupation code."""
+    return silver_jobs.where(_filled("sigla_uf", "valor_remuneracao_media", "sexo") & _text_filled("cbo_2002"))
+
+
 def occupation_distribution(silver_jobs: DataFrame) -> DataFrame:
     """Per year, state, occupation and sex: contracts, mean pay and the sex's share."""
-    rows = silver_jobs.where(
-        _filled("sigla_uf", "valor_remuneracao_media", "sexo") & _text_filled("cbo_2002")
-    )
+    rows = contracts_with_occupation(silver_jobs)
     out = sex_breakdown(rows, ["ano", "sigla_uf", "cbo_2002"], "sexo", "valor_remuneracao_media")
     return out.select(
         "ano", "sigla_uf", "cbo_2002", "sexo", "n_vinculos", "salario_medio", "total_vinculos", "share_pct"

@@ -2,54 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from painel.operators.aggregate import sum_or_zero
-
-TOTAL = "TOTAL"
+from painel.operators.seasonal import TOTAL, every_month, month_number, seasonal_parts
 
 
 def monthly_series(star: DataFrame) -> DataFrame:
     """``descricao, month, valor``: revenue by tax and in total, for every month from a series' first to its last.
 
-    ``month`` counts months from year 0.  A month without rows has a null value.
+    A month without rows has a null value.
     """
     per_tax = star.groupBy("descricao", "ano", "mes").agg(sum_or_zero("valor").alias("valor"))
     held = (
-        per_tax.select(F.explode(F.array("descricao", F.lit(TOTAL))).alias("descricao"), (F.col("ano") * 12 + F.col("mes") - 1).alias("held"), "valor")
-        .groupBy("descricao", "held")
+        per_tax.select(F.explode(F.array("descricao", F.lit(TOTAL))).alias("descricao"), month_number().alias("month"), "valor")
+        .groupBy("descricao", "month")
         .agg(F.sum("valor").alias("valor"))
     )
-    following = F.lead("held").over(Window.partitionBy("descricao").orderBy("held"))
-    filled = held.withColumn("until", F.coalesce(following - 1, "held"))
-    return filled.select("descricao", F.explode(F.sequence("held", "until")).alias("month"), "held", "valor").select(
-        "descricao", "month", F.when(F.col("month") == F.col("held"), F.col("valor")).alias("valor")
-    )
+    return every_month(held, "descricao", "valor")
 
 
 def seasonal_adjustment(star: DataFrame) -> DataFrame:
-    """Each month's revenue with its trend, its calendar month's seasonal factor and the value without season.
-
-    The trend is a centred average over twelve months.  A factor is the mean
-    ratio of value to trend in a calendar month, scaled so that the twelve
-    average 1.  All windows run over sums by month, one series at a time.
-    """
-    in_order = Window.partitionBy("descricao").orderBy("month")
-    near = lambda months: in_order.rowsBetween(-months, months)
-    ends = F.lag("valor", 6).over(in_order) + F.lead("valor", 6).over(in_order)
-    whole = F.count("valor").over(near(6)) == 13
-    series = monthly_series(star).select(
-        "descricao",
-        F.floor(F.col("month") / 12).cast("int").alias("ano"),
-        (F.col("month") % 12 + 1).cast("int").alias("mes"),
-        "valor",
-        F.when(whole, (ends / 2 + F.sum("valor").over(near(5))) / 12).alias("tendencia"),
-    )
-    by_month = series.groupBy("descricao", "mes").agg(F.avg(F.try_divide("valor", "tendencia")).alias("ratio"))
-    year = Window.partitionBy("descricao")
-    factor = F.when(F.count("ratio").over(year) == 12, F.try_divide(F.col("ratio"), F.avg("ratio").over(year)))
-    factors = by_month.select("descricao", "mes", factor.alias("fator_sazonal"))
-    return series.join(factors, ["descricao", "mes"]).select(
-        "descricao", "ano", "mes", "valor", "tendencia", "fator_sazonal", F.try_divide("valor", "fator_sazonal").alias("ajustado")
-    )
+    """Each month's revenue with its trend, seasonal factor and seasonally adjusted value."""
+    return seasonal_parts(monthly_series(star), "descricao", "valor")

@@ -85,3 +85,25 @@ def survey_rows(base_dir: str) -> list[tuple]:
                 SEX.get(get("sexo_cod")), get("variavel_cod"), get("instrucao_cod"), number(get("valor")),
             ))
     return out
+
+
+def census_rows(base_dir: str, tables: list[str]) -> list[tuple]:
+    """Cells of 2022 by sex: a table's states if it has any, else the country."""
+    census = [p for p in payloads(base_dir) if p["tabela_id"] in tables]
+    with_states = {p["tabela_id"] for p in census for cell in p["rows"][1:] if cell.get("NC") == "3"}
+    out = []
+    for p in census:
+        header, *cells = p["rows"]
+        r = roles(header)
+        names = {key: text for key, text in header.items() if re.fullmatch(r"D\d+N", key)}
+        own = sorted((text, key) for key, text in names.items() if not {key, key[:-1] + "C"} & set(r.values()))
+        for cell in cells:
+            get = lambda role: cell.get(r.get(role))
+            if cell.get("NC") != ("3" if p["tabela_id"] in with_states else "1") or get("sexo_cod") not in SEX or to_int(get("periodo")) != 2022:
+                continue
+            classes = tuple((text, cell.get(key[:-1] + "C"), cell.get(key)) for text, key in own)
+            out.append((
+                p["tabela_id"], to_int(get("uf_cod")), get("uf_nome"), 2022, SEX[get("sexo_cod")], get("variavel_cod"),
+                get("variavel_nome"), cell.get("MN"), classes, number(get("valor")),
+            ))
+    return out

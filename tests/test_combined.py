@@ -1,14 +1,22 @@
 """Landed data to reports, and reports over several labour sources."""
 
+from collections import Counter
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from painel.codes import CENSUS_TABLES
 from painel.jobs import combined as jobs
 from painel.jobs import from_bronze, labour, landing, survey
 from painel.plans.labour import combined, gold
 from painel.plans.survey.slices import survey_slice
+from painel.session import job_dir
+from painel.sources.sinks import read_csv
 from painel.sources.tables import read_table
+from tests.oracle import assert_same_rows
+from tests.survey_reference import census_rows
 
 
 def same_rows(a, b):
@@ -27,14 +35,15 @@ def test_landed_survey_equals_source_cells_of_the_slice(spark, dataset, request)
     assert same_rows(from_bronze.survey_silver_from_bronze(spark, base), expected)
 
 
-def test_census_cells_carry_their_own_classes(spark, sf001):
-    rows = from_bronze.census_by_state_sex(spark, sf001)
-    names = rows.select("tabela_id", F.transform("classes", lambda c: c["classe"]).alias("names")).distinct()
-    assert {(r["tabela_id"], *r["names"]) for r in names.collect()} == {
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_census_cells_carry_their_own_classes(spark, dataset, request):
+    base = request.getfixturevalue(dataset)
+    rows = from_bronze.census_by_state_sex(spark, base).collect()
+    found = Counter((*r[:8], tuple(tuple(c) for c in r["classes"]), r["valor"]) for r in rows)
+    assert found == Counter(census_rows(base, CENSUS_TABLES))
+    assert {(r["tabela_id"], *(c["classe"] for c in r["classes"])) for r in rows} == {
         ("10264", "Grupo de idade"), ("10266", "Cor ou raça"), ("10268", "Situação do domicílio"),
     }
-    assert rows.where("periodo <> 2022 or sexo is null or variavel_nome is null or unidade is null").isEmpty()
-    assert rows.where(F.exists("classes", lambda c: c["categoria"].isNull() | c["categoria_cod"].isNull())).isEmpty()
 
 
 def test_run_from_landed_data_equals_reports_on_the_same_states(spark, sf001):
@@ -47,6 +56,14 @@ def test_run_from_landed_data_equals_reports_on_the_same_states(spark, sf001):
     assert got["gold", "wage_gap_by_sector"] == sectors.count()
     assert got["bronze", "pnad"] == got["silver", "survey_silver_from_bronze"]
     assert got["bronze", "censo"] == got["silver", "census_by_state_sex"]
+    ledger = read_csv(
+        spark, f"{job_dir(spark, 'labour-from-bronze', sf001)}/_ledger",
+        StructType.fromDDL("layer string, dataset string, n_rows bigint, path string"),
+    )
+    paths = {r["dataset"]: r["path"] for r in ledger.collect()}
+    for name, expected in (("employment_balance", balance), ("wage_gap_by_sector", sectors)):
+        written = spark.read.parquet(paths[name]).select(expected.columns).collect()
+        assert_same_rows([tuple(r) for r in written], [tuple(r) for r in expected.collect()], name)
     again = from_bronze.labour_run_from_bronze(spark, sf001)
     assert {(r["layer"], r["dataset"]): r["n_rows"] for r in again.collect()} == got
 
