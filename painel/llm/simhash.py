@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from painel.llm.components import connected_components
+from painel.llm.components import connected_components, with_least
 from painel.session import run_dir
 
 SEED = 42
@@ -233,8 +233,7 @@ def near_duplicates(
     rooted = firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_key", F.coalesce("root", "fingerprint").alias("root")
     )
-    least = rooted.groupBy("root").agg(F.min("first_key").alias("component_id"))
-    named = rooted.join(least, "root").select("fingerprint", "component_id")
+    named = with_least(rooted, "root", "first_key", "component_id").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select(key, "fingerprint", "component_id")
 
 

@@ -193,6 +193,20 @@ def test_near_duplicates(spark, documents, nothing):
     assert simhash.near_duplicates(nothing, 3, 3).count() == 0
 
 
+def test_components_of_a_hub_with_most_links(spark):
+    from painel.llm.components import connected_components, with_least
+
+    # One node holds most links; beside it are a chain, a link to itself and a repeated link.
+    edges = [(n, 500) for n in range(1000)] + [(n, n + 1) for n in range(2000, 2040)] + [(3000, 3000), (2000, 2001)]
+    links = spark.createDataFrame(edges, "a bigint, b bigint")
+    roots = {r["node"]: r["root"] for r in connected_components(links).collect()}
+    assert roots == {n: 0 for n in range(1000)} | {n: 2000 for n in range(2000, 2041)}
+    rows = links.union(spark.createDataFrame([(7000, None), (None, 1)], links.schema))
+    least = with_least(rows, "b", "a", "least")
+    assert least.count() == len(edges) + 1
+    assert {(r["b"], r["least"]) for r in least.collect()} == {(500, 0), (3000, 3000), (1, None)} | {(n, n - 1) for n in range(2001, 2041)}
+
+
 @pytest.mark.parametrize("place_rows", [simhash.PLACE_ROWS, 60])
 def test_links_connect_what_brute_force_connects(spark, place_rows):
     from painel.llm.components import connected_components
