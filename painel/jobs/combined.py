@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from painel.codes import DEFAULT_FIRST_YEAR, DEFAULT_LAST_YEAR
 from painel.jobs.labour import silver_jobs, silver_movements
 from painel.operators.profile import describe_columns
-from painel.plans.labour import combined
+from painel.plans.labour import combined, turnover
 from painel.plans.labour.silver import active_contracts
 from painel.plans.survey.gold import WAGE_TABLE
 from painel.plans.survey.silver import normalize_survey
@@ -41,6 +41,14 @@ def job_stock_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return combined.job_stock_series(stock, flows)
 
 
+def job_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly hires and separations by state and sector, relative to the jobs at the start of the month."""
+    folder = run_dir(spark, "turnover")
+    stock = materialize(spark, turnover.sector_stock(silver_jobs(spark, base_dir)), f"{folder}/stock")
+    flows = materialize(spark, turnover.sector_flows(silver_movements(spark, base_dir)), f"{folder}/flows")
+    return turnover.job_turnover(stock, flows)
+
+
 def source_coverage(
     spark: SparkSession, base_dir: str, first_year: int = DEFAULT_FIRST_YEAR, last_year: int = DEFAULT_LAST_YEAR
 ) -> DataFrame:

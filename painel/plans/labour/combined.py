@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -83,34 +84,33 @@ def monthly_flows(silver_movements: DataFrame) -> DataFrame:
     )
 
 
-def job_stock_series(stock: DataFrame, flows: DataFrame) -> DataFrame:
+def job_stock_series(stock: DataFrame, flows: DataFrame, by: Sequence[str] = ("sigla_uf", "sexo")) -> DataFrame:
     """Monthly active jobs: the latest earlier year's stock carried forward with the flows since.
 
-    Takes :func:`yearly_stock` and :func:`monthly_flows`.  Covers every month
-    from the January after the first stock year to the last month with flows,
-    for every state and sex in either.  In December of a stock year the
-    observed stock stands beside the estimate.
+    Takes :func:`yearly_stock` and :func:`monthly_flows`, or tables like them
+    with other groups (``by``).  Covers every month from the January after the
+    first stock year to the last month with flows, for every group in either.
+    In December of a stock year the observed stock stands beside the estimate.
     """
-    pair = ["sigla_uf", "sexo"]
     years = stock.select(F.collect_set("ano")).scalar()
     last = flows.select(F.max(F.col("ano") * 12 + F.col("mes") - 1)).scalar()
     start = (F.array_min("years") + 1) * 12
     months = (
-        stock.select(*pair).union(flows.select(*pair)).dropna().distinct()
-        .select(*pair, years.alias("years"), last.alias("last"))
-        .select(*pair, "years", F.explode(F.when(F.col("last") >= start, F.sequence(start, "last"))).alias("month"))
-        .select(*pair, "years", F.floor(F.col("month") / 12).cast("int").alias("ano"), (F.col("month") % 12 + 1).alias("mes"))
+        stock.select(*by).union(flows.select(*by)).dropna().distinct()
+        .select(*by, years.alias("years"), last.alias("last"))
+        .select(*by, "years", F.explode(F.when(F.col("last") >= start, F.sequence(start, "last"))).alias("month"))
+        .select(*by, "years", F.floor(F.col("month") / 12).cast("int").alias("ano"), (F.col("month") % 12 + 1).alias("mes"))
         .withColumn("base", F.array_max(F.filter("years", lambda y: y < F.col("ano"))))
     )
-    carried = stock.select(*pair, F.col("ano").alias("base"), F.col("estoque").alias("carried"))
-    since = F.sum(F.coalesce("saldo", F.lit(0))).over(Window.partitionBy(*pair, "base").orderBy("ano", "mes"))
+    carried = stock.select(*by, F.col("ano").alias("base"), F.col("estoque").alias("carried"))
+    since = F.sum(F.coalesce("saldo", F.lit(0))).over(Window.partitionBy(*by, "base").orderBy("ano", "mes"))
     observed = F.when((F.col("mes") == 12) & F.array_contains("years", F.col("ano")), F.coalesce("estoque", F.lit(0)))
     return (
-        months.join(carried, [*pair, "base"], "left")
-        .join(stock, [*pair, "ano"], "left")
-        .join(flows, [*pair, "ano", "mes"], "left")
+        months.join(carried, [*by, "base"], "left")
+        .join(stock, [*by, "ano"], "left")
+        .join(flows, [*by, "ano", "mes"], "left")
         .select(
-            *pair, "ano", "mes",
+            *by, "ano", "mes",
             (F.coalesce("carried", F.lit(0)) + since).alias("estoque_estimado"),
             observed.alias("estoque_observado"),
         )
