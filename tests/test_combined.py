@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from painel.codes import CENSUS_TABLES
 from painel.jobs import combined as jobs
 from painel.jobs import from_bronze, labour, landing, survey
-from painel.plans.labour import combined, gold
+from painel.plans.labour import combined, gold, turnover
 from painel.plans.survey.slices import survey_slice
 from painel.session import job_dir
 from painel.sources.sinks import read_csv
@@ -87,6 +87,26 @@ def test_stock_series_carries_stock_with_flows(spark):
     assert combined.job_stock_series(stock.limit(0), flows).count() == 0
 
 
+def test_turnover_relates_moves_to_the_jobs_before_them(spark):
+    jobs = spark.createDataFrame(
+        [("PR", "4711301", 2020)] * 10 + [("PR", None, 2020), (None, "4711301", 2020)], "sigla_uf string, cnae_2_subclasse string, ano int"
+    )
+    moves = spark.createDataFrame(
+        [("PR", "4520001", 2021, 1, 1)] * 4 + [("PR", "4711301", 2021, 1, -1)] * 2 + [("PR", "4711301", 2021, 3, -1)] * 3
+        + [("PR", "4711301", 2021, 3, None), ("SC", "4711301", 2021, 2, -1)],
+        "sigla_uf string, cnae_2_subclasse string, ano int, mes int, saldo_movimentacao int",
+    )
+    stock, flows = turnover.sector_stock(jobs), turnover.sector_flows(moves)
+    at = {(r["sigla_uf"], r["setor"], r["mes"]): tuple(r)[4:] for r in turnover.job_turnover(stock, flows).collect()}
+    assert len(at) == 3 * 3
+    assert at["PR", "Comércio", 1] == (10, 4, 2, 40.0, 20.0, 20.0)
+    assert at["PR", "Comércio", 2] == (12, 0, 0, 0.0, 0.0, 0.0)
+    assert at["PR", "Comércio", 3] == (12, 0, 3, 0.0, 25.0, 0.0)
+    assert at["PR", "Desconhecido", 1] == (1, 0, 0, 0.0, 0.0, 0.0)
+    assert at["SC", "Comércio", 2] == (0, 0, 1, None, None, None) and at["SC", "Comércio", 3] == (-1, 0, 0, None, None, None)
+    assert turnover.job_turnover(stock.limit(0), flows).count() == 0
+
+
 def test_consolidated_rows_join_survey_and_flows(spark):
     survey_rows = spark.createDataFrame(
         [
