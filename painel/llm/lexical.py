@@ -97,7 +97,9 @@ def index_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
         if shard.doc_ids:
             yield shard.batch()
 
-    source.select(F.col(key).cast("bigint"), text).mapInArrow(build, SHARD).write.parquet(path)
+    shards = source.select(F.col(key).cast("bigint"), text).mapInArrow(build, SHARD)
+    # Parquet buffers and reads back whole row groups, so each holds one shard, however many a task writes.
+    shards.write.option("parquet.block.row.count.limit", 1).parquet(path)
     return documents.sparkSession.read.schema(SHARD).parquet(path)
 
 

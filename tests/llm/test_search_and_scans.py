@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from painel.llm import lexical, licenses, queries, spelling
@@ -54,6 +55,13 @@ def test_search_equals_scoring_everything(spark, shard_postings):
     assert sorted(tuple(r) for r in found.collect()) == sorted(_ranked(enumerate(texts), items, 5))
 
 
+def test_each_shard_is_a_row_group(spark):
+    documents = spark.createDataFrame([(i, f"a b{i}") for i in range(6)], "doc_id long, text string").coalesce(1)
+    [path] = lexical.index_documents(documents, shard_postings=4).inputFiles()
+    stored = pq.ParquetFile(path.removeprefix("file://")).metadata
+    assert [stored.row_group(i).num_rows for i in range(stored.num_row_groups)] == [1, 1, 1]
+
+
 def test_search_without_documents_or_queries(spark):
     documents = _documents(spark, ["a b", None, "b"])
     index = lexical.index_documents(documents)
