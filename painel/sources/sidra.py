@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import gzip
 import zlib
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from painel.functions.batches import in_parts
 from painel.functions.text import fold_accents
 from painel.schemas import SIDRA_PAYLOAD
 
@@ -40,15 +42,18 @@ def _inflate(body: bytes | None) -> bytes | None:
         return b""  # not a payload: parsing reports it by its id
 
 
-@F.pandas_udf(T.BinaryType())
-def inflate_gzip(body: pd.Series) -> pd.Series:
+@F.arrow_udf(T.BinaryType())
+def inflate_gzip(bodies: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Inflate gzip bodies; null for null, empty for a damaged one.
 
     Spark picks decompression codecs by file extension, and these bodies sit in
     a binary column with or without a ``.gz`` name, so this one step runs in
-    Python, batch by batch over Arrow.
+    Python over Arrow.  Bodies grow many times over, so they are handed on a few
+    at a time, not batch by batch.
     """
-    return body.map(_inflate)
+    for batch in bodies:
+        for part in in_parts(_inflate(body.as_py()) for body in batch):
+            yield pa.array(part, pa.binary())
 
 
 def is_gzip(body: Column | str) -> Column:

@@ -226,3 +226,16 @@ def test_truncated_payload_fails_with_its_id(spark):
 def test_payloads_are_read_once(spark):
     plan = sidra.read_sidra(spark.read.schema(SURVEY_PAYLOADS).parquet(f"{data_root()}/sf0.01/survey_payloads.parquet"))
     assert plan._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_inflated_bodies_are_handed_on_in_parts():
+    import gzip
+
+    import pyarrow as pa
+
+    # Made-up bodies for the test: each inflates to 3 MB.
+    whole = b" " * 3_000_000
+    batch = pa.array([gzip.compress(whole), None, b"damaged", *[gzip.compress(whole)] * 4], pa.binary())
+    parts = [part.to_pylist() for part in sidra.inflate_gzip.func(iter([batch]))]
+    assert [body for part in parts for body in part] == [whole, None, b"", *[whole] * 4]
+    assert max(sum(len(body or b"") for body in part) for part in parts) == 6_000_000
