@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from painel.functions.batches import in_parts
 from painel.llm.vocabulary import BoundedCache
 
 #: How byte-level tokenizers cut a text before merging.
@@ -75,7 +76,7 @@ class Transducer:
         self.merged = [ab for _, _, ab in merges]
         self.lookahead = sufficient_lookahead(merges, [len(b) for b in self.bytes_of])
         self.cut_special = re.compile("|".join(map(re.escape, self.special))) if self.special else None
-        self.known = BoundedCache(self._encode_unit)
+        self.known = BoundedCache(self._encode_unit, most=200_000)
 
     def _merge(self, ids: list[int]) -> list[int]:
         """Apply the merge list to one window, lowest rank first, each from left to right."""
@@ -169,12 +170,12 @@ def encoder(documents: DataFrame, tokenizer_json: str):
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = transducer(shared.value)
         for batch in texts:
-            blocks = [b"".join(coder.encode(text.as_py() or "")) for text in batch]
-            ends = array("i", [0])
-            for block in blocks:
-                ends.append(ends[-1] + len(block) // 4)
-            values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(blocks))])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+            for blocks in in_parts(b"".join(coder.encode(text.as_py() or "")) for text in batch):
+                ends = array("i", [0])
+                for block in blocks:
+                    ends.append(ends[-1] + len(block) // 4)
+                values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(blocks))])
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
     return encode
 
@@ -187,10 +188,9 @@ def decoder(documents: DataFrame, tokenizer_json: str):
     def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = transducer(shared.value)
         for batch in lists:
-            yield pa.array(
-                (None if not ids.is_valid else "".join(coder.decode(ids.values.to_numpy().tolist())) for ids in batch),
-                pa.string(),
-            )
+            texts = (None if not ids.is_valid else "".join(coder.decode(ids.values.to_numpy().tolist())) for ids in batch)
+            for part in in_parts(texts):
+                yield pa.array(part, pa.string())
 
     return decode
 

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -93,6 +94,17 @@ def test_encoding_round_trip_and_counts(documents, nothing):
     assert token_counts.count_tokens(nothing, content).count() == 0
 
 
+def test_token_ids_and_texts_are_handed_on_in_parts(documents):
+    content = tokenizer_file("byte_bpe_50k.json")
+    texts = pa.array([" a" * 500_000] * 5)
+    encoded = list(bpe.encoder(documents, content).func(iter([texts])))
+    assert [len(part) for part in encoded] == [3, 2]
+    decoded = list(bpe.decoder(documents, content).func(iter([pa.concat_arrays(encoded)])))
+    assert [len(part) for part in decoded] == [5] and decoded[0] == texts
+    long = pa.array([[encoded[0][0].values[0].as_py()] * 3_000_000] * 3, pa.list_(pa.int32()))
+    assert [len(part) for part in bpe.decoder(documents, content).func(iter([long]))] == [1, 1, 1]
+
+
 def test_packing_places_every_piece_once(documents, nothing):
     content = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_str(content)
