@@ -239,3 +239,15 @@ def test_inflated_bodies_are_handed_on_in_parts():
     parts = [part.to_pylist() for part in sidra.inflate_gzip.func(iter([batch]))]
     assert [body for part in parts for body in part] == [whole, None, b"", *[whole] * 4]
     assert max(sum(len(body or b"") for body in part) for part in parts) == 6_000_000
+
+
+def test_large_payloads_keep_their_cells(spark):
+    import gzip
+    import json
+
+    # Made-up payloads for the test, plain and gzip in turn, each padded to 3 MB.
+    bodies = [json.dumps([{"V": "Valor"}, {"V": f"{i}" + " " * 3_000_000}]).encode() for i in range(6)]
+    rows = [(i, "5436", "pnad_5436.json", None, bytearray(gzip.compress(b) if i % 2 else b)) for i, b in enumerate(bodies)]
+    cells = sidra.read_sidra(spark.createDataFrame(rows, SURVEY_PAYLOADS).coalesce(1))
+    got = cells.select("payload_id", F.trim(F.col("cell")["V"]), F.length(F.col("cell")["V"])).collect()
+    assert sorted(tuple(r) for r in got) == [(i, str(i), 3_000_001) for i in range(6)]
