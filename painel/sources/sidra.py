@@ -63,12 +63,16 @@ def is_gzip(body: Column | str) -> Column:
 
 
 def spread(payloads: DataFrame) -> DataFrame:
-    """Spread payloads over at least as many tasks as the cluster runs at once.
+    """Distribute payloads over tasks by id, before their bodies are decoded.
 
     A payload is parsed by one task, and a table of payloads often sits in few
     large files; when the scan yields fewer splits than the cluster's
-    parallelism, the (compressed) bodies are hash-distributed by id first, so
-    parsing, the expensive part, runs on every core.
+    parallelism, the bodies go to that many tasks, so parsing, the expensive
+    part, runs on every core.  Otherwise the shuffle settings give the number.
+
+    Large tables are distributed too: files hold many times their size in
+    bodies, and rows wait in memory while gzip bodies are inflated, which does
+    not fit beside the columns that a scan holds.
     """
     try:
         parallelism = payloads.sparkSession.sparkContext.defaultParallelism
@@ -76,7 +80,7 @@ def spread(payloads: DataFrame) -> DataFrame:
     except Exception:
         return payloads
     if splits >= parallelism:
-        return payloads
+        return payloads.repartition("payload_id")
     return payloads.repartition(parallelism, "payload_id")
 
 

@@ -251,3 +251,13 @@ def test_large_payloads_keep_their_cells(spark):
     cells = sidra.read_sidra(spark.createDataFrame(rows, SURVEY_PAYLOADS).coalesce(1))
     got = cells.select("payload_id", F.trim(F.col("cell")["V"]), F.length(F.col("cell")["V"])).collect()
     assert sorted(tuple(r) for r in got) == [(i, str(i), 3_000_001) for i in range(6)]
+
+
+def test_payloads_in_many_splits_are_distributed_before_inflating(spark):
+    # Made-up payloads for the test, one a split.
+    n = 2 * spark.sparkContext.defaultParallelism
+    rows = [(i, "5436", "pnad_5436.json", None, bytearray(b'[{"V": "Valor"}, {"V": "%d"}]' % i)) for i in range(n)]
+    cells = sidra.read_sidra(spark.createDataFrame(spark.sparkContext.parallelize(rows, n), SURVEY_PAYLOADS))
+    plan = cells._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(payload_id" in plan[plan.index("ArrowEvalPython"):]
+    assert sorted((r["payload_id"], r["cell"]["V"]) for r in cells.collect()) == [(i, str(i)) for i in range(n)]
